@@ -1,0 +1,20 @@
+"""Join helpers for small reference tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest reference table (rows) that is shipped whole to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a lookup table for broadcast only after checking its size.
+
+    The rules, area-code and gazetteer tables are small, but a caller can pass
+    any table; one above ``max_rows`` is left to the planner, which then picks a
+    shuffled join instead of copying it to every task.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,20 @@
+"""Partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give row-wise work at least the cluster's parallelism.
+
+    A table stored as a few large row groups scans as a few tasks, and every
+    per-row expression up to the first shuffle then runs on that many cores.
+    Such an input is redistributed round-robin (call this after pruning
+    columns, so only needed columns move); an input that already scans as
+    enough tasks, as a large table of many files does, is left as it is.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
