@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -58,7 +59,7 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
-    if isinstance(v, (list, tuple)):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     return v
 
