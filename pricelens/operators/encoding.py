@@ -92,7 +92,7 @@ class DesignMatrix:
 
 def density(design: DataFrame, features: str = "FEATURES") -> DataFrame:
     """Rows, columns, non-zero entries, density and sparsity of an array-valued design matrix."""
-    nonzero = F.size(F.filter(features, lambda x: x != 0))
+    nonzero = F.size(F.array_remove(features, 0.0))
     agg = design.agg(F.count(F.lit(1)).alias("ROWS"), F.max(F.size(features)).cast("int").alias("COLUMNS"),
                      F.sum(nonzero).cast("bigint").alias("NONZEROS"))
     dens = F.try_divide(F.col("NONZEROS").cast("double"), F.col("ROWS") * F.col("COLUMNS"))
@@ -124,8 +124,8 @@ def principal_components(design: DataFrame, k: int = 2, features: str = "FEATURE
     width = design.select(F.max(F.size(features))).first()[0]
     means = design.agg(*[F.avg(F.col(features)[i]).alias(f"m{i}") for i in range(width)]).first()
     mu = [means[f"m{i}"] for i in range(width)]
-    centred = design.select(array_to_vector(F.zip_with(features, F.array(*[F.lit(m) for m in mu]),
-                                                       lambda x, m: x - m)).alias("v"))
+    centred = design.select(array_to_vector(F.array(*[F.col(features)[i] - F.lit(m)
+                                                      for i, m in enumerate(mu)])).alias("v"))
     model = PCA(k=k, inputCol="v", outputCol="pc").fit(centred)
     comps = np.array(model.pc.toArray(), copy=True)
     for j in range(comps.shape[1]):
@@ -137,6 +137,6 @@ def principal_components(design: DataFrame, k: int = 2, features: str = "FEATURE
 
 def project(features: str, mu: Sequence[float], component: Sequence[float]) -> Column:
     """Dot product of the centred row with a component."""
-    terms = F.zip_with(F.zip_with(features, F.array(*[F.lit(float(m)) for m in mu]), lambda x, m: x - m),
-                       F.array(*[F.lit(float(c)) for c in component]), lambda a, b: a * b)
-    return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+    terms = [(F.col(features)[i] - F.lit(float(m))) * F.lit(float(c))
+             for i, (m, c) in enumerate(zip(mu, component))]
+    return sum(terms[1:], terms[0])

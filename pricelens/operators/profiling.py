@@ -113,10 +113,9 @@ def histograms(df: DataFrame, columns: Sequence[str] = NUMERIC_DEAL_FEATURES,
                      F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
                      F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"))
     rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    inner = F.sequence(F.lit(1), F.lit(bins - 1))
-    binned = longer.join(F.broadcast(rng), "COLUMN").withColumn("BIN", F.aggregate(
-        inner, F.lit(0), lambda acc, i: acc + F.when(
-            F.col("VALUE") >= F.col("_lo") + i * F.col("_w"), 1).otherwise(0)))
+    inside = [F.when(F.col("VALUE") >= F.col("_lo") + F.lit(i) * F.col("_w"), 1).otherwise(0)
+              for i in range(1, bins)]
+    binned = longer.join(F.broadcast(rng), "COLUMN").withColumn("BIN", sum(inside[1:], inside[0]))
     counts = binned.groupBy("COLUMN", "BIN").agg(F.count(F.lit(1)).alias("COUNT"))
     grid = rng.select("COLUMN", "_n", "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("BIN"))
     out = grid.join(counts, ["COLUMN", "BIN"], "left").withColumn("COUNT", F.coalesce("COUNT", F.lit(0)).cast("bigint"))
