@@ -123,11 +123,12 @@ def normalize_phone_column(df: DataFrame, dial_rules: DataFrame, area_codes: Dat
 
 
 def clean_order_lines(raw: DataFrame, gazetteer: DataFrame, dial_rules: DataFrame,
-                      area_codes: DataFrame) -> DataFrame:
+                      area_codes: DataFrame, distinct: bool = True) -> DataFrame:
     """The cleaned sales table: one row per distinct cleaned row.
 
     Rows equal in every output column (nulls equal) appear once; versions of a
-    line that differ in LOADED_AT all stay.
+    line that differ in LOADED_AT all stay. ``distinct=False`` leaves repeats
+    in (streams remove them with state bounded by a watermark instead).
     """
     df = spread(with_state(raw).drop(*DROPPED_COLUMNS))
     df = df.withColumns({c: strip_white_space(c) for c in STRIPPED_COLUMNS})
@@ -142,7 +143,8 @@ def clean_order_lines(raw: DataFrame, gazetteer: DataFrame, dial_rules: DataFram
         **{c: nan_to_null(c) for c in NUMERIC_COLUMNS},
         "TERRITORY": territory,
     })
-    return df.select(*CLEANED_COLUMNS).dropDuplicates()
+    df = df.select(*CLEANED_COLUMNS)
+    return df.dropDuplicates() if distinct else df
 
 
 def normalize_phones(raw: DataFrame, dial_rules: DataFrame, area_codes: DataFrame) -> DataFrame:

@@ -12,8 +12,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     per-row expression up to the first shuffle then runs on that many cores.
     Such an input is redistributed round-robin (call this after pruning
     columns, so only needed columns move); an input that already scans as
-    enough tasks, as a large table of many files does, is left as it is.
+    enough tasks, as a large table of many files does, is left as it is, and
+    so is a stream, whose micro-batches Spark sizes itself.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

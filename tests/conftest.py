@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -59,6 +60,8 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     return v
