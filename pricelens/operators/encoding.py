@@ -45,6 +45,23 @@ class Standardizer:
     def transform(self, df: DataFrame, suffix: str = "_Z") -> DataFrame:
         return df.withColumns({f"{c}{suffix}": self.z(c) for c in self.columns})
 
+    def z_sql(self, column: str) -> str:
+        """The same z-score as Spark SQL text (for a saved ``SQLTransformer`` stage)."""
+        i = self.columns.index(column)
+        mean, sd = self.means[i], self.stds[i]
+        if sd is None or sd == 0.0:
+            return f"CASE WHEN `{column}` IS NOT NULL THEN 0.0D END"
+        return f"((CAST(`{column}` AS DOUBLE) - ({mean!r}D)) / ({sd!r}D))"
+
+
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def one_hot_sql(column: str, vocab: Sequence[str]) -> list[str]:
+    return [f"CASE WHEN `{column}` = {sql_text(v)} THEN 1.0D ELSE 0.0D END" for v in vocab]
+
 
 def vocabulary(df: DataFrame, column: str) -> list[str]:
     """Distinct non-null values in code-point order (the fitted one-hot vocabulary)."""
@@ -89,6 +106,13 @@ class DesignMatrix:
             parts += one_hot(c, vocab, "double")
         return F.array(*parts)
 
+    def sql_columns(self) -> list[str]:
+        """The design columns as Spark SQL expressions, in order."""
+        parts = [self.scaler.z_sql(c) for c in self.scaler.columns]
+        for c, vocab in self.categorical:
+            parts += one_hot_sql(c, vocab)
+        return parts
+
 
 def density(design: DataFrame, features: str = "FEATURES") -> DataFrame:
     """Rows, columns, non-zero entries, density and sparsity of an array-valued design matrix."""
