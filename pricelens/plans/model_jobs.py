@@ -20,6 +20,7 @@ from ..operators import sampling as S
 from ..operators import training as TR
 from ..operators.features import SEASONAL_CATEGORICAL, SEASONAL_NUMERIC
 from ..operators.pricing import RECOMMEND_GRID, grid_values
+from ..operators.scoring import argmax_class
 from ..session import cut_lineage, fresh_path, output_path
 from ..sources.parquet_sink import write_table
 from .inputs import deal_rows, seasonal_rows, table, v1_rows
@@ -161,24 +162,44 @@ def balanced_resample(rows: DataFrame, label: str, seed: int = SEED) -> DataFram
     return rows.select("*", F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy")).drop("_copy")
 
 
+def undo_class_weights(scored: DataFrame, weights: dict) -> DataFrame:
+    """Probabilities of a model trained on class-weighted rows, mapped back to the data's class shares.
+
+    Training on rows repeated in proportion to ``w_c`` scales the odds of class
+    ``c`` by ``w_c``; dividing each probability by its class weight and
+    renormalising undoes that (a prior-shift correction), so the reported
+    probabilities are calibrated while the fit still gave minority classes the
+    balanced weight. PREDICTION follows the corrected probabilities.
+    """
+    parts = {n: F.col(n) / F.lit(weights[c]) for c, n in enumerate(TR.STATUS_NAMES)}
+    total = parts[TR.STATUS_NAMES[0]] + parts[TR.STATUS_NAMES[1]] + parts[TR.STATUS_NAMES[2]]
+    out = scored.withColumns({n: e / total for n, e in parts.items()})
+    return out.withColumn("PREDICTION", argmax_class([F.col(n) for n in TR.STATUS_NAMES], (0, 1, 2)))
+
+
 def _status_accuracy(model: PipelineModel, part: DataFrame) -> float:
     scored = TR.score_deals(model, part)
     return scored.agg(F.avg((F.col("PREDICTION") == F.col("STATUS_CLASS")).cast("double"))).first()[0]
 
 
 def train_status_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-weighted three-class status network on the risk features; scored held-out deals."""
+    """Class-weighted three-class status network on the risk features; scored held-out deals.
+
+    The reported probabilities are corrected for the class weights (see ``undo_class_weights``).
+    """
     rows = _status_rows(spark, data_dir)
     train, test = _split(rows, "STATUS_CLASS", 0.25, SEED)
     fit, val = _split(train, "STATUS_CLASS", 0.2, VALIDATION_SEED)
     inputs = TR.NetworkInputs.fit(fit, RISK_NUMERIC, CATEGORY)
     stages = TR.design_stages(inputs.sql_columns())
+    weights = {r["STATUS_CLASS"]: r["WEIGHT"] for r in S.class_weights(fit, "STATUS_CLASS").collect()}
     weighted = balanced_resample(fit, "STATUS_CLASS").withColumn(TR.LABEL, F.col("STATUS_CLASS").cast("double"))
     trainer = TR.NetworkTrainer()
     best = trainer.train(stages, weighted, 3, lambda m: {"val_accuracy": _status_accuracy(m, val)},
                          "val_accuracy", inputs.width())
     log.info("status network saved at %s (best round %d)", _save(spark, best.model, "status_net"), best.round)
-    scored = TR.score_deals(best.model, test).select(*KEY, "STATUS_CLASS", *TR.STATUS_NAMES, "PREDICTION")
+    scored = undo_class_weights(TR.score_deals(best.model, test), weights).select(
+        *KEY, "STATUS_CLASS", *TR.STATUS_NAMES, "PREDICTION")
     path = output_path(spark, "status_net_test_scores")
     write_table(scored, path)
     return spark.read.parquet(path)
