@@ -130,7 +130,7 @@ def clean_order_lines(raw: DataFrame, gazetteer: DataFrame, dial_rules: DataFram
     line that differ in LOADED_AT all stay. ``distinct=False`` leaves repeats
     in (streams remove them with state bounded by a watermark instead).
     """
-    df = spread(with_state(raw).drop(*DROPPED_COLUMNS))
+    df = spread(with_state(raw).drop(*DROPPED_COLUMNS), keys=("ORDERNUMBER",))
     df = df.withColumns({c: strip_white_space(c) for c in STRIPPED_COLUMNS})
     df = df.withColumn("CITY", replace_values("CITY", CITY_CORRECTIONS))
     df = normalize_phone_column(df, dial_rules, area_codes, out="_phone_e164")

@@ -1,0 +1,89 @@
+"""Per-batch loss and gradient norms of a fitted MLlib network.
+
+MLlib's multilayer perceptron has sigmoid hidden layers and a softmax output
+trained with cross-entropy. Its weight vector holds, layer after layer, the
+(outputs x inputs) matrix in column-major order followed by the biases. The
+forward and backward passes of one mini-batch are a few small matrix products,
+run with NumPy inside ``applyInPandas``: Spark groups the rows by batch and
+each task handles whole batches, with the weights (a few thousand numbers)
+shipped in the function's closure.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+# The per-batch functions travel to the Python workers by value, so executors
+# need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BATCH_SCHEMA = "BATCH_ID long, ROWS long, LOSS double, GRAD_NORM double"
+LOG_EPS = 1e-15
+
+
+def unpack_weights(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(W, b) per layer from MLlib's flat weight vector; W has shape (outputs, inputs)."""
+    out, offset = [], 0
+    for n_in, n_out in zip(layers[:-1], layers[1:]):
+        w = weights[offset:offset + n_in * n_out].reshape((n_out, n_in), order="F")
+        offset += n_in * n_out
+        b = weights[offset:offset + n_out]
+        offset += n_out
+        out.append((w, b))
+    return out
+
+
+def forward(params: list[tuple[np.ndarray, np.ndarray]], x: np.ndarray) -> list[np.ndarray]:
+    """Activations of every layer; the last is the softmax output."""
+    acts = [x]
+    for i, (w, b) in enumerate(params):
+        z = acts[-1] @ w.T + b
+        if i < len(params) - 1:
+            acts.append(1.0 / (1.0 + np.exp(-z)))
+        else:
+            z = z - z.max(axis=1, keepdims=True)
+            e = np.exp(z)
+            acts.append(e / e.sum(axis=1, keepdims=True))
+    return acts
+
+
+def loss_and_gradient_norm(params, x: np.ndarray, y: np.ndarray, reduction: str = "mean") -> tuple[float, float]:
+    """Cross-entropy of the batch and the global L2 norm of its gradient (``mean`` or ``sum`` reduction)."""
+    acts = forward(params, x)
+    probs = acts[-1]
+    onehot = np.eye(probs.shape[1])[y]
+    scale = 1.0 / len(y) if reduction == "mean" else 1.0
+    loss = -np.log(np.clip(probs[np.arange(len(y)), y], LOG_EPS, 1.0)).sum() * scale
+    delta = (probs - onehot) * scale
+    total = 0.0
+    for i in range(len(params) - 1, -1, -1):
+        w, _ = params[i]
+        grad_w = delta.T @ acts[i]          # (outputs, inputs)
+        grad_b = delta.sum(axis=0)
+        total += float(np.sum(grad_w ** 2) + np.sum(grad_b ** 2))
+        if i > 0:
+            a = acts[i]
+            delta = (delta @ w) * a * (1.0 - a)
+    return float(loss), float(np.sqrt(total))
+
+
+def batch_gradient_norms(rows: DataFrame, weights: Sequence[float], layers: Sequence[int],
+                         features: str = "x", label: str = "y", batch: str = "BATCH_ID",
+                         reduction: str = "mean") -> DataFrame:
+    """``BATCH_ID, ROWS, LOSS, GRAD_NORM`` per mini-batch of ``rows`` (array features, int labels)."""
+    params = unpack_weights(np.asarray(weights, dtype=float), layers)
+
+    def per_batch(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(pdf[features].to_numpy())
+        y = pdf[label].to_numpy().astype(int)
+        loss, norm = loss_and_gradient_norm(params, x, y, reduction)
+        return pd.DataFrame({"BATCH_ID": [int(pdf[batch].iloc[0])], "ROWS": [len(pdf)], "LOSS": [loss],
+                             "GRAD_NORM": [norm]})
+
+    return rows.select(batch, features, label).groupBy(batch).applyInPandas(per_batch, BATCH_SCHEMA)

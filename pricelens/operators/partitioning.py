@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Give row-wise work at least the cluster's parallelism.
 
     A table stored as a few large row groups scans as a few tasks, and every
@@ -14,10 +14,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     columns, so only needed columns move); an input that already scans as
     enough tasks, as a large table of many files does, is left as it is, and
     so is a stream, whose micro-batches Spark sizes itself.
+
+    With ``keys`` the rows are hash-partitioned by them instead, so a later
+    aggregation clustered on a superset of the keys (the closing repeat removal
+    of the cleaning job) reuses this partitioning rather than shuffling again.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -203,3 +203,50 @@ def train_status_network(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "status_net_test_scores")
     write_table(scored, path)
     return spark.read.parquet(path)
+
+
+GRADIENT_LOG_ROUNDS = 50
+BATCH_SIZE = 64
+
+
+def gradient_norm_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and global gradient norm per mini-batch of 64 training rows after each of 50 rounds.
+
+    Trains the class-weighted status network without early stopping; after
+    every round the training rows, cut into seeded mini-batches, are scored
+    batch by batch and the mean cross-entropy and the L2 norm of its gradient
+    over all weights are appended to a log. Each row also carries its round's
+    mean loss and mean and largest gradient norm.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    from ..operators.gradients import batch_gradient_norms
+
+    train, _ = _split(_status_rows(spark, data_dir), "STATUS_CLASS", 0.25, SEED)
+    inputs = TR.NetworkInputs.fit(train, RISK_NUMERIC, CATEGORY)
+    stages = TR.design_stages(inputs.sql_columns())
+    layers = [inputs.width(), 64, 32, 3]
+    batched = S.assign_batches(train, BATCH_SIZE, SEED)
+    # Partitioned by batch once and stored: every round's per-batch pass then runs without a shuffle.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    batches = cut_lineage(PipelineModel(stages=stages).transform(batched).select(
+        "BATCH_ID", vector_to_array(TR.FEATURES).alias("x"), F.col("STATUS_CLASS").alias("y"))
+        .repartition(parts, "BATCH_ID"))
+    path = fresh_path(spark, "gradient_norm_log")
+
+    def log_round(r: int, model: PipelineModel) -> None:
+        weights = model.stages[-1].weights.toArray()
+        (batch_gradient_norms(batches, weights, layers).withColumn("ROUND", F.lit(r))
+         .write.mode("append").parquet(path))
+
+    weighted = balanced_resample(train, "STATUS_CLASS").withColumn(TR.LABEL, F.col("STATUS_CLASS").cast("double"))
+    TR.NetworkTrainer(max_rounds=GRADIENT_LOG_ROUNDS, patience=None).train(
+        stages, weighted, 3, lambda m: {}, None, inputs.width(), on_round=log_round)
+    logged = spark.read.parquet(path)
+    per_round = logged.groupBy("ROUND").agg(
+        F.avg("LOSS").alias("ROUND_MEAN_LOSS"), F.avg("GRAD_NORM").alias("ROUND_MEAN_GRAD_NORM"),
+        F.max("GRAD_NORM").alias("ROUND_MAX_GRAD_NORM"))
+    # One row per round (at most 50): broadcast beside the batch rows.
+    return logged.join(F.broadcast(per_round), "ROUND").select(
+        F.col("ROUND").cast("int"), "BATCH_ID", "ROWS", "LOSS", "GRAD_NORM", "ROUND_MEAN_LOSS",
+        "ROUND_MEAN_GRAD_NORM", "ROUND_MAX_GRAD_NORM")

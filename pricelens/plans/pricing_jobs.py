@@ -89,6 +89,7 @@ def revenue_curve_by_product_line(spark: SparkSession, data_dir: str) -> DataFra
     """Close probability times undiscounted value of each typical deal at discounts 0 to 40."""
     scorer = _scorer(spark, data_dir, CLOSE_MODEL)
     deals = typical_deal(v1_rows(spark, data_dir))
+    deals = PR.with_base_scores(deals, scorer)
     curves = deals.withColumn("_curve", PR.revenue_curves(deals, scorer, discount_factor=False))
     return PR.explode_curve(curves, ["PRODUCTLINE"]).withColumnRenamed("EXPECTED_REVENUE", "EXPECTED_PROFIT")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import evaluation as E
 from pricelens.operators.features import model_ready_v1, model_ready_v2
-from pricelens.operators.pricing import recommend_discount, revenue_curves
+from pricelens.operators.pricing import recommend_discount, revenue_curves, with_base_scores
 from pricelens.operators.sampling import class_weights
 from pricelens.operators.scoring import LinearScorer
 from pricelens.sources.tables import MODEL_SCORES
@@ -121,5 +121,5 @@ def test_recommendation_is_the_best_grid_point(spark, weight):
         best = int(np.argmax(revenue))          # first maximum: ties go to the lowest discount
         assert got[r.ID].BEST_DISCOUNT == best
         assert got[r.ID].BEST_EXPECTED_REVENUE == pytest.approx(revenue[best], rel=1e-12)
-    curve = deals.select(F.size(revenue_curves(deals, scorer)).alias("n")).first().n
+    curve = with_base_scores(deals, scorer).select(F.size(revenue_curves(deals, scorer)).alias("n")).first().n
     assert curve == 41
