@@ -85,3 +85,36 @@ WHERE ORDERDATE IS NOT NULL
   AND NOT (epoch_us(LOADED_AT) - epoch_us(timezone('UTC', ORDERDATE)) > 35 * 86400000000)
 GROUP BY CAST(ORDERDATE AS DATE), PRODUCTLINE
 """)
+
+
+def late_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines the daily-bookings stream set aside because they landed over 35 days after the order."""
+    base = _place(spark, "stream_daily_bookings", data_dir)
+    stream = S.order_line_stream(spark, data_dir)
+    S.run_daily_bookings(S.clean_stream(stream, *_reference(spark, data_dir)), f"{base}/out", f"{base}/checkpoint")
+    return S.late_rows(spark, f"{base}/out").select(*CLEANED_COLUMNS)
+
+
+def final_daily_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bookings of the days no on-time order line can still change."""
+    base = _place(spark, "stream_daily_bookings", data_dir)
+    stream = S.order_line_stream(spark, data_dir)
+    S.run_daily_bookings(S.clean_stream(stream, *_reference(spark, data_dir)), f"{base}/out", f"{base}/checkpoint")
+    return S.final_daily_bookings(spark, f"{base}/out")
+
+
+LATE_ORDER_LINES_SQL = with_stage("cleaned", CLEANED_ORDER_LINES_SQL, """
+SELECT * FROM cleaned
+WHERE ORDERDATE IS NOT NULL AND epoch_us(LOADED_AT) - epoch_us(timezone('UTC', ORDERDATE)) > 35 * 86400000000
+""")
+
+FINAL_DAILY_BOOKINGS_SQL = with_stage("cleaned", CLEANED_ORDER_LINES_SQL, """
+SELECT CAST(ORDERDATE AS DATE) AS DAY, PRODUCTLINE, count(*) AS LINES, sum(QUANTITYORDERED) AS QUANTITY,
+       sum(SALES) AS SALES,
+       CAST(sum(CASE WHEN lower(STATUS) IN ('shipped', 'resolved') THEN 1 ELSE 0 END) AS BIGINT) AS CLOSED
+FROM cleaned
+WHERE ORDERDATE IS NOT NULL
+  AND NOT (epoch_us(LOADED_AT) - epoch_us(timezone('UTC', ORDERDATE)) > 35 * 86400000000)
+GROUP BY CAST(ORDERDATE AS DATE), PRODUCTLINE
+HAVING CAST(ORDERDATE AS DATE) + INTERVAL 36 DAY <= (SELECT CAST(max(LOADED_AT) AS DATE) FROM cleaned)
+""")
