@@ -20,6 +20,7 @@ from ..functions import phones as P
 from ..functions.dates import parse_order_date
 from ..functions.numeric import nan_to_null
 from ..functions.text import CITY_CORRECTIONS, replace_values, strip_white_space
+from .columns import fill_territory
 from .partitioning import spread
 
 # Address, contact and size columns the cleaned table leaves out.
@@ -136,13 +137,11 @@ def clean_order_lines(raw: DataFrame, gazetteer: DataFrame, dial_rules: DataFram
     df = normalize_phone_column(df, dial_rules, area_codes, out="_phone_e164")
     df = df.withColumn("PHONE", F.col("_phone_e164")).drop("_phone_e164")
     df = attach_coordinates(df, gazetteer)
-    territory = (F.when(F.col("TERRITORY").isNull() & F.col("COUNTRY").isin(*NORTH_AMERICA),
-                        F.lit(TERRITORY_FILL)).otherwise(F.col("TERRITORY")))
     df = df.withColumns({
         "ORDERDATE": parse_order_date("ORDERDATE"),
         **{c: nan_to_null(c) for c in NUMERIC_COLUMNS},
-        "TERRITORY": territory,
     })
+    df = fill_territory(df, NORTH_AMERICA, TERRITORY_FILL)
     df = df.select(*CLEANED_COLUMNS)
     return df.dropDuplicates() if distinct else df
 

@@ -22,6 +22,7 @@ from ..operators.features import SEASONAL_CATEGORICAL, SEASONAL_NUMERIC
 from ..operators.pricing import RECOMMEND_GRID, grid_values
 from ..operators.scoring import argmax_class
 from ..session import cut_lineage, fresh_path, output_path
+from ..sources.model_store import load_model, save_new_model
 from ..sources.parquet_sink import write_table
 from .inputs import deal_rows, seasonal_rows, table, v1_rows
 
@@ -42,9 +43,7 @@ def _split(rows: DataFrame, label: str, test_share: float, seed: int) -> tuple[D
 
 
 def _save(spark: SparkSession, model: PipelineModel, name: str) -> str:
-    path = fresh_path(spark, "models", name)
-    model.write().save(path)
-    return path
+    return save_new_model(spark, model, name)
 
 
 def train_status_logit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = cut_lineage(seasonal_rows(spark, data_dir))
     model, _ = TR.fit_logistic(rows, SEASONAL_NUMERIC, SEASONAL_CATEGORICAL, "STATUS_CLASS", C=LOGIT_C)
     path = _save(spark, model, "status_logit")
-    return TR.score_deals(PipelineModel.load(path), rows).select(*KEY, "STATUS_CLASS", *TR.STATUS_NAMES,
+    return TR.score_deals(load_model(path), rows).select(*KEY, "STATUS_CLASS", *TR.STATUS_NAMES,
                                                                  "PREDICTION")
 
 
