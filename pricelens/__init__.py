@@ -15,4 +15,4 @@ Layout:
 * ``streaming`` - incremental cleaning, upserts and daily bookings
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -102,11 +102,12 @@ def stress_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _typical_context(rows: DataFrame, bound_cols: tuple[str, ...]) -> dict:
     """Medians, modes and 1st/99th percentile bounds of the deal rows (scalars reach the driver)."""
-    med = {r["COLUMN"]: r["Q"] for r in exact_quantiles_wide(
-        rows, ("MSRP", "PRICEEACH", "QUANTITYORDERED"), (0.5,)).collect()}
-    bounds = {}
-    for r in exact_quantiles_wide(rows, bound_cols, (0.01, 0.99)).collect():
-        bounds.setdefault(r["COLUMN"], {})[r["P"]] = r["Q"]
+    columns = sorted({"MSRP", "PRICEEACH", "QUANTITYORDERED", *bound_cols})
+    q = {}
+    for r in exact_quantiles_wide(rows, columns, (0.01, 0.5, 0.99)).collect():
+        q.setdefault(r["COLUMN"], {})[r["P"]] = r["Q"]
+    med = {c: q[c][0.5] for c in ("MSRP", "PRICEEACH", "QUANTITYORDERED")}
+    bounds = {c: q[c] for c in bound_cols}
     modes = rows.agg(F.mode("PRODUCTLINE", deterministic=True).alias("PRODUCTLINE"),
                      F.mode("MONTH_ID", deterministic=True).alias("MONTH_ID"),
                      F.mode("YEAR_ID", deterministic=True).alias("YEAR_ID")).first()

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import __version__
 from ..operators.cleaning import CLEANED_COLUMNS
 from ..operators.upsert import VersionLog
 from ..session import output_path
@@ -20,8 +21,14 @@ from .inputs import CLEANED_ORDER_LINES_SQL, cleaned_lines, table, with_stage
 
 
 def _place(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder of one incremental job for one input folder and library version.
+
+    The version is part of the name because a checkpoint holds the state layout
+    of the plan that wrote it; a changed plan starts from a fresh checkpoint.
+    """
     tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return output_path(spark, "incremental", f"{job}-{os.path.basename(os.path.normpath(data_dir))}-{tag}")
+    name = f"{job}-{os.path.basename(os.path.normpath(data_dir))}-{tag}-v{__version__}"
+    return output_path(spark, "incremental", name)
 
 
 def _reference(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
