@@ -126,6 +126,12 @@ def histograms(df: DataFrame, columns: Sequence[str] = NUMERIC_DEAL_FEATURES,
         "COUNT", (F.col("COUNT") / (F.col("_n") * F.col("_w"))).alias("DENSITY"))
 
 
+def pooled_histogram(df: DataFrame, columns: Sequence[str], bins: int = 60) -> DataFrame:
+    """One histogram of all values of the given columns pooled together (same bin rules as ``histograms``)."""
+    longer = unpivot_values(df, columns).select(F.lit("(pooled)").alias("_pool"), F.col("VALUE").alias("_pooled"))
+    return histograms(longer, ["_pooled"], bins).drop("COLUMN")
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per value including null, share of all rows, rank by count then value (null last)."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("LINES"))

@@ -56,6 +56,15 @@ def scaling_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 
 
+def scaled_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixty-bin histogram of all standardised numeric seasonal values pooled, to check the scaling at a glance."""
+    from ..operators.profiling import pooled_histogram
+
+    rows = cut_lineage(seasonal_rows(spark, data_dir))
+    scaler = EN.Standardizer.fit(rows, SEASONAL_NUMERIC)
+    return pooled_histogram(rows.select(*[scaler.z(c).alias(c) for c in SEASONAL_NUMERIC]), SEASONAL_NUMERIC, 60)
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot product line of every pricing request over the product lines of the deal rows."""
     vocab = EN.vocabulary(deal_rows(spark, data_dir), "PRODUCTLINE")
@@ -151,3 +160,18 @@ SELECT n AS ROWS, CAST(w AS INTEGER) AS COLUMNS, nz AS NONZEROS, nz / (n * w) AS
        1 - nz / (n * w) AS SPARSITY
 FROM k, nz
 """)
+
+SCALED_VALUE_HISTOGRAM_SQL = (f"WITH seasonal AS ({SEASONAL_ROWS_SQL}),\n{_Z_TABLE},\n"
+                              + "v AS (" + "\nUNION ALL\n".join(f"SELECT {c}_Z AS x FROM z" for c in SEASONAL_NUMERIC)
+                              + "),\n" + """
+r AS (SELECT lo, hi, (hi - lo) / 60 AS w, n FROM (
+        SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi, count(x) AS n
+        FROM v))
+SELECT CAST(b.BIN AS INTEGER) AS BIN, r.lo + b.BIN * r.w AS BIN_LO, r.lo + (b.BIN + 1) * r.w AS BIN_HI,
+       count(v.x) AS COUNT, count(v.x) / (r.n * r.w) AS DENSITY
+FROM r CROSS JOIN range(60) b(BIN)
+LEFT JOIN (SELECT x FROM v WHERE x IS NOT NULL) v
+  ON list_sum([CASE WHEN v.x >= r.lo + i * r.w THEN 1 ELSE 0 END FOR i IN range(1, 60)]) = b.BIN
+GROUP BY b.BIN, r.lo, r.w, r.n
+""")
