@@ -91,11 +91,12 @@ def model_ready_v1(cleaned: DataFrame) -> DataFrame:
     return kept.withColumn("DEAL_SIZE_BUCKETS", size_bucket("DEAL_SIZE", q33, q66)).select(*V1_COLUMNS)
 
 
-def model_ready_v2(cleaned: DataFrame) -> DataFrame:
+def model_ready_v2(cleaned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The v2 deal rows: v1 features plus exposure, price ratio, calendar and status class.
 
     The bucket edges are taken over the rows kept before the last filter,
-    which then keeps only positive MSRP and price.
+    which then keeps only positive MSRP and price. ``carry`` names cleaned
+    columns to keep beside the v2 columns (such as the customer).
     """
     kept = cut_lineage(_kept_rows(cleaned, require_quarter=True))
     q33, q66 = deal_size_edges(kept)
@@ -107,7 +108,7 @@ def model_ready_v2(cleaned: DataFrame) -> DataFrame:
         "DEAL_SIZE_BUCKETS": size_bucket("DEAL_SIZE", q33, q66),
         "STATUS_CLASS": status_class("STATUS"),
     })
-    return df.where((F.col("MSRP") > 0) & (F.col("PRICEEACH") > 0)).select(*V2_COLUMNS)
+    return df.where((F.col("MSRP") > 0) & (F.col("PRICEEACH") > 0)).select(*V2_COLUMNS, *carry)
 
 
 def seasonal_features(deal_rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from ..functions.randomness import standard_normal, uniform
 from ..operators import pricing as PR
 from ..operators.profiling import typical_deal
 from ..operators.quantiles import exact_quantiles_wide
-from ..operators.sampling import DEAL_KEY, bootstrap_rows
+from ..operators.sampling import DEAL_KEY, bootstrap_rows, dense_index
 from ..operators.scoring import (CLOSE_MODEL, INTERCEPT, STATUS_MODEL, STATUS_NAMES, LinearScorer,
                                  close_probability, score_status, softmax)
 from ..session import cut_lineage, output_path
@@ -79,6 +79,38 @@ def price_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
                          current.alias("CURRENT_EXPECTED_REVENUE"))
 
 
+def price_uplift_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected revenue gained per customer by pricing every deal row at its recommended discount.
+
+    DEALS counts the customer's deal rows; CURRENT and BEST sum the expected
+    revenue at each row's own discount and at its best discount; UPLIFT is
+    their difference and UPLIFT_SHARE the uplift over CURRENT. RANK orders
+    customers by UPLIFT (ties by name, a missing name last). The per-customer
+    sums are partially aggregated before the shuffle, so a customer holding a
+    large share of the rows does not load one task with its rows.
+    """
+    from ..operators.features import model_ready_v2
+    from .inputs import cleaned_lines
+
+    scorer = _scorer(spark, data_dir, CLOSE_MODEL)
+    deals = model_ready_v2(cleaned_lines(spark, data_dir), carry=("CUSTOMERNAME",))
+    priced = PR.recommend_discount(deals, scorer)
+    current = PR.expected_revenue_at(scorer, F.col(PR.DISCOUNT).cast("double"))
+    per_customer = priced.groupBy("CUSTOMERNAME").agg(
+        F.count(F.lit(1)).alias("DEALS"), F.sum(current).alias("CURRENT_EXPECTED_REVENUE"),
+        F.sum("BEST_EXPECTED_REVENUE").alias("BEST_EXPECTED_REVENUE"))
+    uplift = F.col("BEST_EXPECTED_REVENUE") - F.col("CURRENT_EXPECTED_REVENUE")
+    ranked = per_customer.withColumns({
+        "UPLIFT": uplift,
+        "UPLIFT_SHARE": F.try_divide(uplift, F.col("CURRENT_EXPECTED_REVENUE")),
+        "_neg_uplift": -uplift,
+        "_name": F.coalesce(F.col("CUSTOMERNAME"), F.lit("\uffff")),
+    })
+    # Customers are ranked with the distributed two-level rank, not one global window.
+    ranked = dense_index(ranked, ["_neg_uplift", "_name"], name="_pos")
+    return ranked.withColumn("RANK", (F.col("_pos") + 1).cast("int")).drop("_neg_uplift", "_name", "_pos")
+
+
 def discount_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status probabilities of every request at discounts -5 to 40 in steps of 5."""
     scorer = _scorer(spark, data_dir, STATUS_MODEL)

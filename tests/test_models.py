@@ -106,3 +106,16 @@ def test_network_gradients_match_mllib_and_finite_differences(spark):
         grad[i] = (loss_and_gradient_norm(unpack_weights(up, layers), x, y)[0]
                    - loss_and_gradient_norm(unpack_weights(down, layers), x, y)[0]) / (2 * eps)
     assert norm == pytest.approx(float(np.linalg.norm(grad)), rel=1e-5)
+
+
+def test_price_uplift_sums_the_order_book(spark):
+    from pricelens.plans import pricing_jobs
+
+    book = pricing_jobs.price_order_book(spark, data_dir("sf0.001"))
+    per = pricing_jobs.price_uplift_by_customer(spark, data_dir("sf0.001")).collect()
+    assert sum(r.DEALS for r in per) == book.count()
+    totals = book.agg(F.sum("CURRENT_EXPECTED_REVENUE").alias("c"), F.sum("BEST_EXPECTED_REVENUE").alias("b")).first()
+    assert sum(r.CURRENT_EXPECTED_REVENUE for r in per) == pytest.approx(totals.c, rel=1e-9)
+    assert sum(r.BEST_EXPECTED_REVENUE for r in per) == pytest.approx(totals.b, rel=1e-9)
+    assert all(r.UPLIFT >= -1e-9 for r in per)
+    assert sorted(r.RANK for r in per) == list(range(1, len(per) + 1))
