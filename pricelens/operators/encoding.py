@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest vocabulary a one-hot block accepts.
@@ -80,10 +80,10 @@ def one_hot(column: str, vocab: Sequence[str], dtype: str = "int") -> list[Colum
 
 def frequency_vocabulary(df: DataFrame, column: str) -> DataFrame:
     """Values by descending count (ties by value) with INDEX from 1; 0 is left for unseen values."""
+    from .profiling import rank_by_count
+
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("COUNT"))
-    # One row per distinct value: the window covers that small table.
-    rank = F.row_number().over(Window.orderBy(F.desc("COUNT"), F.asc(column)))
-    return counts.select(column, "COUNT", rank.cast("int").alias("INDEX"))
+    return rank_by_count(counts, "COUNT", column, "INDEX").select(column, "COUNT", "INDEX")
 
 
 @dataclass(frozen=True)
@@ -129,9 +129,9 @@ def top_categories(df: DataFrame, columns: Sequence[str], k: int = 20) -> DataFr
     counts = (df.select(pairs).where(F.col("_p.v").isNotNull())
               .groupBy(F.concat(F.col("_p.c"), F.lit("_"), F.col("_p.v")).alias("NAME"))
               .agg(F.count(F.lit(1)).alias("COUNT")))
-    # One row per one-hot column: the window covers that small table.
-    rank = F.row_number().over(Window.orderBy(F.desc("COUNT"), F.asc("NAME")))
-    return counts.select("NAME", "COUNT", rank.cast("int").alias("RANK")).where(F.col("RANK") <= k)
+    from .profiling import rank_by_count
+
+    return rank_by_count(counts, "COUNT", "NAME").where(F.col("RANK") <= k).select("NAME", "COUNT", "RANK")
 
 
 def principal_components(design: DataFrame, k: int = 2, features: str = "FEATURES"):

@@ -132,13 +132,25 @@ def pooled_histogram(df: DataFrame, columns: Sequence[str], bins: int = 60) -> D
     return histograms(longer, ["_pooled"], bins).drop("COLUMN")
 
 
+def rank_by_count(counts: DataFrame, count: str, value: str, name: str = "RANK") -> DataFrame:
+    """Rank rows by ``count`` descending, ties by ``value`` ascending with null last, from 1.
+
+    Uses the distributed two-level rank, so a table with very many distinct
+    values is never sorted in one task.
+    """
+    from .sampling import dense_index
+
+    keyed = counts.withColumns({"_neg": -F.col(count), "_isnull": F.col(value).isNull()})
+    ranked = dense_index(keyed, ["_neg", "_isnull", value], name="_pos")
+    return ranked.withColumn(name, (F.col("_pos") + 1).cast("int")).drop("_neg", "_isnull", "_pos")
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per value including null, share of all rows, rank by count then value (null last)."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("LINES"))
-    # One row per distinct value: the windows cover that small table.
-    total = F.sum("LINES").over(Window.partitionBy())
-    rank = F.row_number().over(Window.orderBy(F.desc("LINES"), F.asc_nulls_last(column)))
-    return counts.select(column, "LINES", (F.col("LINES") / total).alias("SHARE"), rank.cast("int").alias("RANK"))
+    total = counts.agg(F.sum("LINES")).first()[0]
+    shared = counts.withColumn("SHARE", F.col("LINES") / F.lit(total))
+    return rank_by_count(shared, "LINES", column).select(column, "LINES", "SHARE", "RANK")
 
 
 def describe_categorical(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
