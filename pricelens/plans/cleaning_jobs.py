@@ -11,6 +11,7 @@ from ..operators.features import discount_close_labels as _labels
 from ..operators.profiling import null_profile as _null_profile
 from ..session import output_path
 from ..sources.parquet_sink import write_table
+from ..sources.tables import ORDER_LINES
 from .inputs import (CLEANED_ORDER_LINES_SQL, PHONE_CTES, PLACE_COORDINATES_CTE, TIDY_LINES_CTE,
                      cleaned_lines, table, with_stage)
 
@@ -111,3 +112,15 @@ SELECT ORDERNUMBER, ORDERLINENUMBER, LOADED_AT,
        CASE WHEN lower(STATUS) IN ('shipped', 'resolved') THEN 1 ELSE 0 END AS IS_CLOSED
 FROM cleaned
 """)
+
+
+def _null_count_sql(name: str, dtype: str) -> str:
+    test = f"{name} IS NULL OR isnan({name})" if dtype == "double" else f"{name} IS NULL"
+    return (f"SELECT '{name}' AS \"COLUMN\", '{dtype}' AS TYPE, count(*) AS ROWS, "
+            f"CAST(sum(CASE WHEN {test} THEN 1 ELSE 0 END) AS BIGINT) AS NULLS FROM order_lines")
+
+
+NULL_PROFILE_SQL = ("SELECT \"COLUMN\", TYPE, ROWS, NULLS, NULLS / ROWS AS NULL_FRACTION, "
+                    "CAST(row_number() OVER (ORDER BY NULLS / ROWS DESC, \"COLUMN\") AS INTEGER) AS RANK FROM (\n"
+                    + "\nUNION ALL\n".join(_null_count_sql(f.name, f.dataType.simpleString())
+                                           for f in ORDER_LINES.fields) + ")")
