@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from pricelens.operators import training as TR
-from pricelens.operators.features import SEASONAL_CATEGORICAL, SEASONAL_NUMERIC
 from pricelens.plans import encoding_jobs, model_jobs
 from pricelens.plans.inputs import seasonal_rows, v1_rows
 
