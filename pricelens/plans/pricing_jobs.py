@@ -111,6 +111,34 @@ def price_uplift_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("RANK", (F.col("_pos") + 1).cast("int")).drop("_neg_uplift", "_name", "_pos")
 
 
+def discount_elasticity_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the close probability of each product line's typical deal responds to the discount.
+
+    Per product line of the deal rows: the typical deal (median quantity,
+    truncated, and prices, modal month and year) at the line's median
+    discount; P_CLOSED there; SLOPE_PER_POINT, the change in P_CLOSED per
+    discount point (for the two-class linear model, the discount weight times
+    P(1 - P)); and the line's 1st and 99th percentile discounts with P_CLOSED
+    at both ends of that band.
+    """
+    scorer = _scorer(spark, data_dir, CLOSE_MODEL)
+    rows = cut_lineage(deal_rows(spark, data_dir))
+    deals = typical_deal(rows)
+    bands = exact_quantiles_wide(rows, (PR.DISCOUNT,), (0.01, 0.5, 0.99), by=["PRODUCTLINE"]).groupBy(
+        "PRODUCTLINE").agg(*[F.max(F.when(F.col("P") == p, F.col("Q"))).alias(n)
+                             for p, n in ((0.01, "DISCOUNT_LO"), (0.5, "DISCOUNT_MEDIAN"), (0.99, "DISCOUNT_HI"))])
+    deals = PR.with_base_scores(deals.join(bands, "PRODUCTLINE"), scorer)
+    # Two classes: P = sigmoid(s_1 - s_0), so dP/dd = (w_1 - w_0) * P * (1 - P).
+    weight = scorer.weight(1, PR.DISCOUNT) - scorer.weight(0, PR.DISCOUNT)
+    p_mid = PR.close_probability_at(scorer, F.col("DISCOUNT_MEDIAN"))
+    return deals.select(
+        "PRODUCTLINE", "DISCOUNT_MEDIAN", p_mid.alias("P_CLOSED"),
+        (F.lit(weight) * p_mid * (F.lit(1.0) - p_mid)).alias("SLOPE_PER_POINT"),
+        "DISCOUNT_LO", "DISCOUNT_HI",
+        PR.close_probability_at(scorer, F.col("DISCOUNT_LO")).alias("P_CLOSED_AT_LO"),
+        PR.close_probability_at(scorer, F.col("DISCOUNT_HI")).alias("P_CLOSED_AT_HI"))
+
+
 def discount_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status probabilities of every request at discounts -5 to 40 in steps of 5."""
     scorer = _scorer(spark, data_dir, STATUS_MODEL)

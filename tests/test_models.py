@@ -118,3 +118,27 @@ def test_price_uplift_sums_the_order_book(spark):
     assert sum(r.BEST_EXPECTED_REVENUE for r in per) == pytest.approx(totals.b, rel=1e-9)
     assert all(r.UPLIFT >= -1e-9 for r in per)
     assert sorted(r.RANK for r in per) == list(range(1, len(per) + 1))
+
+
+def test_discount_elasticity_matches_finite_differences(spark):
+    from pricelens.operators.pricing import close_probability_at, with_base_scores
+    from pricelens.operators.scoring import CLOSE_MODEL, LinearScorer
+    from pricelens.plans import pricing_jobs
+    from pricelens.plans.inputs import table
+
+    got = pricing_jobs.discount_elasticity_by_product_line(spark, data_dir("sf0.001")).collect()
+    scorer = LinearScorer.from_table(table(spark, data_dir("sf0.001"), "score_weights"), CLOSE_MODEL)
+    assert got
+    for r in got:
+        assert r.DISCOUNT_LO <= r.DISCOUNT_MEDIAN <= r.DISCOUNT_HI
+        typical = {t.PRODUCTLINE: t for t in pricing_jobs.typical_deal(
+            pricing_jobs.deal_rows(spark, data_dir("sf0.001"))).collect()}[r.PRODUCTLINE]
+        deal = spark.createDataFrame([typical.asDict()])
+        probe = with_base_scores(deal, scorer)
+        h = 1e-4
+        up, down, mid = probe.select(
+            close_probability_at(scorer, F.lit(r.DISCOUNT_MEDIAN + h)),
+            close_probability_at(scorer, F.lit(r.DISCOUNT_MEDIAN - h)),
+            close_probability_at(scorer, F.lit(r.DISCOUNT_MEDIAN))).first()
+        assert mid == pytest.approx(r.P_CLOSED, rel=1e-12)
+        assert r.SLOPE_PER_POINT == pytest.approx((up - down) / (2 * h), rel=1e-5, abs=1e-12)
