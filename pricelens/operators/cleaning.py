@@ -47,8 +47,7 @@ def with_state(df: DataFrame) -> DataFrame:
 
 def tidy_places(df: DataFrame) -> DataFrame:
     """Strip CITY, STATE and COUNTRY and correct the misspelt cities."""
-    df = with_state(df)
-    df = spread(df).withColumns({c: strip_white_space(c) for c in ("CITY", "STATE", "COUNTRY")})
+    df = with_state(df).withColumns({c: strip_white_space(c) for c in ("CITY", "STATE", "COUNTRY")})
     return df.withColumn("CITY", replace_values("CITY", CITY_CORRECTIONS))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning as C
 from ..operators.features import discount_close_labels as _labels
+from ..operators.partitioning import spread
 from ..operators.profiling import null_profile as _null_profile
 from ..session import output_path
 from ..sources.parquet_sink import write_table
@@ -47,7 +48,7 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line (repeats kept) with the gazetteer coordinates of its place."""
-    lines = C.tidy_places(table(spark, data_dir, "order_lines"))
+    lines = C.tidy_places(spread(table(spark, data_dir, "order_lines")))
     return C.attach_coordinates(lines, table(spark, data_dir, "gazetteer")).select(
         "ORDERNUMBER", "ORDERLINENUMBER", "LOADED_AT", "CITY", "STATE", "COUNTRY", "LATITUDE", "LONGITUDE")
 
