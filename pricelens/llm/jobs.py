@@ -6,10 +6,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.llm.license_scan import scan_licenses
+from pricelens.llm.near_duplicates import near_duplicate_classes
 from pricelens.llm.secret_scan import scan_secrets
+from pricelens.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +27,23 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, keys and tokens in every document, as counts and spans."""
     return scan_secrets(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text", "secrets")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document: texts that share 80% of their five-word shingles."""
+    return near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by id, from which no label is learnt."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones that are not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.join(labels, "doc_id").where(~_held_out()))
+    return score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
