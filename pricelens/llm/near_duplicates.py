@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
-from pricelens.llm.words import find_words, lower_case, mix, shingles, text_slices
+from pricelens.llm.words import find_words, lower_case, mix, sequence_hashes, shingles, text_slices
 from pricelens.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -73,11 +73,7 @@ def signatures(hashes: np.ndarray, row: np.ndarray, weight: np.ndarray, rows: in
 
 def _text_keys(data: np.ndarray, bounds: np.ndarray, words) -> np.ndarray:
     """One number per text: equal for equal words, or for equal bytes where there are no words."""
-    place = np.arange(len(words.hashes), dtype=np.uint64) - words.first[:-1].astype(np.uint64).repeat(
-        np.diff(words.first))
-    total = np.zeros(len(words.hashes) + 1, np.uint64)
-    np.cumsum(mix(words.hashes + place * np.uint64(0x9E3779B97F4A7C15)), out=total[1:])
-    keys = mix(total[words.first[1:]] - total[words.first[:-1]] + np.uint64(1))
+    keys = sequence_hashes(words.hashes, words.first)
     for i in np.flatnonzero(np.diff(words.first) == 0):
         keys[i] = int.from_bytes(hashlib.blake2b(data[bounds[i]:bounds[i + 1]].tobytes(), digest_size=8).digest())
     return keys.view(np.int64)

@@ -37,9 +37,11 @@ LANDMARKS = 400
 DECAY = 0.5
 TABLE_BITS = 22
 CACHE_BITS = 20
-ROUNDS = 3
+ROUNDS = 5
+#: A share of clean texts called toxic weighs so many times that share of toxic texts missed.
+FALSE_ALARM = 5
 
-_GAPS = [g for n in (2, 3) for g in product((1, 2), repeat=n)]
+_GAPS = [g for n in (3, 4, 5) for g in product((1, 2), repeat=n) if sum(g) <= n + 1]
 _LETTER = np.array([c >= 128 or chr(c).isalpha() for c in range(256)])
 
 
@@ -80,7 +82,7 @@ def _subsequences(letters: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.n
             code = code * np.uint64(256) + following
             good = good & (following > 0)
         where = np.flatnonzero(good)
-        place = (mix(code[where] + np.uint64(len(gaps) << 40)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        place = (mix(code[where] + np.uint64(len(gaps) << 56)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
         yield place, owner[where], DECAY ** (sum(gaps) - len(gaps))
 
 
@@ -133,12 +135,12 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     positive, negative = worst[told[worst] > 0], rng.permutation(used)[:8 * LANDMARKS]
     if not len(positive) or not len(negative):
         return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 1.0, 1.0)
-    margin = np.zeros(len(at), np.float32)
+    often = np.ones(len(at))
     for _ in range(ROUNDS):
         marks = np.concatenate([positive[:LANDMARKS // 2], negative[:LANDMARKS // 2]])
         mark_letters, mark_owner = take(marks)
-        found = [(p, o, np.full(len(p), w)) for p, o, w in _subsequences(mark_letters, mark_owner)]
-        place, string, weight = map(np.concatenate, zip(*found))
+        parts = [(p, o, np.full(len(p), w)) for p, o, w in _subsequences(mark_letters, mark_owner)]
+        place, string, weight = map(np.concatenate, zip(*parts))
         places, place = np.unique(place, return_inverse=True)
         landmarks = np.zeros((len(places), len(marks)), np.float32)
         np.add.at(landmarks, (place, string), weight)
@@ -149,7 +151,7 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
         examples = np.concatenate([positive, negative])
         x = _likeness(*take(examples), len(examples), places, landmarks) @ whiten
         y = np.where(np.arange(len(examples)) < len(positive), 1.0, -1.0)
-        weight = np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative))
+        weight = often[examples] / np.where(y > 0, often[positive].sum(), often[negative].sum())
         w = fit_linear_svm(np.column_stack([x, np.ones(len(x))]), y, weight, penalty=1e-3)
         weights = (landmarks @ (whiten @ w[:-1])).astype(np.float32)
         margin = _margins(letters, owner, len(at), places, weights)
@@ -157,18 +159,20 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
         order = np.lexsort((margin[word], text))
         last = order[np.flatnonzero(np.diff(text[order], append=-1))]
         top, label = word[last], toxic[text[last]]
-        clean = np.unique(top[~label])
-        positive, often = np.unique(np.setdiff1d(top[label], clean, assume_unique=False), return_counts=True)
+        found = [np.bincount(top[label == value], minlength=len(at)) for value in (False, True)]
+        positive = np.flatnonzero(found[1] * (~toxic).sum() > 10 * found[0] * toxic.sum())
         if not len(positive):
             break
         positive = positive[np.argsort(-told[positive], kind="stable")]
-        negative = np.concatenate([clean[np.argsort(-margin[clean], kind="stable")][:4 * LANDMARKS],
-                                   rng.permutation(used)[:4 * LANDMARKS]])
-    # the threshold that separates the labelled texts best, each label counting half
+        clean = np.setdiff1d(np.flatnonzero(found[0]), positive)
+        clean = clean[np.argsort(-found[0][clean], kind="stable")][:8 * LANDMARKS]
+        negative = np.union1d(clean, np.setdiff1d(rng.permutation(used)[:4 * LANDMARKS], positive))
+        often = 1.0 + found[0] + found[1]
+    # the threshold that separates the labelled texts best; a clean text lost counts most
     peak = np.full(len(toxic), -9.0)
     peak[text[last]] = margin[word[last]]
     order = np.argsort(peak, kind="stable")
-    lost = np.cumsum(toxic[order]) / toxic.sum() + 1 - np.cumsum(~toxic[order]) / (~toxic).sum()
+    lost = np.cumsum(toxic[order]) / toxic.sum() + FALSE_ALARM * (1 - np.cumsum(~toxic[order]) / (~toxic).sum())
     best = np.flatnonzero(lost == lost.min())
     cut = best[len(best) // 2]
     low, high = peak[order[cut]], peak[order[min(cut + 1, len(order) - 1)]]

@@ -127,3 +127,11 @@ def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
             part = np.where(count[row] > i, part, np.uint64(0))
         total = total * np.uint64(0x9E3779B97F4A7C15) + part
     return mix(total), row
+
+
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One hash for each run ``hashes[first[i]:first[i + 1]]`` and the order in it."""
+    place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), out=total[1:])
+    return mix(total[first[1:]] - total[first[:-1]] + np.uint64(1))
