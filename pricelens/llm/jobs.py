@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.license_scan import scan_licenses
+from pricelens.llm.line_dedup import remove_repeated_lines
 from pricelens.llm.near_duplicates import near_duplicate_classes
 from pricelens.llm.secret_scan import scan_secrets
 from pricelens.llm.toxicity import fit_toxicity, score_toxicity
@@ -47,3 +48,8 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that come earlier in the corpus."""
+    return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
