@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.decontamination import find_benchmark_leaks
 from pricelens.llm.license_scan import scan_licenses
 from pricelens.llm.line_dedup import remove_repeated_lines
 from pricelens.llm.near_duplicates import near_duplicate_classes
@@ -44,7 +45,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled ones that are not held out."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id").where(~_held_out()))
+    model = fit_toxicity(docs, labels.where(~_held_out()))
     return score_toxicity(docs, model, keep=["doc_id"]).select(
         "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
@@ -53,3 +54,10 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that come earlier in the corpus."""
     return remove_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, copied or reworded: one row for each such pair."""
+    leaks = find_benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"),
+                                 keep=["doc_id"])
+    return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

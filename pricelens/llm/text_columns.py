@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 
 def add_text_column(docs: DataFrame, text: str, name: str, kind: str,
-                    prepare: Callable[[], Callable[[pa.Array], np.ndarray]],
+                    prepare: Callable[[], Callable[[pa.Array], object]],
                     keep: list[str] | None = None) -> DataFrame:
     """Add column ``name`` of type ``kind``: what a function makes of the texts.
 
@@ -19,13 +19,15 @@ def add_text_column(docs: DataFrame, text: str, name: str, kind: str,
     in ``keep`` (all, if not given) and the new one, which replaces a namesake.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != name]
+    sent = keep if text in keep else [*keep, text]
+    rows = docs.select(*[docs[f"`{c}`"].cast("string").alias(c) if c == text else docs[f"`{c}`"] for c in sent])
+    new = StructType.fromDDL(f"`{name}` {kind}").fields[0]
+    arrow_type, at = to_arrow_type(new.dataType), sent.index(text)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(function(batch.column(batch.num_columns - 1)))], [*keep, name])
+                [*batch.columns[:len(keep)], pa.array(function(batch.column(at)), arrow_type)], [*keep, name])
 
-    rows = docs.select(*[docs[f"`{c}`"] for c in keep], docs[f"`{text}`"].cast("string").alias("_text"))
-    schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(f"`{name}` {kind}").fields])
-    return rows.mapInArrow(add, schema)
+    return rows.mapInArrow(add, StructType([*rows.schema.fields[:len(keep)], new]))

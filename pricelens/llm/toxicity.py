@@ -31,8 +31,8 @@ from pricelens.llm.text_columns import add_text_column
 from pricelens.llm.words import CHUNK, find_words, lower_case, mix, rows_of, text_slices
 
 #: At most so many labelled texts of either label are learnt from, none longer than this.
-SAMPLE_PER_LABEL = 4000
-SAMPLE_TEXT_CHARS = 20_000
+SAMPLE_PER_LABEL = 2500
+SAMPLE_TEXT_CHARS = 10_000
 LANDMARKS = 400
 DECAY = 0.5
 TABLE_BITS = 22
@@ -226,16 +226,20 @@ def _slices(column: pa.Array, model: Model, table: np.ndarray, known: np.ndarray
         yield 1 / (1 + np.exp(np.clip(model.scale * (model.threshold - peak), -50, 50)))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """Learn from texts labelled 1 (toxic) or 0.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
+                 label: str = "toxic") -> Model:
+    """Learn from the documents that ``labels`` marks 1 (toxic) or 0.
 
-    Takes an even sample of at most ``SAMPLE_PER_LABEL`` texts of each label, none
-    over ``SAMPLE_TEXT_CHARS`` long. Rows without text or label are not used.
+    Takes an even sample of at most ``SAMPLE_PER_LABEL`` marks of each label, and
+    the texts under these ids that are no longer than ``SAMPLE_TEXT_CHARS``. Null
+    labels, ids and texts are not used.
     """
-    rows = labelled.select(labelled[f"`{text}`"].alias("text"), labelled[f"`{label}`"].cast("int").alias("label")) \
-        .where(F.col("label").isin(0, 1) & (F.length("text") <= SAMPLE_TEXT_CHARS))
-    sample = even_sample(rows, "label", SAMPLE_PER_LABEL).toArrow().combine_chunks().sort_by("text")
-    return fit(pa.chunked_array(sample["text"].chunks, pa.string()).combine_chunks(), sample["label"].to_numpy() == 1)
+    marks = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label"))
+    sample = even_sample(marks.where(F.col("label").isin(0, 1)), "label", SAMPLE_PER_LABEL)
+    rows = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text}`"].cast("string").alias("text"))
+    found = rows.where(F.length("text") <= SAMPLE_TEXT_CHARS).join(F.broadcast(sample), "id") \
+        .select("text", "label").toArrow().combine_chunks().sort_by([("text", "ascending"), ("label", "ascending")])
+    return fit(pa.concat_arrays([pa.array([], pa.string()), *found["text"].chunks]), found["label"].to_numpy() == 1)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:
