@@ -10,11 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.decontamination import find_benchmark_leaks
+from pricelens.llm.languages import fit_languages, identify_languages
 from pricelens.llm.license_scan import scan_licenses
 from pricelens.llm.line_dedup import remove_repeated_lines
 from pricelens.llm.near_duplicates import near_duplicate_classes
+from pricelens.llm.packing import default_tokenizer, pack_documents
 from pricelens.llm.secret_scan import scan_secrets
+from pricelens.llm.sharding import shard_by_bytes
 from pricelens.llm.toxicity import fit_toxicity, score_toxicity
+from pricelens.llm.vector_search import largest_products
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +65,29 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     leaks = find_benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"),
                                  keep=["doc_id"])
     return leaks.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards of nearly equal bytes; documents of equal text share one."""
+    out = shard_by_bytes(_table(spark, data_dir, "documents"))
+    return out.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                      F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return largest_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences of 4096 with little padding: a row per piece."""
+    return pack_documents(_table(spark, data_dir, "documents"), default_tokenizer())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from those that are not held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    found = identify_languages(docs, fit_languages(docs.where(~_held_out())), keep=["doc_id"])
+    return found.select("doc_id", _held_out().alias("held_out"), F.col("guess.language").alias("lang_pred"),
+                        "guess.score")

@@ -162,3 +162,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
         .select("id", "text_key", F.coalesce("component", "text_key").alias("component"))
     lowest = classed.groupBy("component").agg(F.min("id").alias("class_id"))
     return classed.join(lowest, "component").select(F.col("id").alias(id_column), "class_id", "text_key")
+
+
+def keep_one_of_each_class(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without those that have a near-duplicate with a smaller id in their class.
+
+    Rows without an id stay, as nothing tells them apart; rows that repeat an id
+    are one document and stay or go together.
+    """
+    classes = near_duplicate_classes(docs, id_column, text)
+    return docs.join(classes.where(F.col(id_column) != F.col("class_id")).select(id_column), id_column, "left_anti") \
+        .select(*[F.col(f"`{c}`") for c in docs.columns])
