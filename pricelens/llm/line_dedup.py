@@ -5,9 +5,9 @@ only they and the word before them determine. So a passage is found again when i
 stands in the middle of another paragraph or sentence. Every pair of
 neighbouring lines is hashed, and the least hash of every window of such pairs
 is a fingerprint. Texts that repeat a run at least as long as a window share a
-fingerprint, whatever surrounds the run. Each fingerprint leads to its first
-place in the corpus, the match grows line by line in both directions, and the
-later run goes if it is long enough.
+fingerprint, whatever surrounds the run. Each fingerprint leads to the first
+document that has it; there the match grows line by line in both directions, and
+the later run goes if it is long enough.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from pricelens.llm.words import find_words, lower_case, mix, rows_of, sequence_hashes, text_slices
+from pricelens.session import cut_lineage
 
 #: A line goes on over a pair of words unless it is one in so many.
 CUT_WORDS = 16
@@ -64,106 +65,132 @@ def find_lines(data: np.ndarray, bounds: np.ndarray) -> Lines:
     return Lines(sequence_hashes(words.hashes, edges), np.diff(edges), starts, first)
 
 
-def fingerprints(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Winnowed fingerprints of texts: hash, text, and the line in the text where its match begins."""
-    text = rows_of(lines.first)
+def _pairs(lines: np.ndarray) -> np.ndarray:
+    """A hash of each line and the next one."""
+    return mix(lines[:-1] * np.uint64(3) + mix(lines[1:]))
+
+
+def fingerprints(lines: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Winnowed fingerprints of texts, and the text of each; ``first`` tells where each text's lines begin."""
+    text = rows_of(first)
     none = np.iinfo(np.uint64).max
     pair = np.full(len(text) + WINDOW, none, np.uint64)
     if len(text) > 1:
-        pair[:len(text) - 1] = np.where(text[1:] == text[:-1], mix(
-            lines.hashes[:-1] * np.uint64(3) + mix(lines.hashes[1:])), none)
+        pair[:len(text) - 1] = np.where(text[1:] == text[:-1], _pairs(lines), none)
     window = np.stack([pair[i:i + len(text)] for i in range(WINDOW)])
-    # a window ends with its text; a text with fewer pairs has one window
-    last = np.maximum(lines.first[1:] - 1 - WINDOW, lines.first[:-1])
-    start = np.flatnonzero((np.arange(len(text)) <= last[text]) & (pair[:len(text)] != none))
     for i in range(1, WINDOW):
         window[i][np.append(text, np.full(i, -1))[i:] != text] = none
+    # a window ends with its text; a text with fewer pairs has one window
+    last = np.maximum(first[1:] - 1 - WINDOW, first[:-1])
+    start = np.flatnonzero((np.arange(len(text)) <= last[text]) & (pair[:len(text)] != none))
     picked = np.unique(start + window[:, start].argmin(0))
-    long = np.flatnonzero(lines.sizes >= LONG_LINE_WORDS)
-    at = np.concatenate([picked, long])
-    return np.concatenate([pair[picked], lines.hashes[long]]), text[at], at - lines.first[text[at]]
+    long = np.flatnonzero(sizes >= LONG_LINE_WORDS)
+    return np.concatenate([pair[picked], lines[long]]), np.concatenate([text[picked], text[long]])
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for lo, hi, data, bounds in text_slices(batch.column(1)):
-            hashes, text, at = fingerprints(find_lines(data, bounds))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(hashes.view(np.int64)), batch.column(0).slice(lo, hi - lo).take(pa.array(text)),
-                pa.array(at.astype(np.int32))], ["print", "key", "line"])
+def repeated_runs(lines: np.ndarray, sizes: np.ndarray, earlier: np.ndarray,
+                  same: bool = False) -> list[tuple[int, int]]:
+    """Runs of ``lines`` that are also found in ``earlier``, as (first, end), with enough words.
+
+    With ``same``, both are one text, and a run repeats what stands before it.
+    """
+    runs, done = [], 0
+    for own, other, wanted in ((_pairs(lines), _pairs(earlier), slice(None)),
+                               (lines, earlier, np.flatnonzero(sizes >= LONG_LINE_WORDS))):
+        places = np.arange(len(own))[wanted]
+        if not len(places) or not len(other):
+            continue
+        known, where = np.unique(other, return_index=True)
+        at = np.minimum(np.searchsorted(known, own[places]), len(known) - 1)
+        hit = (known[at] == own[places]) & (~np.bool_(same) | (where[at] < places))
+        done = 0
+        for i, j in zip(places[hit].tolist(), where[at[hit]].tolist()):
+            if i < done:
+                continue
+            first, end, shift = i, i, i - j
+            while first > 0 and first > shift and lines[first - 1] == earlier[first - 1 - shift]:
+                first -= 1
+            while end < len(lines) and end - shift < len(earlier) and lines[end] == earlier[end - shift]:
+                end += 1
+            done = end
+            if sizes[first:end].sum() >= RUN_WORDS:
+                runs.append((first, end))
+    return runs
+
+
+RUNS = "array<struct<first:int,`end`:int>>"
+_RUNS = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
+
+
+def _runs(found: list[list[tuple[int, int]]]) -> pa.Array:
+    return pa.array([[{"first": a, "end": b} for a, b in runs] for runs in found], _RUNS)
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Id, text and its hash in; id, hash, lines, their words, and runs that repeat within the text out."""
     for batch in batches:
         for lo, hi, data, bounds in text_slices(batch.column(1)):
             lines = find_lines(data, bounds)
+            # only a text with a repeated pair or long line can repeat a run
+            prints, text = fingerprints(lines.hashes, lines.sizes, lines.first)
+            order = np.lexsort((prints, text))
+            again = (np.diff(prints[order]) == 0) & (np.diff(text[order]) == 0)
+            own: list[list[tuple[int, int]]] = [[] for _ in range(hi - lo)]
+            for i in np.unique(text[order][1:][again]).tolist():
+                part = slice(lines.first[i], lines.first[i + 1])
+                own[i] = repeated_runs(lines.hashes[part], lines.sizes[part], lines.hashes[part], same=True)
             first = pa.array(lines.first.astype(np.int32))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(lo, hi - lo),
+                batch.column(0).slice(lo, hi - lo), batch.column(2).slice(lo, hi - lo),
                 pa.ListArray.from_arrays(first, pa.array(lines.hashes.view(np.int64))),
-                pa.ListArray.from_arrays(first, pa.array(lines.sizes.astype(np.int32)))], ["key", "lines", "sizes"])
+                pa.ListArray.from_arrays(first, pa.array(lines.sizes.clip(max=32767).astype(np.int16))),
+                _runs(own)], ["id", "hash", "lines", "sizes", "own"])
 
 
-def repeated_runs(lines: np.ndarray, sizes: np.ndarray, earlier: np.ndarray,
-                  seeds: np.ndarray) -> list[tuple[int, int]]:
-    """Runs of ``lines`` that grow from the seeds and are found in ``earlier``, as (first, end).
-
-    ``seeds`` holds pairs of places that match. Only runs of enough words count.
-    """
-    runs = []
-    for shift in np.unique(seeds[:, 0] - seeds[:, 1]):
-        low, high = max(shift, 0), min(len(lines), len(earlier) + shift)
-        same = np.zeros(high - low + 2, np.int8)
-        same[1:-1] = lines[low:high] == earlier[low - shift:high - shift]
-        turn = np.diff(same)
-        for first, end in zip(np.flatnonzero(turn == 1) + low, np.flatnonzero(turn == -1) + low):
-            if sizes[first:end].sum() >= RUN_WORDS:
-                runs.append((int(first), int(end)))
-    return runs
+def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Id, lines and their words in; id and each different fingerprint out."""
+    for batch in batches:
+        first = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(batch.column(1)))])
+        prints, text = fingerprints(batch.column(1).flatten().to_numpy().view(np.uint64),
+                                    batch.column(2).flatten().to_numpy(), first)
+        order = np.lexsort((prints, text))
+        new = np.append(True, (np.diff(prints[order]) != 0) | (np.diff(text[order]) != 0))[:len(order)]
+        order = order[new]
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text[order])),
+                                          pa.array(prints[order].view(np.int64))], ["id", "print"])
 
 
 def _grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches (key, seeds, lines, sizes, earlier lines) in, runs to remove out."""
+    """Id, hash, lines, their words and the lines of an earlier text in; id, hash and repeated runs out."""
     for batch in batches:
-        keys, firsts, ends = [], [], []
-        seeds, lines, sizes, earlier = (batch.column(i) for i in range(1, 5))
-        for row in range(batch.num_rows):
-            pairs = seeds[row].values
-            found = repeated_runs(
-                lines[row].values.to_numpy(), sizes[row].values.to_numpy(), earlier[row].values.to_numpy(),
-                np.column_stack([pairs.field(0).to_numpy(), pairs.field(1).to_numpy()]))
-            keys += [row] * len(found)
-            firsts += [f for f, _ in found]
-            ends += [e for _, e in found]
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(keys, pa.int64())), pa.array(
-            firsts, pa.int32()), pa.array(ends, pa.int32())], ["key", "first", "end"])
+        lines, sizes, earlier = (batch.column(i) for i in range(2, 5))
+        found = [repeated_runs(lines[row].values.to_numpy().view(np.uint64), sizes[row].values.to_numpy(),
+                               earlier[row].values.to_numpy().view(np.uint64)) for row in range(batch.num_rows)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _runs(found)], ["id", "hash", "runs"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove runs of lines; the last three columns are text, first and end lines of the runs."""
+    """Remove runs of lines; the last two columns are the text and its runs."""
     for batch in batches:
         n = batch.num_columns
-        text, firsts, ends = (batch.column(i) for i in range(n - 3, n))
-        some = np.flatnonzero(~np.asarray(firsts.is_null()))
+        text, runs = batch.column(n - 2), batch.column(n - 1)
+        some = np.flatnonzero(np.asarray(runs.is_valid()))
         texts, removed = {}, np.zeros(batch.num_rows, np.int32)
         for lo, hi, data, bounds in text_slices(text.take(pa.array(some))):
             lines = find_lines(data, bounds)
             for i in range(hi - lo):
-                row = int(some[lo + i])
-                count = lines.first[i + 1] - lines.first[i]
-                gone = np.zeros(count + 1, np.int32)
-                np.add.at(gone, firsts[row].values.to_numpy(), 1)
-                np.add.at(gone, ends[row].values.to_numpy(), -1)
-                gone = np.cumsum(gone)[:-1] > 0
-                starts = np.append(lines.starts[lines.first[i]:lines.first[i + 1]], bounds[i + 1])
-                kept = np.repeat(~gone, np.diff(starts))
+                row, part = int(some[lo + i]), slice(lines.first[i], lines.first[i + 1])
+                gone = np.zeros(lines.first[i + 1] - lines.first[i], bool)
+                for run in runs[row].as_py():
+                    gone[run["first"]:run["end"]] = True
+                kept = np.repeat(~gone, np.diff(np.append(lines.starts[part], bounds[i + 1])))
                 texts[row] = data[bounds[i]:bounds[i + 1]][kept].tobytes().decode()
-                removed[row] = lines.sizes[lines.first[i]:lines.first[i + 1]][gone].sum()
+                removed[row] = lines.sizes[part][gone].sum()
         if texts:
             new = pa.array([texts.get(i) for i in range(batch.num_rows)], text.type)
-            text = pa.compute.if_else(pa.array(np.isin(np.arange(batch.num_rows), some)), new, text)
-        yield pa.RecordBatch.from_arrays([*batch.columns[:n - 3], text, pa.array(removed)],
-                                         [*batch.schema.names[:n - 2], "removed_words"])
+            text = pa.compute.if_else(runs.is_valid(), new, text)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:n - 2], text, pa.array(removed)],
+                                         [*batch.schema.names[:n - 1], "removed_words"])
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,33 +202,31 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str
 
     Returns all rows and columns of ``docs`` with the text without those runs and
     ``removed_words``; a text that has nothing of its own becomes empty. Null and
-    empty texts stay as they are. Rows with a null id come first, in a fixed order.
-    Repeated rows (id and text) count as one document and are treated alike.
+    empty texts stay as they are. A row without an id is only compared with
+    itself. Rows that repeat an id count as one document and keep what they share.
     """
     others = [c for c in docs.columns if c not in (text, "removed_words")]
     rows = docs.select(*[docs[f"`{c}`"] for c in others], docs[f"`{text}`"].cast("string").alias(text))
-    key = F.struct(F.col(f"`{id_column}`").alias("id"), F.xxhash64(f"`{id_column}`", f"`{text}`").alias("hash"))
-    texts = rows.select(key.alias("key"), F.col(f"`{text}`").alias("text"))
-    key_type = texts.schema["key"].dataType.simpleString()
-
-    prints = texts.mapInArrow(_prints, f"print long, key {key_type}, line int")
-    earliest = prints.groupBy("print").agg(F.min(F.struct("key", "line")).alias("source"), F.count("*").alias("n")) \
-        .where("n > 1").select("print", "source")
-    matches = prints.join(earliest, "print").where("struct(key, line) != source") \
-        .groupBy("key", F.col("source.key").alias("source")) \
-        .agg(F.collect_set(F.struct("line", F.col("source.line").alias("source_line"))).alias("seeds"))
-    lines = texts.mapInArrow(_lines, f"key {key_type}, lines array<long>, sizes array<int>") \
-        .select(F.col("key.hash").alias("hash"), "lines", "sizes")
-    runs = matches.select(F.col("key.hash").alias("hash"), F.col("source.hash").alias("source"), "seeds") \
-        .join(lines.dropDuplicates(["hash"]), "hash") \
-        .join(lines.dropDuplicates(["hash"]).select(F.col("hash").alias("source"), F.col("lines").alias("earlier")),
-              "source") \
-        .select("hash", "seeds", "lines", "sizes", "earlier") \
-        .mapInArrow(_grown, "key long, first int, end int")
-    cuts = runs.groupBy(F.col("key").alias("_key")).agg(
-        F.collect_list("first").alias("_first"), F.collect_list("end").alias("_end"))
-    joined = rows.withColumn("_key", F.xxhash64(f"`{id_column}`", f"`{text}`")).join(cuts, "_key", "left") \
-        .select(*[F.col(f"`{c}`") for c in others], f"`{text}`", "_first", "_end")
-    schema = rows.schema.add("removed_words", IntegerType())
-    return joined.mapInArrow(_cut, schema).select(*[F.col(f"`{c}`") for c in docs.columns if c != "removed_words"],
-                                                  "removed_words")
+    texts = rows.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text}`").alias("text"),
+                        F.xxhash64(f"`{text}`").alias("hash"))
+    kind = texts.schema["id"].dataType.simpleString()
+    lines = cut_lineage(texts.mapInArrow(
+        _lines, f"id {kind}, hash long, lines array<long>, sizes array<short>, own {RUNS}"))
+
+    named = lines.where("id is not null")
+    prints = named.select("id", "lines", "sizes").mapInArrow(_prints, f"id {kind}, print long")
+    earliest = prints.groupBy("print").agg(F.min("id").alias("source"), F.max("id").alias("_last")) \
+        .where("source < _last").select("print", "source")
+    pairs = prints.join(earliest, "print").where("source < id").select("id", "source").distinct()
+    stored = named.select("id", "hash", "lines", "sizes")
+    shared = pairs.join(stored, "id") \
+        .join(stored.select(F.col("id").alias("source"), F.col("lines").alias("earlier")), "source") \
+        .select("id", "hash", "lines", "sizes", "earlier") \
+        .mapInArrow(_grown, f"id {kind}, hash long, runs {RUNS}")
+    runs = shared.unionByName(lines.select("id", "hash", F.col("own").alias("runs"))).where("size(runs) > 0") \
+        .groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash")) \
+        .agg(F.flatten(F.collect_list("runs")).alias("_runs"))
+    joined = rows.join(runs, F.col(f"`{id_column}`").eqNullSafe(F.col("_id")) & (
+        F.xxhash64(f"`{text}`") == F.col("_hash")), "left").select(*[f"`{c}`" for c in others], f"`{text}`", "_runs")
+    return joined.mapInArrow(_cut, rows.schema.add("removed_words", IntegerType())).select(
+        *[F.col(f"`{c}`") for c in docs.columns if c != "removed_words"], "removed_words")
