@@ -21,7 +21,6 @@ from ..functions.dates import parse_order_date
 from ..functions.numeric import nan_to_null
 from ..functions.text import CITY_CORRECTIONS, replace_values, strip_white_space
 from .columns import fill_territory
-from .partitioning import spread
 
 # Address, contact and size columns the cleaned table leaves out.
 DROPPED_COLUMNS = ("ADDRESSLINE1", "ADDRESSLINE2", "POSTALCODE", "CONTACTFIRSTNAME",
@@ -128,9 +127,12 @@ def clean_order_lines(raw: DataFrame, gazetteer: DataFrame, dial_rules: DataFram
 
     Rows equal in every output column (nulls equal) appear once; versions of a
     line that differ in LOADED_AT all stay. ``distinct=False`` leaves repeats
-    in (streams remove them with state bounded by a watermark instead).
+    in (streams compare them with what is already written instead).
     """
-    df = spread(with_state(raw).drop(*DROPPED_COLUMNS), keys=("ORDERNUMBER",))
+    df = with_state(raw).drop(*DROPPED_COLUMNS)
+    if distinct:
+        # equal rows share their order number, so the repeat removal below needs no shuffle of its own
+        df = df.repartition("ORDERNUMBER")
     df = df.withColumns({c: strip_white_space(c) for c in STRIPPED_COLUMNS})
     df = df.withColumn("CITY", replace_values("CITY", CITY_CORRECTIONS))
     df = normalize_phone_column(df, dial_rules, area_codes, out="_phone_e164")

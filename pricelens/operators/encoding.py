@@ -14,9 +14,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest vocabulary a one-hot block accepts.
-MAX_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Standardizer:
@@ -65,10 +62,7 @@ def one_hot_sql(column: str, vocab: Sequence[str]) -> list[str]:
 
 def vocabulary(df: DataFrame, column: str) -> list[str]:
     """Distinct non-null values in code-point order (the fitted one-hot vocabulary)."""
-    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct()
-              .limit(MAX_CATEGORIES + 1).collect()]
-    if len(values) > MAX_CATEGORIES:
-        raise ValueError(f"{column} has more than {MAX_CATEGORIES} categories")
+    values = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
     return sorted(values, key=lambda v: v.encode("utf-8"))
 
 

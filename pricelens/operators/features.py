@@ -84,31 +84,40 @@ def size_bucket(size: str, q_small: float | None, q_medium: float | None) -> F.C
             .otherwise(F.lit(BUCKET_LABELS[2])))
 
 
-def model_ready_v1(cleaned: DataFrame) -> DataFrame:
-    """The 18-column v1 table (key, core features, deal size and bucket)."""
-    kept = cut_lineage(_kept_rows(cleaned, require_quarter=False))
+def model_ready_v1(cleaned: DataFrame, buckets: bool = True) -> DataFrame:
+    """The 18-column v1 table (key, core features, deal size and bucket).
+
+    Without ``buckets`` the last column is left out and the result is lazy.
+    """
+    kept = _kept_rows(cleaned, require_quarter=False)
+    if not buckets:
+        return kept.select(*[c for c in V1_COLUMNS if c != "DEAL_SIZE_BUCKETS"])
+    kept = cut_lineage(kept)
     q33, q66 = deal_size_edges(kept)
     return kept.withColumn("DEAL_SIZE_BUCKETS", size_bucket("DEAL_SIZE", q33, q66)).select(*V1_COLUMNS)
 
 
-def model_ready_v2(cleaned: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def model_ready_v2(cleaned: DataFrame, carry: tuple[str, ...] = (), buckets: bool = True) -> DataFrame:
     """The v2 deal rows: v1 features plus exposure, price ratio, calendar and status class.
 
     The bucket edges are taken over the rows kept before the last filter,
     which then keeps only positive MSRP and price. ``carry`` names cleaned
-    columns to keep beside the v2 columns (such as the customer).
+    columns to keep beside the v2 columns (such as the customer). Without
+    ``buckets`` that column is left out and the result is lazy.
     """
-    kept = cut_lineage(_kept_rows(cleaned, require_quarter=True))
-    q33, q66 = deal_size_edges(kept)
+    kept = _kept_rows(cleaned, require_quarter=True)
+    columns = [c for c in V2_COLUMNS if buckets or c != "DEAL_SIZE_BUCKETS"]
+    if buckets:
+        kept = cut_lineage(kept)
+        kept = kept.withColumn("DEAL_SIZE_BUCKETS", size_bucket("DEAL_SIZE", *deal_size_edges(kept)))
     df = kept.withColumns({
         "LOG_DEAL_SIZE": log_one_plus("DEAL_SIZE"),
         "PRICE_TO_MSRP_RATIO": safe_ratio("PRICEEACH", "MSRP"),
         "IS_Q4": (F.col("QTR_ID") == 4).cast("int"),
         "IS_YEAR_END": (F.col("MONTH_ID") == 12).cast("int"),
-        "DEAL_SIZE_BUCKETS": size_bucket("DEAL_SIZE", q33, q66),
         "STATUS_CLASS": status_class("STATUS"),
     })
-    return df.where((F.col("MSRP") > 0) & (F.col("PRICEEACH") > 0)).select(*V2_COLUMNS, *carry)
+    return df.where((F.col("MSRP") > 0) & (F.col("PRICEEACH") > 0)).select(*columns, *carry)
 
 
 def seasonal_features(deal_rows: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 
 
 def _null_safe_keys(left: str, right: str, keys: Sequence[str]):
@@ -53,7 +54,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
     freq = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranked = freq.repartitionByRange(parts, *by, "_v").withColumn("_pid", F.spark_partition_id())
+    # stored once: another range partitioning of the same rows may have other boundaries
+    ranked = cut_lineage(freq.repartitionByRange(parts, *by, "_v").withColumn("_pid", F.spark_partition_id()))
 
     totals = ranked.groupBy("_pid", *by).agg(F.sum("_c").alias("_pc"))
     w_off = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

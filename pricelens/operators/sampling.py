@@ -3,10 +3,11 @@
 Randomness comes from hashing the seed with each row's key
 (``functions.randomness``), so the same seed and rows give the same result on
 any cluster layout. Positions in a random order come from ``dense_index``, a
-two-level rank: rows are range-partitioned by (group, order), each partition
-counts its rows, the small table of counts becomes running offsets, and a row's
-position is its offset plus its rank inside the partition. A large group is
-spread over many partitions instead of one task.
+two-level rank: rows are dealt into parts by (group, order), each part counts
+its rows, the small table of counts becomes running offsets, and a row's
+position is its offset plus its rank inside the part. A large group is spread
+over many parts instead of one task. The part of a row is fixed before the
+counts are taken: it follows from the row's draw, or is stored with the row.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.randomness import uniform
+from ..session import cut_lineage
 
 DEAL_KEY = ("ORDERNUMBER", "ORDERLINENUMBER", "LOADED_AT")
 
@@ -33,16 +35,22 @@ def key_text(cols: Sequence[str] = DEAL_KEY) -> Column:
 
 
 def dense_index(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "_idx",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, draw: bool = False) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order`` within its ``by`` group.
 
     ``order`` must be a total order (break ties with a key). ``by`` must be a
     low-cardinality grouping: the offsets table has partitions x groups rows and
-    is broadcast.
+    is broadcast. With ``draw``, the first order column is a uniform draw from
+    (0, 1), which says which part a row belongs to; other rows are
+    range-partitioned and stored, since Spark may choose other boundaries when it
+    partitions them again.
     """
     by, order = list(by), list(order)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = df.repartitionByRange(parts, *by, *order).withColumn("_pid", F.spark_partition_id())
+    if draw:
+        ranked = df.withColumn("_pid", F.floor(F.col(order[0]) * parts).cast("int"))
+    else:
+        ranked = cut_lineage(df.repartitionByRange(parts, *by, *order).withColumn("_pid", F.spark_partition_id()))
     counts = ranked.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_pc"))
     w_off = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *[F.col(b).alias(f"_o_{b}") for b in by],
@@ -84,7 +92,7 @@ def stratified_split(df: DataFrame, label: str, test_size: float = 0.2, seed: in
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = test_quota(counts, test_size)
-    ranked = dense_index(with_uniform(df, seed, key_cols), ["_u", *key_cols], by=[label], name="_rank")
+    ranked = dense_index(with_uniform(df, seed, key_cols), ["_u", *key_cols], by=[label], name="_rank", draw=True)
     limit = None
     for lab, q in quota.items():
         cond = F.col(label).eqNullSafe(F.lit(lab))
@@ -101,10 +109,11 @@ def sample_rows(df: DataFrame, n: int, seed: int = 42, key_cols: Sequence[str] =
 def bootstrap_rows(df: DataFrame, n: int, seed: int = 42, key_cols: Sequence[str] = DEAL_KEY) -> DataFrame:
     """``n`` draws with replacement (``DRAW`` 0 to n-1), each a uniform pick of one row.
 
-    Rows get a dense position in a fixed key order; draw ``i`` picks position
+    Rows get a dense position in a seeded order; draw ``i`` picks position
     ``floor(u(seed, i) * rows)``, and the draws are joined to the rows by position.
     """
-    indexed = dense_index(df, list(key_cols), name="_pos")
+    indexed = dense_index(with_uniform(df, seed, key_cols, salt=":order"), ["_u", *key_cols], name="_pos",
+                          draw=True).drop("_u")
     total = df.count()
     spark = df.sparkSession
     draws = spark.range(n).select(F.col("id").cast("int").alias("DRAW")).withColumn(
@@ -114,7 +123,7 @@ def bootstrap_rows(df: DataFrame, n: int, seed: int = 42, key_cols: Sequence[str
 
 def assign_batches(df: DataFrame, size: int = 64, seed: int = 42, key_cols: Sequence[str] = DEAL_KEY) -> DataFrame:
     """``BATCH_ID = floor(position / size)`` in a seeded random order; the last batch is short."""
-    ranked = dense_index(with_uniform(df, seed, key_cols), ["_u", *key_cols], name="_pos")
+    ranked = dense_index(with_uniform(df, seed, key_cols), ["_u", *key_cols], name="_pos", draw=True)
     return ranked.withColumn("BATCH_ID", F.floor(F.col("_pos") / size).cast("bigint")).drop("_u", "_pos")
 
 

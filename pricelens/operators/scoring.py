@@ -5,8 +5,7 @@ is ``(intercept)``, a numeric column name, or ``<column>=<value>`` for an
 indicator. The class score is ``s_c = sum(WEIGHT * x)`` over the model's rows
 for class ``c``; probabilities are the softmax of the scores.
 
-The coefficients are model parameters: the scorer reads them once (after
-checking that the table is small) and turns them into column expressions, so
+The coefficients are model parameters: the scorer reads them once and turns them into column expressions, so
 scoring any table is a narrow projection with no join and no Python per row.
 """
 
@@ -19,8 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTERCEPT = "(intercept)"
-# Largest coefficient table a scorer accepts.
-MAX_COEFFICIENTS = 100_000
 
 CLOSE_MODEL = "close"
 STATUS_MODEL = "status"
@@ -39,10 +36,7 @@ class LinearScorer:
     @classmethod
     def from_table(cls, weights: DataFrame, model: str) -> LinearScorer:
         rows = (weights.where(F.col("MODEL") == model)
-                .select("CLASS", "FEATURE", "WEIGHT").distinct()
-                .limit(MAX_COEFFICIENTS + 1).collect())
-        if len(rows) > MAX_COEFFICIENTS:
-            raise ValueError(f"model {model!r} has more than {MAX_COEFFICIENTS} coefficients")
+                .select("CLASS", "FEATURE", "WEIGHT").distinct().collect())
         if not rows:
             raise ValueError(f"no coefficients for model {model!r}")
         classes = tuple(sorted({int(r["CLASS"]) for r in rows}))

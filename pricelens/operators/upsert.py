@@ -2,8 +2,7 @@
 
 The current table is stored as an append-only log of versions, partitioned by
 a range of order numbers. Merging a load appends only the versions that are
-newer than what the log holds for their key, reading just the order-number
-ranges the load touches, so:
+newer than what the log holds for their key, so:
 
 * a key not yet present is inserted;
 * a key present with an older LOADED_AT gets its newer version;
@@ -12,6 +11,7 @@ ranges the load touches, so:
 
 The current table is the latest version per key over the log. Nothing is
 rewritten or deleted, so a failed merge leaves the earlier table intact.
+``compact`` starts a new generation of the log with the latest versions alone.
 """
 
 from __future__ import annotations
@@ -21,13 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.parquet_sink import finished_parts
+
 KEY = ("ORDERNUMBER", "ORDERLINENUMBER")
 VERSION = "LOADED_AT"
 RANGE = "ORDER_RANGE"
 # Order numbers per log partition; new loads mostly touch the newest ranges.
 RANGE_WIDTH = 100_000
-# Most partitions a merge prunes to by listing them; beyond it the log is scanned.
-MAX_PRUNED_RANGES = 10_000
 
 
 def latest_versions(df: DataFrame, key: Sequence[str] = KEY, version: str = VERSION) -> DataFrame:
@@ -37,13 +37,6 @@ def latest_versions(df: DataFrame, key: Sequence[str] = KEY, version: str = VERS
     return df.groupBy(*key).agg(best).select(*[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 class VersionLog:
     """Append-only version log behind a current table."""
 
@@ -56,25 +49,40 @@ class VersionLog:
         return F.floor(F.col("ORDERNUMBER") / F.lit(self.range_width)).cast("long")
 
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.path)
+        return bool(self._generations())
 
     def merge(self, load: DataFrame) -> None:
         """Append the load's versions that are newer than the stored ones."""
         incoming = latest_versions(load).withColumn(RANGE, self._range())
         if self.exists():
-            log = self.spark.read.parquet(self.path)
-            ranges = [r[0] for r in incoming.select(RANGE).distinct().limit(MAX_PRUNED_RANGES + 1).collect()]
-            if len(ranges) <= MAX_PRUNED_RANGES:
-                log = log.where(F.col(RANGE).isin(ranges))
-            stored = log.groupBy(*KEY).agg(F.max(VERSION).alias("_stored"))
-            incoming = (incoming.join(stored, list(KEY), "left")
+            stored = self._log().groupBy(RANGE, *KEY).agg(F.max(VERSION).alias("_stored"))
+            incoming = (incoming.join(stored, [RANGE, *KEY], "left")
                         .where(F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored")))
                         .drop("_stored"))
-        incoming.write.mode("append").partitionBy(RANGE).parquet(self.path)
+        self._write(incoming, self._generations()[-1] if self.exists() else 0)
+
+    def compact(self) -> None:
+        """Write the latest versions anew, one file per range, and go on from there.
+
+        Earlier generations stay until someone deletes them; a compaction that did
+        not end is not used.
+        """
+        self._write(latest_versions(self._log()), self._generations()[-1] + 1)
+
+    def _write(self, rows: DataFrame, generation: int) -> None:
+        """Append rows to a generation, each range's in one file."""
+        rows.repartition(RANGE).write.mode("append").partitionBy(RANGE).parquet(f"{self.path}/generation={generation}")
+
+    def _generations(self) -> list[int]:
+        """Complete generations, oldest first."""
+        return finished_parts(self.spark, self.path, "generation")
+
+    def _log(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/generation={self._generations()[-1]}")
 
     def current(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The current table: the latest stored version of every key."""
-        log = self.spark.read.parquet(self.path).drop(RANGE)
+        log = self._log().drop(RANGE)
         if columns:
             log = log.select(*columns)
         return latest_versions(log)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning as C
 from ..operators.features import discount_close_labels as _labels
-from ..operators.partitioning import spread
 from ..operators.profiling import null_profile as _null_profile
-from ..session import output_path
+from ..session import job_path
 from ..sources.parquet_sink import write_table
 from ..sources.tables import ORDER_LINES
 from .inputs import (CLEANED_ORDER_LINES_SQL, PHONE_CTES, PLACE_COORDINATES_CTE, TIDY_LINES_CTE,
@@ -26,10 +25,10 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the written table.
     """
-    path = output_path(spark, CLEANED_TABLE)
+    path = job_path(spark, CLEANED_TABLE, data_dir)
     write_table(cleaned_lines(spark, data_dir), path)
     cleaned = spark.read.parquet(path)
-    profile_path = output_path(spark, f"{CLEANED_TABLE}_null_profile")
+    profile_path = job_path(spark, f"{CLEANED_TABLE}_null_profile", data_dir)
     write_table(_null_profile(cleaned), profile_path)
     worst = spark.read.parquet(profile_path).orderBy("RANK").limit(5).collect()
     log.info("cleaned order lines: most missing columns %s",
@@ -48,7 +47,7 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line (repeats kept) with the gazetteer coordinates of its place."""
-    lines = C.tidy_places(spread(table(spark, data_dir, "order_lines")))
+    lines = C.tidy_places(table(spark, data_dir, "order_lines"))
     return C.attach_coordinates(lines, table(spark, data_dir, "gazetteer")).select(
         "ORDERNUMBER", "ORDERLINENUMBER", "LOADED_AT", "CITY", "STATE", "COUNTRY", "LATITUDE", "LONGITUDE")
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profiling as P
+from ..operators.features import model_ready_v1, model_ready_v2
 from ..operators.profiling import NUMERIC_DEAL_FEATURES, TEXT_COLUMNS
-from ..session import output_path
+from ..session import cut_lineage, job_path
 from ..sources.parquet_sink import write_table
 from .inputs import (CLEANED_ORDER_LINES_SQL, DEAL_ROWS_SQL, SEASONAL_ROWS_SQL, V1_ROWS_SQL, cleaned_lines,
                      deal_rows, seasonal_rows, v1_rows, with_stage)
@@ -20,10 +21,15 @@ V1_TABLE = "model_ready_v1"
 V2_TABLE = "model_ready_v2"
 
 
+def _numeric_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric features of the deal rows, stored, as the profiles read them more than once."""
+    return cut_lineage(deal_rows(spark, data_dir).select(*NUMERIC_DEAL_FEATURES))
+
+
 def build_model_ready_v1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model-ready v1 table and log its headline figures and bucket counts."""
-    path = output_path(spark, V1_TABLE)
-    write_table(v1_rows(spark, data_dir), path)
+    path = job_path(spark, V1_TABLE, data_dir)
+    write_table(model_ready_v1(cleaned_lines(spark, data_dir)), path)
     table = spark.read.parquet(path)
     kpis = table.agg(F.count(F.lit(1)).alias("rows"), F.avg("IS_CLOSED").alias("closed_rate"),
                      F.sum("DISCOUNT_OUTLIER_FLAG").alias("outliers")).first()
@@ -35,8 +41,8 @@ def build_model_ready_v1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_model_ready_v2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model-ready v2 deal rows and log rows, closed rate, outliers and price-ratio range."""
-    path = output_path(spark, V2_TABLE)
-    write_table(deal_rows(spark, data_dir), path)
+    path = job_path(spark, V2_TABLE, data_dir)
+    write_table(model_ready_v2(cleaned_lines(spark, data_dir)), path)
     table = spark.read.parquet(path)
     k = P.dataset_kpis(table).first()
     log.info("model-ready v2: %s rows, closed rate %s, %s outliers, price ratio %s to %s",
@@ -54,12 +60,12 @@ def dataset_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.describe_numeric(deal_rows(spark, data_dir))
+    return P.describe_numeric(_numeric_deals(spark, data_dir))
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """As describe_numeric with quartiles from percentile_approx (rank error at most 1e-4 * n)."""
-    return P.describe_numeric(deal_rows(spark, data_dir), approximate=True)
+    return P.describe_numeric(_numeric_deals(spark, data_dir), approximate=True)
 
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,31 +77,31 @@ def status_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantile_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.quantile_range(deal_rows(spark, data_dir))
+    return P.quantile_range(_numeric_deals(spark, data_dir))
 
 
 def approx_quantile_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.quantile_range(deal_rows(spark, data_dir), approximate=True)
+    return P.quantile_range(_numeric_deals(spark, data_dir), approximate=True)
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.box_stats(deal_rows(spark, data_dir))
+    return P.box_stats(_numeric_deals(spark, data_dir))
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.box_stats(deal_rows(spark, data_dir), approximate=True)
+    return P.box_stats(_numeric_deals(spark, data_dir), approximate=True)
 
 
 def typical_deal_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.typical_deal(v1_rows(spark, data_dir))
+    return P.typical_deal(cut_lineage(v1_rows(spark, data_dir)))
 
 
 def approx_typical_deal_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.typical_deal(v1_rows(spark, data_dir), approximate=True)
+    return P.typical_deal(cut_lineage(v1_rows(spark, data_dir)), approximate=True)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.histograms(deal_rows(spark, data_dir))
+    return P.histograms(_numeric_deals(spark, data_dir))
 
 
 def approx_deal_size_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every job reads the raw tables of ``data_dir`` and derives what it needs:
 cleaned order lines, the model-ready tables, the seasonal rows. Each stage is
-a lazy plan except where exact statistics must be known first (the deal-size
-bucket edges); those stages are checkpointed before the statistics pass.
+a lazy plan; only the jobs that return the deal-size bucket compute its exact
+edges first.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def v1_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the model-ready v1 table."""
-    return model_ready_v1(cleaned_lines(spark, data_dir))
+    """Rows of the model-ready v1 table, without the size bucket (lazy)."""
+    return model_ready_v1(cleaned_lines(spark, data_dir), buckets=False)
 
 
 def deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the model-ready v2 table (the deal rows)."""
-    return model_ready_v2(cleaned_lines(spark, data_dir))
+    """Rows of the model-ready v2 table (the deal rows), without the size bucket (lazy)."""
+    return model_ready_v2(cleaned_lines(spark, data_dir), buckets=False)
 
 
 def seasonal_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.features import V2_COLUMNS
-from ..session import output_path
+from ..operators.features import V2_COLUMNS, model_ready_v2
+from ..session import job_path
 from ..sources.csv_files import LATIN_1, UTF_8, read_typed_csv, write_csv
 from ..sources.parquet_sink import write_table
 from ..sources.tables import ORDER_LINES
-from .inputs import DEAL_ROWS_SQL, deal_rows
+from .inputs import DEAL_ROWS_SQL, cleaned_lines
 
 MODEL_READY_CSV = "model_ready_v2_csv"
 
@@ -22,8 +22,8 @@ def ingest_sales_csv(spark: SparkSession, csv_path: str, out_path: str, encoding
 
 def export_model_ready_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model-ready v2 table as a headered UTF-8 CSV folder and return it read back."""
-    rows = deal_rows(spark, data_dir)
-    path = output_path(spark, MODEL_READY_CSV)
+    rows = model_ready_v2(cleaned_lines(spark, data_dir))
+    path = job_path(spark, MODEL_READY_CSV, data_dir)
     write_csv(rows.select(*V2_COLUMNS), path, UTF_8)
     return read_typed_csv(spark, path, rows.select(*V2_COLUMNS).schema, UTF_8)
 

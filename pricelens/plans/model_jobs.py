@@ -9,6 +9,7 @@ the training rows, so the held-out test rows never steer training.
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from ..operators import training as TR
 from ..operators.features import SEASONAL_CATEGORICAL, SEASONAL_NUMERIC
 from ..operators.pricing import RECOMMEND_GRID, grid_values
 from ..operators.scoring import argmax_class
-from ..session import cut_lineage, fresh_path, output_path
+from ..session import cut_lineage, fresh_path, job_path
 from ..sources.model_store import load_model, save_new_model
 from ..sources.parquet_sink import write_table
 from .inputs import deal_rows, seasonal_rows, table, v1_rows
@@ -60,7 +61,7 @@ def train_close_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split(rows, "IS_CLOSED", 0.2, SEED)
     model, names = TR.fit_gbt(train, list(BASE_NUMERIC), CATEGORY, "IS_CLOSED", seed=SEED)
     path = _save(spark, model, "close_gbt")
-    write_table(test.select(CATEGORY, *BASE_NUMERIC, "IS_CLOSED"), output_path(spark, "close_gbt_test_set"))
+    write_table(test.select(*KEY, CATEGORY, *BASE_NUMERIC, "IS_CLOSED"), job_path(spark, "close_gbt_test_set", data_dir))
     acc = {}
     for name, part in (("train", train), ("test", test)):
         scored = TR.score_deals(model, part)
@@ -69,13 +70,58 @@ def train_close_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(TR.importances(model, names), "FEATURE string, IMPORTANCE double")
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save the status logit, reload it from storage and score every seasonal deal row."""
+def score_table(rows: DataFrame, model_path: str, out_path: str) -> DataFrame:
+    """Score a table of deals with a saved close or status model and write it with the scores beside each row.
+
+    Returns the written table: every row of ``rows``, with null scores where a feature is missing.
+    """
+    write_table(TR.score_deals(load_model(model_path), rows), out_path)
+    return rows.sparkSession.read.parquet(out_path)
+
+
+def score_with_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every seasonal deal row with a saved status model.
+
+    Without ``model_path``, the status logit is fitted on these rows and saved first.
+    """
     rows = cut_lineage(seasonal_rows(spark, data_dir))
-    model, _ = TR.fit_logistic(rows, SEASONAL_NUMERIC, SEASONAL_CATEGORICAL, "STATUS_CLASS", C=LOGIT_C)
+    if model_path is None:
+        model, _ = TR.fit_logistic(rows, SEASONAL_NUMERIC, SEASONAL_CATEGORICAL, "STATUS_CLASS", C=LOGIT_C)
+        model_path = _save(spark, model, "status_logit")
+    scored = score_table(rows, model_path, job_path(spark, "saved_model_scores", data_dir))
+    return scored.select(*KEY, "STATUS_CLASS", *TR.STATUS_NAMES, "PREDICTION")
+
+
+def evaluate_status_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good a status logit fitted on training rows is on each split.
+
+    Preprocessing and model are fitted on 80% of the rows, saved as one unit, and
+    score all rows. The scored rows and the reports on the test rows (confusion
+    matrix, classification report, predicted classes, calibration, probability
+    summary) are written beside the summary that is returned.
+    """
+    rows = cut_lineage(S.stratified_split(seasonal_rows(spark, data_dir), "STATUS_CLASS", 0.2, SEED))
+    train = rows.where("SPLIT = 'train'")
+    model, _ = TR.fit_logistic(train, SEASONAL_NUMERIC, SEASONAL_CATEGORICAL, "STATUS_CLASS", C=LOGIT_C)
     path = _save(spark, model, "status_logit")
-    return TR.score_deals(load_model(path), rows).select(*KEY, "STATUS_CLASS", *TR.STATUS_NAMES,
-                                                                 "PREDICTION")
+    place = job_path(spark, "status_logit_evaluation", data_dir)
+    scored = score_table(rows, path, f"{place}/scored_rows").select(
+        F.lit("status_logit").alias("MODEL"), "SPLIT", *KEY, F.col("STATUS_CLASS").alias("LABEL"),
+        F.lit(None).cast("double").alias("P_CLOSED"), *TR.STATUS_NAMES)
+    test = scored.where("SPLIT = 'test'")
+    for name, report in (("confusion_matrix", E.confusion_matrix), ("classification_report", E.classification_report),
+                         ("predicted_class_counts", E.predicted_class_counts),
+                         ("calibration_curve", E.calibration_curve), ("probability_summary", E.probability_summary)):
+        write_table(report(test), f"{place}/{name}")
+
+    shares = {r["STATUS_CLASS"]: r["n"] for r in train.groupBy("STATUS_CLASS").agg(F.count("*").alias("n")).collect()}
+    total = sum(shares.values())
+    prior = F.create_map(*[F.lit(x) for c, n in shares.items() for x in (int(c), -math.log(n / total))])
+    priors = scored.groupBy("SPLIT").agg(F.count("*").alias("ROWS"), F.avg(prior[F.col("LABEL")]).alias("PRIOR_LOG_LOSS"))
+    f1 = E.classification_report(scored).where("ROW = 'macro avg'").select("SPLIT", F.col("F1").alias("MACRO_F1"))
+    return priors.join(E.accuracy_by_split(scored).select("SPLIT", "ACCURACY"), "SPLIT").join(f1, "SPLIT") \
+        .join(E.log_loss(scored).select("SPLIT", "LOG_LOSS"), "SPLIT") \
+        .select("SPLIT", "ROWS", "ACCURACY", "MACRO_F1", "LOG_LOSS", "PRIOR_LOG_LOSS")
 
 
 def _close_metrics(model: PipelineModel, parts: dict[str, DataFrame]) -> dict:
@@ -113,7 +159,7 @@ def train_close_network(spark: SparkSession, data_dir: str) -> DataFrame:
     best = trainer.train(stages, fit.withColumn(TR.LABEL, F.col("IS_CLOSED").cast("double")), 2,
                          lambda m: _close_metrics(m, {"train": fit, "val": val}), "val_auc", inputs.width())
     log.info("close network saved at %s (best round %d)", _save(spark, best.model, "close_net"), best.round)
-    write_table(recommend_with_model(spark, data_dir, best.model), output_path(spark, "close_net_recommendations"))
+    write_table(recommend_with_model(spark, data_dir, best.model), job_path(spark, "close_net_recommendations", data_dir))
     history = [(h.round, h.metrics["train_loss"], h.metrics["val_loss"], h.metrics["train_accuracy"],
                 h.metrics["val_accuracy"], h.metrics["train_auc"], h.metrics["val_auc"]) for h in trainer.history]
     return spark.createDataFrame(history, "ROUND int, TRAIN_LOSS double, VAL_LOSS double, TRAIN_ACCURACY double, "
@@ -176,8 +222,9 @@ def undo_class_weights(scored: DataFrame, weights: dict) -> DataFrame:
     return out.withColumn("PREDICTION", argmax_class([F.col(n) for n in TR.STATUS_NAMES], (0, 1, 2)))
 
 
-def _status_accuracy(model: PipelineModel, part: DataFrame) -> float:
-    scored = TR.score_deals(model, part)
+def _status_accuracy(model: PipelineModel, part: DataFrame, weights: dict) -> float:
+    """Accuracy of the predictions that the job returns."""
+    scored = undo_class_weights(TR.score_deals(model, part), weights)
     return scored.agg(F.avg((F.col("PREDICTION") == F.col("STATUS_CLASS")).cast("double"))).first()[0]
 
 
@@ -194,12 +241,12 @@ def train_status_network(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = {r["STATUS_CLASS"]: r["WEIGHT"] for r in S.class_weights(fit, "STATUS_CLASS").collect()}
     weighted = balanced_resample(fit, "STATUS_CLASS").withColumn(TR.LABEL, F.col("STATUS_CLASS").cast("double"))
     trainer = TR.NetworkTrainer()
-    best = trainer.train(stages, weighted, 3, lambda m: {"val_accuracy": _status_accuracy(m, val)},
+    best = trainer.train(stages, weighted, 3, lambda m: {"val_accuracy": _status_accuracy(m, val, weights)},
                          "val_accuracy", inputs.width())
     log.info("status network saved at %s (best round %d)", _save(spark, best.model, "status_net"), best.round)
     scored = undo_class_weights(TR.score_deals(best.model, test), weights).select(
         *KEY, "STATUS_CLASS", *TR.STATUS_NAMES, "PREDICTION")
-    path = output_path(spark, "status_net_test_scores")
+    path = job_path(spark, "status_net_test_scores", data_dir)
     write_table(scored, path)
     return spark.read.parquet(path)
 

@@ -18,7 +18,7 @@ from ..operators.quantiles import exact_quantiles_wide
 from ..operators.sampling import DEAL_KEY, bootstrap_rows, dense_index
 from ..operators.scoring import (CLOSE_MODEL, INTERCEPT, STATUS_MODEL, STATUS_NAMES, LinearScorer,
                                  close_probability, score_status, softmax)
-from ..session import cut_lineage, output_path
+from ..session import cut_lineage, job_path
 from ..sources.parquet_sink import write_table
 from .inputs import DEAL_ROWS_SQL, V1_ROWS_SQL, deal_rows, table, v1_rows
 
@@ -58,14 +58,14 @@ def recommend_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     deals = _requests(spark, data_dir).dropna(subset=list(REQUEST_NEEDS))
     priced = cut_lineage(PR.recommend_discount(deals, scorer, keep_curve=True)
                          .select("REQUEST_ID", "BEST_DISCOUNT", "BEST_EXPECTED_REVENUE", "P_CLOSED_AT_BEST", "_curve"))
-    write_table(PR.explode_curve(priced, ["REQUEST_ID"]), output_path(spark, "recommend_discount_curves"))
+    write_table(PR.explode_curve(priced, ["REQUEST_ID"]), job_path(spark, "recommend_discount_curves", data_dir))
     return priced.drop("_curve")
 
 
 def best_discount_per_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product line's typical deal, the discount (0 to 40) with the highest expected revenue."""
     scorer = _scorer(spark, data_dir, CLOSE_MODEL)
-    deals = typical_deal(v1_rows(spark, data_dir))
+    deals = typical_deal(cut_lineage(v1_rows(spark, data_dir)))
     return PR.recommend_discount(deals, scorer).select(
         "PRODUCTLINE", "BEST_DISCOUNT", "BEST_EXPECTED_REVENUE", "P_CLOSED_AT_BEST")
 
@@ -79,6 +79,29 @@ def price_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
                          current.alias("CURRENT_EXPECTED_REVENUE"))
 
 
+# Caps on the discount that a pricing policy may set; None keeps each deal's own discount.
+DISCOUNT_POLICIES = {"current": None, "cap_10": 10.0, "cap_20": 20.0, "cap_30": 30.0}
+
+
+def discount_policy_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected revenue of the order book per product line if one discount policy held for all deals.
+
+    Compares today's discounts, the recommended ones and three caps. The sums of
+    all policies come from one pass over the deals.
+    """
+    scorer = _scorer(spark, data_dir, CLOSE_MODEL)
+    priced = PR.recommend_discount(deal_rows(spark, data_dir), scorer)
+    own = F.col(PR.DISCOUNT).cast("double")
+    policies = {"recommended": (F.col("BEST_DISCOUNT"), F.col("BEST_EXPECTED_REVENUE"))}
+    for name, cap in DISCOUNT_POLICIES.items():
+        discount = own if cap is None else F.least(own, F.lit(cap))
+        policies[name] = (discount, PR.expected_revenue_at(scorer, discount))
+    sums = priced.groupBy("PRODUCTLINE").agg(F.array(*[F.struct(
+        F.lit(name).alias("POLICY"), F.count(F.lit(1)).alias("DEALS"), F.avg(discount).alias("MEAN_DISCOUNT"),
+        F.sum(revenue).alias("EXPECTED_REVENUE")) for name, (discount, revenue) in policies.items()]).alias("_p"))
+    return sums.select("PRODUCTLINE", F.inline("_p"))
+
+
 def price_uplift_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected revenue gained per customer by pricing every deal row at its recommended discount.
 
@@ -93,7 +116,7 @@ def price_uplift_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     from .inputs import cleaned_lines
 
     scorer = _scorer(spark, data_dir, CLOSE_MODEL)
-    deals = model_ready_v2(cleaned_lines(spark, data_dir), carry=("CUSTOMERNAME",))
+    deals = model_ready_v2(cleaned_lines(spark, data_dir), carry=("CUSTOMERNAME",), buckets=False)
     priced = PR.recommend_discount(deals, scorer)
     current = PR.expected_revenue_at(scorer, F.col(PR.DISCOUNT).cast("double"))
     per_customer = priced.groupBy("CUSTOMERNAME").agg(
@@ -148,7 +171,7 @@ def discount_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_curve_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close probability times undiscounted value of each typical deal at discounts 0 to 40."""
     scorer = _scorer(spark, data_dir, CLOSE_MODEL)
-    deals = typical_deal(v1_rows(spark, data_dir))
+    deals = typical_deal(cut_lineage(v1_rows(spark, data_dir)))
     deals = PR.with_base_scores(deals, scorer)
     curves = deals.withColumn("_curve", PR.revenue_curves(deals, scorer, discount_factor=False))
     return PR.explode_curve(curves, ["PRODUCTLINE"]).withColumnRenamed("EXPECTED_REVENUE", "EXPECTED_PROFIT")
@@ -185,7 +208,7 @@ def _context_values(ctx: dict) -> dict:
 def probability_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Won probability and predicted class on an 80 x 80 grid of discount and quantity."""
     scorer = _scorer(spark, data_dir, STATUS_MODEL)
-    ctx = _typical_context(deal_rows(spark, data_dir), (PR.DISCOUNT, "QUANTITYORDERED"))
+    ctx = _typical_context(cut_lineage(deal_rows(spark, data_dir)), (PR.DISCOUNT, "QUANTITYORDERED"))
     (x0, x1), (y0, y1) = ctx["bounds"][PR.DISCOUNT], ctx["bounds"]["QUANTITYORDERED"]
     n = SURFACE_STEPS
     grid = spark.range(n * n).select((F.col("id") / n).cast("int").alias("I"), (F.col("id") % n).cast("int").alias("J"))
@@ -200,7 +223,7 @@ def decision_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted status class at 6,000 seeded uniform points of the discount, quantity and price box."""
     scorer = _scorer(spark, data_dir, STATUS_MODEL)
     dims = (PR.DISCOUNT, "QUANTITYORDERED", "PRICEEACH")
-    ctx = _typical_context(deal_rows(spark, data_dir), dims)
+    ctx = _typical_context(cut_lineage(deal_rows(spark, data_dir)), dims)
     pts = spark.range(CLOUD_POINTS).select(F.col("id").cast("int").alias("POINT"))
     for d in dims:
         lo, hi = ctx["bounds"][d]

@@ -7,28 +7,19 @@ checkpoint: rows already processed are neither lost nor repeated.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .. import __version__
 from ..operators.cleaning import CLEANED_COLUMNS
 from ..operators.upsert import VersionLog
-from ..session import output_path
+from ..session import job_path
 from ..streaming import order_stream as S
 from .inputs import CLEANED_ORDER_LINES_SQL, cleaned_lines, table, with_stage
 
 
 def _place(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Folder of one incremental job for one input folder and library version.
-
-    The version is part of the name because a checkpoint holds the state layout
-    of the plan that wrote it; a changed plan starts from a fresh checkpoint.
-    """
-    tag = hashlib.md5(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    name = f"{job}-{os.path.basename(os.path.normpath(data_dir))}-{tag}-v{__version__}"
-    return output_path(spark, "incremental", name)
+    """Folder of one incremental job for one input folder."""
+    return job_path(spark, f"incremental_{job}", data_dir)
 
 
 def _reference(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -48,7 +39,7 @@ def stream_clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     base = _place(spark, "stream_cleaned_order_lines", data_dir)
     stream = S.order_line_stream(spark, data_dir)
     S.run_clean_stream(S.clean_stream(stream, *_reference(spark, data_dir)), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*CLEANED_COLUMNS)
+    return S.written_rows(spark, f"{base}/table").select(*CLEANED_COLUMNS)
 
 
 def stream_upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +116,25 @@ WHERE ORDERDATE IS NOT NULL
 GROUP BY CAST(ORDERDATE AS DATE), PRODUCTLINE
 HAVING CAST(ORDERDATE AS DATE) + INTERVAL 36 DAY <= (SELECT CAST(max(LOADED_AT) AS DATE) FROM cleaned)
 """)
+
+
+def late_load_rate_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each customer's order lines that first landed over 35 days after the order.
+
+    A line counts by its earliest load, so sending it again makes no line late.
+    """
+    first = cleaned_lines(spark, data_dir).groupBy("ORDERNUMBER", "ORDERLINENUMBER").agg(
+        F.min_by(F.struct("CUSTOMERNAME", "ORDERDATE", "LOADED_AT"), "LOADED_AT").alias("first")).select("first.*")
+    lines = first.where("ORDERDATE IS NOT NULL").groupBy("CUSTOMERNAME").agg(
+        F.count(F.lit(1)).alias("LINES"), F.count_if(S.loads_late()).alias("LATE_LINES"))
+    return lines.withColumn("LATE_RATE", F.col("LATE_LINES") / F.col("LINES"))
+
+
+LATE_LOAD_RATE_BY_CUSTOMER_SQL = with_stage("cleaned", CLEANED_ORDER_LINES_SQL, """
+SELECT CUSTOMERNAME, count(*) AS LINES, count(*) FILTER (late) AS LATE_LINES,
+       count(*) FILTER (late) / count(*) AS LATE_RATE
+FROM (SELECT *, epoch_us(LOADED_AT) - epoch_us(timezone('UTC', ORDERDATE)) > 35 * 86400000000 AS late
+      FROM cleaned QUALIFY row_number() OVER (PARTITION BY ORDERNUMBER, ORDERLINENUMBER ORDER BY LOADED_AT) = 1)
+WHERE ORDERDATE IS NOT NULL
+GROUP BY CUSTOMERNAME
+""")

@@ -9,6 +9,7 @@ and job outputs are written below that same shared folder unless
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -61,6 +62,12 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(root, *parts)
 
 
+def job_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job keeps its table for one input folder, as the caller names that folder."""
+    name = data_dir.rstrip("/")
+    return output_path(spark, job, f"{posixpath.basename(name)}-{hashlib.md5(name.encode()).hexdigest()[:10]}")
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused location below the output folder (one per call)."""
     return output_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")

@@ -1,60 +1,70 @@
 """Structured Streaming jobs over order lines as they land.
 
-* ``clean_stream`` cleans each row exactly as the batch job does, then drops
-  rows already emitted. The repeat state is keyed by every output column,
-  LOADED_AT included, and bounded by a watermark on LOADED_AT: exact repeats
-  land together, so a short delay is enough to evict old state.
+* ``run_clean_stream`` cleans each row exactly as the batch job does and appends
+  those that no earlier batch has written. The written table itself is the
+  memory of what was seen, so loads may land in any order and after any delay.
 * ``run_upsert_stream`` merges each micro-batch into an append-only version
   log (``operators.upsert``); a replayed batch appends nothing.
-* ``run_daily_bookings`` writes, per micro-batch, partial daily totals of the
-  on-time rows and the late rows beside them, each under its batch id; a
-  replayed batch whose output is complete is skipped, so totals never double.
+* ``run_daily_bookings`` cleans in the same way and adds up each micro-batch's
+  on-time rows per day; late rows stay in the written rows, beside the totals.
 
-All queries keep their progress (source offsets and repeat state) in a
-checkpoint folder and can be stopped and restarted from it.
+Every batch writes below its own batch id, and one that is complete is skipped
+when it is replayed. All queries keep their source offsets in a checkpoint folder
+and can be stopped and restarted from it.
 """
 
 from __future__ import annotations
 
-import posixpath
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import clean_order_lines
 from ..operators.features import with_discount_features
-from ..operators.upsert import VersionLog, _path_exists
+from ..operators.upsert import VersionLog
+from ..sources.parquet_sink import finished_parts
 from ..sources.tables import ORDER_LINES
 
-# Exact repeats land together; rows older than this behind the newest load are evicted from the repeat state.
-REPEAT_WINDOW = "1 hour"
+# Rows equal in these columns are copies of one load's line.
+KEY = ["ORDERNUMBER", "ORDERLINENUMBER", "LOADED_AT"]
 # A row is late when it lands more than this many days after its order date.
 LATE_AFTER_DAYS = 35
 MICROS_PER_DAY = 86_400_000_000
 
 
-# Landing files of order-line loads inside a folder.
-ORDER_LINE_FILES = "order_lines*.parquet"
+# Landing tables of order-line loads inside a folder: single files or folders of part files.
+ORDER_LINE_TABLES = "order_lines*.parquet"
+# A backlog is worked off in batches of at most so many files.
+FILES_PER_BATCH = 200
+
+
+def order_line_stream(spark: SparkSession, folder: str, pattern: str = ORDER_LINE_TABLES,
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Order lines of the Parquet files and folders in ``folder`` whose names match ``pattern``."""
+    return spark.readStream.schema(ORDER_LINES).option("maxFilesPerTrigger", files_per_batch) \
+        .parquet(f"{folder}/{pattern}")
+
 
+def clean_stream(stream: DataFrame, gazetteer: DataFrame, dial_rules: DataFrame,
+                 area_codes: DataFrame) -> DataFrame:
+    """Cleaned rows of a stream, repeats included."""
+    return clean_order_lines(stream, gazetteer, dial_rules, area_codes, distinct=False)
 
-def order_line_stream(spark: SparkSession, folder: str, pattern: str = ORDER_LINE_FILES,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order-line Parquet files landing in ``folder`` whose names match ``pattern``, declared schema.
 
-    Spark's file source takes new files in order of modification time, so loads
-    landing one after another are read in LOADED_AT order.
-    """
-    reader = spark.readStream.schema(ORDER_LINES).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+def write_new_rows(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write the rows of a batch that neither it nor an earlier batch has written to ``path`` yet."""
+    spark = batch.sparkSession
+    done = finished_parts(spark, path, "batch_id")
+    if batch_id in done:
+        return
+    rows = batch.dropDuplicates(KEY)
+    if done:
+        rows = rows.join(written_rows(spark, path).select(*KEY), KEY, "left_anti").select(*batch.columns)
+    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def clean_stream(stream: DataFrame, gazetteer: DataFrame, dial_rules: DataFrame, area_codes: DataFrame,
-                 repeat_window: str = REPEAT_WINDOW) -> DataFrame:
-    """Cleaned rows, each distinct cleaned row emitted once across all micro-batches."""
-    cleaned = clean_order_lines(stream, gazetteer, dial_rules, area_codes, distinct=False)
-    return cleaned.withWatermark("LOADED_AT", repeat_window).dropDuplicates()
+def written_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the complete batches at ``path``."""
+    return spark.read.parquet(*[f"{path}/batch_id={i}" for i in finished_parts(spark, path, "batch_id")])
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -65,8 +75,9 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def run_clean_stream(cleaned: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Append cleaned rows to the Parquet table at ``out_path`` (exactly once) until the source is drained."""
-    _run(cleaned.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint)
+    """Append cleaned rows to the table at ``out_path``, each once, until the source is drained."""
+    _run(cleaned.writeStream.foreachBatch(lambda batch, batch_id: write_new_rows(batch, batch_id, out_path)),
+         checkpoint)
 
 
 def run_upsert_stream(cleaned: DataFrame, log_path: str, checkpoint: str) -> None:
@@ -77,33 +88,28 @@ def run_upsert_stream(cleaned: DataFrame, log_path: str, checkpoint: str) -> Non
     _run(cleaned.writeStream.foreachBatch(merge), checkpoint)
 
 
-def _order_instant(col: str = "ORDERDATE") -> F.Column:
-    """The zone-less order date read as a UTC instant."""
-    c = F.col(col)
-    return F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                            F.second(c).cast("decimal(16,6)"), F.lit("UTC"))
+def loads_late(late_after_days: int = LATE_AFTER_DAYS) -> Column:
+    """Whether a row landed more than so many days after its order date, read as UTC."""
+    c = F.col("ORDERDATE")
+    ordered = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+                               F.second(c).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.unix_micros("LOADED_AT") - F.unix_micros(ordered) > F.lit(late_after_days * MICROS_PER_DAY)
 
 
 def bookings_batch(out_dir: str, late_after_days: int = LATE_AFTER_DAYS):
-    """foreachBatch handler writing one batch's daily partial totals, late rows and progress."""
+    """foreachBatch handler writing one batch's new rows, then the daily totals of those on time."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parts = {name: posixpath.join(out_dir, name, f"batch_id={batch_id}") for name in ("totals", "late", "progress")}
-        if all(_path_exists(spark, posixpath.join(p, "_SUCCESS")) for p in parts.values()):
+        write_new_rows(batch, batch_id, f"{out_dir}/rows")
+        if batch_id in finished_parts(spark, f"{out_dir}/totals", "batch_id"):
             return
-        rows = with_discount_features(batch.where(F.col("ORDERDATE").isNotNull()))
-        lag = F.unix_micros("LOADED_AT") - F.unix_micros(_order_instant())
-        rows = rows.withColumn("_late", lag > F.lit(late_after_days * MICROS_PER_DAY)).persist()
-        try:
-            rows.where("_late").drop("_late").write.mode("overwrite").parquet(parts["late"])
-            (rows.where(~F.col("_late")).groupBy(F.to_date("ORDERDATE").alias("DAY"), "PRODUCTLINE")
-             .agg(F.count(F.lit(1)).alias("LINES"), F.sum("QUANTITYORDERED").alias("QUANTITY"),
-                  F.sum("SALES").alias("SALES"), F.sum(F.when(F.col("IS_CLOSED") == 1, 1).otherwise(0))
-                  .cast("bigint").alias("CLOSED"))
-             .write.mode("overwrite").parquet(parts["totals"]))
-            batch.agg(F.max("LOADED_AT").alias("MAX_LOADED_AT")).write.mode("overwrite").parquet(parts["progress"])
-        finally:
-            rows.unpersist()
+        rows = with_discount_features(spark.read.parquet(f"{out_dir}/rows/batch_id={batch_id}"))
+        (rows.where(F.col("ORDERDATE").isNotNull() & ~loads_late(late_after_days))
+         .groupBy(F.to_date("ORDERDATE").alias("DAY"), "PRODUCTLINE")
+         .agg(F.count(F.lit(1)).alias("LINES"), F.sum("QUANTITYORDERED").alias("QUANTITY"),
+              F.sum("SALES").alias("SALES"), F.sum(F.when(F.col("IS_CLOSED") == 1, 1).otherwise(0))
+              .cast("bigint").alias("CLOSED"))
+         .write.mode("overwrite").parquet(f"{out_dir}/totals/batch_id={batch_id}"))
     return handle
 
 
@@ -114,7 +120,7 @@ def run_daily_bookings(cleaned: DataFrame, out_dir: str, checkpoint: str,
 
 def daily_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
     """Daily totals per order day and product line over all batches written so far."""
-    totals = spark.read.parquet(posixpath.join(out_dir, "totals"))
+    totals = written_rows(spark, f"{out_dir}/totals")
     return totals.groupBy("DAY", "PRODUCTLINE").agg(
         F.sum("LINES").cast("bigint").alias("LINES"), F.sum("QUANTITY").alias("QUANTITY"),
         F.sum("SALES").alias("SALES"), F.sum("CLOSED").cast("bigint").alias("CLOSED"))
@@ -122,11 +128,11 @@ def daily_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def final_daily_bookings(spark: SparkSession, out_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """The days no on-time row can still change: those ending more than the lateness bound before the newest load."""
-    newest = spark.read.parquet(posixpath.join(out_dir, "progress")).agg(F.max("MAX_LOADED_AT")).first()[0]
+    newest = written_rows(spark, f"{out_dir}/rows").agg(F.max("LOADED_AT")).first()[0]
     return daily_bookings(spark, out_dir).where(
         F.date_add("DAY", late_after_days + 1) <= F.to_date(F.lit(newest)))
 
 
-def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+def late_rows(spark: SparkSession, out_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Rows set aside as late, over all batches."""
-    return spark.read.parquet(posixpath.join(out_dir, "late"))
+    return written_rows(spark, f"{out_dir}/rows").where(F.col("ORDERDATE").isNotNull() & loads_late(late_after_days))

@@ -94,7 +94,7 @@ def test_cleaning_rules(spark):
 
 def test_cleaning_plan_stays_on_the_jvm(spark):
     """No Python per row, and the small reference tables are broadcast (the planner checks their size)."""
-    from conftest import data_dir
+    from table_checks import data_dir
     from pricelens.plans.inputs import cleaned_lines
 
     plan = cleaned_lines(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()

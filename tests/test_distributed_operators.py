@@ -87,3 +87,27 @@ def test_dense_index_is_a_permutation(deals):
     for lab, n in ((r.IS_CLOSED, r["count"]) for r in deals.groupBy("IS_CLOSED").count().collect()):
         got = sorted(r._idx for r in idx.where(F.col("IS_CLOSED") == lab).select("_idx").collect())
         assert got == list(range(n))
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_hold_on_many_rows_with_more_columns(spark, reuse):
+    """Spark samples large inputs to range-partition them; positions must not depend on that."""
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = spark.range(120_000).select(
+            F.col("id").alias("ORDERNUMBER"), F.lit(1).alias("ORDERLINENUMBER"),
+            F.timestamp_seconds(F.col("id")).alias("LOADED_AT"), (F.col("id") % 3).alias("L"),
+            F.sha2(F.col("id").cast("string"), 256).alias("MORE"))
+        ranked = S.dense_index(rows, ["MORE"], name="_pos")
+        assert ranked.agg(F.count_distinct("_pos"), F.max("_pos")).first()[:] == (120_000, 119_999)
+        split = S.stratified_split(rows, "L", 0.2, 42).where("SPLIT = 'test'").groupBy("L").count()
+        assert {r["count"] for r in split.collect()} == {8_000}
+        sizes = S.assign_batches(rows, 64, 42).groupBy("BATCH_ID").count().groupBy("count").count().collect()
+        assert {tuple(r) for r in sizes} == {(64, 1875)}
+        assert S.bootstrap_rows(rows, 200, 42).select("DRAW").distinct().count() == 200
+        value = exact_quantiles(rows.withColumn("V", F.col("ORDERNUMBER") * 1.0), "V", [0.33]).first().Q
+        assert value == pytest.approx(0.33 * 119_999)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from pricelens.operators.cleaning import CLEANED_COLUMNS
 from pricelens.operators.upsert import VersionLog
 from pricelens.plans.inputs import cleaned_lines, table
@@ -69,13 +69,42 @@ def test_stream_cleaning_restarts_without_loss_or_repeats(spark, landing):
     expected = cleaned_lines(spark, data_dir("sf0.001"))
     for upto in (1, 2, 3, 3):   # stop after each load; the last run replays nothing
         _land(folder, parts, upto)
-        stream = S.clean_stream(S.order_line_stream(spark, folder, max_files_per_trigger=1), *_references(spark))
+        stream = S.clean_stream(S.order_line_stream(spark, folder, files_per_batch=1), *_references(spark))
         S.run_clean_stream(stream, f"{work}/table", f"{work}/checkpoint")
-    got = spark.read.parquet(f"{work}/table").select(*CLEANED_COLUMNS)
+    got = S.written_rows(spark, f"{work}/table").select(*CLEANED_COLUMNS)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_stream_takes_loads_out_of_order_and_from_a_folder_of_part_files(spark, landing):
+    _, parts = landing
+    folder, work = tempfile.mkdtemp(prefix="pricelens-landing-"), tempfile.mkdtemp(prefix="pricelens-stream-test-")
+    os.mkdir(os.path.join(folder, "order_lines.parquet"))
+    for i, part in enumerate(reversed(parts)):   # the newest load lands first
+        pq.write_table(part, os.path.join(folder, "order_lines.parquet", f"part-{i}.parquet"))
+        stream = S.clean_stream(S.order_line_stream(spark, folder), *_references(spark))
+        S.run_clean_stream(stream, f"{work}/table", f"{work}/checkpoint")
+    expected = cleaned_lines(spark, data_dir("sf0.001"))
+    got = S.written_rows(spark, f"{work}/table").select(*CLEANED_COLUMNS)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_compaction_keeps_the_current_table_in_one_file_per_range(spark):
+    cleaned = cleaned_lines(spark, data_dir("sf0.001")).persist()
+    log = VersionLog(spark, tempfile.mkdtemp(prefix="pricelens-log-d-") + "/log")
+    for part in range(4):
+        log.merge(cleaned.where(F.pmod(F.xxhash64("LOADED_AT"), F.lit(4)) == part))
+    before = log.current(CLEANED_COLUMNS)
+    rows = before.collect()
+    log.compact()
+    after = log.current(CLEANED_COLUMNS)
+    assert sorted(map(str, after.collect())) == sorted(map(str, rows))
+    ranges = cleaned.select(log._range()).distinct().count()
+    assert len(after.inputFiles()) == ranges < len(before.inputFiles())
+    log.merge(cleaned)   # nothing newer
+    assert log.current(CLEANED_COLUMNS).count() == len(rows)
+
+
 def test_upserts_keep_the_latest_version_in_any_grouping(spark, landing):
     folder, parts = landing
     cleaned = cleaned_lines(spark, data_dir("sf0.001"))
@@ -101,9 +130,9 @@ def test_stream_upsert_and_daily_bookings_restart(spark, landing):
     work = tempfile.mkdtemp(prefix="pricelens-stream-test-")
     for upto in (2, 3, 3):
         _land(folder, parts, upto)
-        stream = S.clean_stream(S.order_line_stream(spark, folder, max_files_per_trigger=1), *_references(spark))
+        stream = S.clean_stream(S.order_line_stream(spark, folder, files_per_batch=1), *_references(spark))
         S.run_upsert_stream(stream, f"{work}/log", f"{work}/ckpt-upsert")
-        stream = S.clean_stream(S.order_line_stream(spark, folder, max_files_per_trigger=1), *_references(spark))
+        stream = S.clean_stream(S.order_line_stream(spark, folder, files_per_batch=1), *_references(spark))
         S.run_daily_bookings(stream, f"{work}/bookings", f"{work}/ckpt-bookings")
     batch = VersionLog(spark, tempfile.mkdtemp(prefix="pricelens-log-c-") + "/log")
     batch.merge(cleaned_lines(spark, data_dir("sf0.001")))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from pricelens.operators import training as TR
 from pricelens.plans import encoding_jobs, model_jobs
 from pricelens.plans.inputs import seasonal_rows, v1_rows

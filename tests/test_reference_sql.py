@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, data_root, duck
+from table_checks import assert_same_rows, data_dir, data_root, duck
 
 MODULES = ("cleaning_jobs", "feature_jobs", "encoding_jobs", "evaluation_jobs", "pricing_jobs", "sampling_jobs",
            "io_jobs", "stream_jobs")
