@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,7 +134,7 @@ def latent_axes(passages: DataFrame, weights: np.ndarray, rank: int) -> np.ndarr
             total = np.zeros_like(q)
             for batch in batches:
                 column = batch.column(0).flatten().to_numpy()
-                row = rows_of(np.concatenate([[0], np.cumsum(pa.compute.list_value_length(batch.column(0)))]))
+                row = rows_of(np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column(0)))]))
                 y = _rows_times(weights[column], row, column, q, batch.num_rows)
                 order = np.argsort(column, kind="stable")
                 total += _rows_times(weights[column[order]], column[order], row[order], y, len(weights))

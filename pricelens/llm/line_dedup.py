@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -150,7 +151,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Id, lines and their words in; id and each different fingerprint out."""
     for batch in batches:
-        first = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(batch.column(1)))])
+        first = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column(1)))])
         prints, text = fingerprints(batch.column(1).flatten().to_numpy().view(np.uint64),
                                     batch.column(2).flatten().to_numpy(), first)
         order = np.lexsort((prints, text))
@@ -188,7 +189,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed[row] = lines.sizes[part][gone].sum()
         if texts:
             new = pa.array([texts.get(i) for i in range(batch.num_rows)], text.type)
-            text = pa.compute.if_else(runs.is_valid(), new, text)
+            text = pc.if_else(runs.is_valid(), new, text)
         yield pa.RecordBatch.from_arrays([*batch.columns[:n - 2], text, pa.array(removed)],
                                          [*batch.schema.names[:n - 1], "removed_words"])
 

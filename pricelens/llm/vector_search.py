@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ def whole_vectors(column: pa.Array) -> tuple[np.ndarray, dict[int, np.ndarray]]:
     Leaves out null vectors and those with a null or non-finite component.
     """
     column = column.cast(pa.list_(pa.float64()))
-    lengths = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(column), 0))
+    lengths = np.asarray(pc.fill_null(pc.list_value_length(column), 0))
     values = column.flatten().to_numpy(zero_copy_only=False)
     first = np.concatenate([[0], np.cumsum(lengths)])
     bad = np.concatenate([[0], np.cumsum(~np.isfinite(values))])
