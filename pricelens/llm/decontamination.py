@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.text_columns import add_text_column
+from pricelens.llm.text_columns import add_text_column, free_name
 from pricelens.llm.words import Words, find_words, lower_case, rows_of, text_slices
 
 #: Words of a passage; the next one begins half-way.
@@ -259,7 +259,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     for block in range(blocks):
         index = build_index(docs, text, items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow())
         if index:
-            found.append(f"_leaks{block}")
+            found.append(free_name(docs, f"_leaks{block}"))
             last = [*dict.fromkeys([*keep, text, *found[:-1]])]
             out = add_text_column(out, text, found[-1], kind, lambda index=index: lambda column: [
                 [{"item_id": index.ids[i].as_py(), "share": s} for i, s in sorted(x.items())]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.linear_svm import fit_linear_svm
 from pricelens.llm.samples import even_sample
-from pricelens.llm.text_columns import add_text_column
+from pricelens.llm.text_columns import add_text_column, free_name
 from pricelens.llm.words import lower_case, mix, rows_of, text_slices
 
 #: Families of languages by code; any other code is a family of its own.
@@ -141,9 +141,10 @@ def identify_languages(docs: DataFrame, model: tuple[Machines, list[Machines]],
     columns of ``docs``, or those named in ``keep``; one called ``guess`` is replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "guess"]
-    marked = docs.withColumn("_letters", F.coalesce(docs[f"`{text}`"].cast("string").rlike(r"\p{L}"), F.lit(False)))
+    letters = free_name(docs, "_letters")
+    marked = docs.withColumn(letters, F.coalesce(docs[f"`{text}`"].cast("string").rlike(r"\p{L}"), F.lit(False)))
     out = add_text_column(marked, text, "guess", "struct<language:string,score:double>",
-                          lambda: language_guesser(model), [*keep, "_letters"])
+                          lambda: language_guesser(model), [*keep, letters])
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     return out.select(*[F.col(f"`{c}`") for c in keep],
-                      F.when(F.col("_letters"), F.col("guess")).otherwise(unknown).alias("guess"))
+                      F.when(F.col(letters), F.col("guess")).otherwise(unknown).alias("guess"))

@@ -92,6 +92,8 @@ FRAMES = [
 #: Notices that name no license of the list: label, expression, keyword, priority.
 NOTICES = [
     ("gpl", "(?:gnu )?general public licen[sc]e", " general public ", 40),
+    ("gpl-2.0", "(?:gnu )?general public licen[sc]e(?: version)? v?2(?: 0)?", " general public ", 45),
+    ("gpl-3.0", "(?:gnu )?general public licen[sc]e(?: version)? v?3(?: 0)?", " general public ", 45),
     ("lgpl", "(?:gnu )?lesser general public licen[sc]e", " lesser general ", 45),
     ("cc-by", "cc by(?: \\d 0)?", " cc by ", 40),
     ("cc-by-sa", "cc by sa(?: \\d 0)?", " cc by sa ", 45),
@@ -161,7 +163,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
                       for label, pattern, keyword, priority in signature_rules()])
     none = "cast(array() as array<struct<first:int,last:int,priority:int,label:string>>)"
     kept = [c for c in docs.columns if c not in OUTPUTS]
-    out = docs.select(*[docs[f"`{c}`"] for c in kept], F.regexp_replace(
+    # the caller's columns travel as one, so that no name can clash with those used here
+    out = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("_kept"), F.regexp_replace(
         F.concat(F.lit(" "), F.lower(F.coalesce(docs[f"`{text}`"], F.lit(""))), F.lit(" ")),
         SEPARATORS, " ").alias("_words"))
     words = F.col("_words")
@@ -190,7 +193,7 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     base_labels = F.array_distinct(F.transform("_base", lambda b: b["label"]))
     labels = F.array_union(base_labels, F.transform("detections", lambda d: d["label"]))
     return out.select(
-        *[F.col(f"`{c}`") for c in kept], "n_words",
+        *[F.col("_kept")[c].alias(c) for c in kept], "n_words",
         F.aggregate("_base", F.lit(0).cast("long"), lambda s, b: s + b["n"]).alias("n_base"),
         F.array_min(F.transform("_base", lambda b: b["first"])).cast("long").alias("first_word"),
         F.array_max(F.transform("_base", lambda b: b["last"])).alias("last_word"),

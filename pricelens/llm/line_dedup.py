@@ -2,9 +2,9 @@
 
 A line ends at a line break, at the end of a sentence, and before some words that
 only they and the word before them determine. So a passage is found again when it
-stands in the middle of another paragraph or sentence. Every pair of
-neighbouring lines is hashed, and the least hash of every window of such pairs
-is a fingerprint. Texts that repeat a run at least as long as a window share a
+stands in the middle of another paragraph or sentence. Every three lines in a
+row are hashed together, and the least hash of every window of such groups is a
+fingerprint; a phrase that many documents share is too short for one. Texts that repeat a run at least as long as a window share a
 fingerprint, whatever surrounds the run. Each fingerprint leads to the first
 document that has it; there the match grows line by line in both directions, and
 the later run goes if it is long enough.
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from pricelens.llm.text_columns import free_name
 from pricelens.llm.words import find_words, lower_case, mix, rows_of, sequence_hashes, text_slices
 from pricelens.session import cut_lineage
 
@@ -29,8 +30,8 @@ from pricelens.session import cut_lineage
 CUT_WORDS = 16
 #: Shorter repeated runs stay: headings, greetings and common phrases.
 RUN_WORDS = 25
-#: Neighbouring pairs of lines of which one becomes a fingerprint.
-WINDOW = 3
+#: Lines hashed together, and neighbouring groups of them of which one becomes a fingerprint.
+GROUP_LINES, WINDOW = 3, 2
 #: A line of so many words is a fingerprint itself. With the window, this finds every repeated run over 50 words.
 LONG_LINE_WORDS = 17
 
@@ -66,27 +67,31 @@ def find_lines(data: np.ndarray, bounds: np.ndarray) -> Lines:
     return Lines(sequence_hashes(words.hashes, edges), np.diff(edges), starts, first)
 
 
-def _pairs(lines: np.ndarray) -> np.ndarray:
-    """A hash of each line and the next one."""
-    return mix(lines[:-1] * np.uint64(3) + mix(lines[1:]))
+def _groups(lines: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` lines in a row."""
+    total = lines[:max(0, len(lines) - size + 1)]
+    for i in range(1, size):
+        total = mix(total) + lines[i:i + len(total)]
+    return mix(total)
 
 
 def fingerprints(lines: np.ndarray, sizes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Winnowed fingerprints of texts, and the text of each; ``first`` tells where each text's lines begin."""
     text = rows_of(first)
     none = np.iinfo(np.uint64).max
-    pair = np.full(len(text) + WINDOW, none, np.uint64)
-    if len(text) > 1:
-        pair[:len(text) - 1] = np.where(text[1:] == text[:-1], _pairs(lines), none)
-    window = np.stack([pair[i:i + len(text)] for i in range(WINDOW)])
+    group = np.full(len(text) + WINDOW, none, np.uint64)
+    more = GROUP_LINES - 1
+    if len(text) > more:
+        group[:len(text) - more] = np.where(text[more:] == text[:-more], _groups(lines, GROUP_LINES), none)
+    window = np.stack([group[i:i + len(text)] for i in range(WINDOW)])
     for i in range(1, WINDOW):
         window[i][np.append(text, np.full(i, -1))[i:] != text] = none
-    # a window ends with its text; a text with fewer pairs has one window
-    last = np.maximum(first[1:] - 1 - WINDOW, first[:-1])
-    start = np.flatnonzero((np.arange(len(text)) <= last[text]) & (pair[:len(text)] != none))
+    # a window ends with its text; a text with fewer groups has one window
+    last = np.maximum(first[1:] - more - WINDOW, first[:-1])
+    start = np.flatnonzero((np.arange(len(text)) <= last[text]) & (group[:len(text)] != none))
     picked = np.unique(start + window[:, start].argmin(0))
     long = np.flatnonzero(sizes >= LONG_LINE_WORDS)
-    return np.concatenate([pair[picked], lines[long]]), np.concatenate([text[picked], text[long]])
+    return np.concatenate([group[picked], lines[long]]), np.concatenate([text[picked], text[long]])
 
 
 def repeated_runs(lines: np.ndarray, sizes: np.ndarray, earlier: np.ndarray,
@@ -96,7 +101,7 @@ def repeated_runs(lines: np.ndarray, sizes: np.ndarray, earlier: np.ndarray,
     With ``same``, both are one text, and a run repeats what stands before it.
     """
     runs, done = [], 0
-    for own, other, wanted in ((_pairs(lines), _pairs(earlier), slice(None)),
+    for own, other, wanted in ((_groups(lines, 2), _groups(earlier, 2), slice(None)),
                                (lines, earlier, np.flatnonzero(sizes >= LONG_LINE_WORDS))):
         places = np.arange(len(own))[wanted]
         if not len(places) or not len(other):
@@ -132,7 +137,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lo, hi, data, bounds in text_slices(batch.column(1)):
             lines = find_lines(data, bounds)
-            # only a text with a repeated pair or long line can repeat a run
+            # only a text with a repeated group or long line can repeat a run
             prints, text = fingerprints(lines.hashes, lines.sizes, lines.first)
             order = np.lexsort((prints, text))
             again = (np.diff(prints[order]) == 0) & (np.diff(text[order]) == 0)
@@ -224,10 +229,12 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str
         .join(stored.select(F.col("id").alias("source"), F.col("lines").alias("earlier")), "source") \
         .select("id", "hash", "lines", "sizes", "earlier") \
         .mapInArrow(_grown, f"id {kind}, hash long, runs {RUNS}")
+    names = [free_name(docs, name) for name in ("_id", "_hash", "_runs")]
     runs = shared.unionByName(lines.select("id", "hash", F.col("own").alias("runs"))).where("size(runs) > 0") \
-        .groupBy(F.col("id").alias("_id"), F.col("hash").alias("_hash")) \
-        .agg(F.flatten(F.collect_list("runs")).alias("_runs"))
-    joined = rows.join(runs, F.col(f"`{id_column}`").eqNullSafe(F.col("_id")) & (
-        F.xxhash64(f"`{text}`") == F.col("_hash")), "left").select(*[f"`{c}`" for c in others], f"`{text}`", "_runs")
+        .groupBy(F.col("id").alias(names[0]), F.col("hash").alias(names[1])) \
+        .agg(F.flatten(F.collect_list("runs")).alias(names[2]))
+    joined = rows.join(runs, F.col(f"`{id_column}`").eqNullSafe(F.col(names[0])) & (
+        F.xxhash64(f"`{text}`") == F.col(names[1])), "left") \
+        .select(*[f"`{c}`" for c in others], f"`{text}`", names[2])
     return joined.mapInArrow(_cut, rows.schema.add("removed_words", IntegerType())).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "removed_words"], "removed_words")

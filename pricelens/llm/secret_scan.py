@@ -127,7 +127,8 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     queries = {kind: trigram_query(pattern) for kind, pattern, *_ in rules}
     trigrams = sorted({t for q in queries.values() for part in q for option in part for t in option})
     body = F.coalesce(docs[f"`{text}`"], F.lit(""))
-    out = docs.select(*[docs[f"`{c}`"] for c in kept], body.alias("_text"), F.lower(body).alias("_lower"))
+    # the caller's columns travel as one, so that no name can clash with those used here
+    out = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("_kept"), body.alias("_text"), F.lower(body).alias("_lower"))
     held = F.struct(*[F.contains("_lower", F.lit(t)).alias(f"t{i}") for i, t in enumerate(trigrams)])
     out = out.withColumn("_held", held).drop("_lower")
 
@@ -159,6 +160,6 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     out = out.withColumn("_base", found(BASE_RULES)).withColumn("_more", found(MORE_RULES))
     out = out.withColumn("secrets", F.array_sort(F.concat("_base", "_more")))
     return out.select(
-        *[F.col(f"`{c}`") for c in kept],
+        *[F.col("_kept")[c].alias(c) for c in kept],
         *[count(kind) for kind, *_ in BASE_RULES],
         F.sha2(listed("_base"), 256).alias("base_sha256"), listed("secrets").alias("spans"), "secrets")

@@ -10,6 +10,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or one like it that no column of ``docs`` has."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def add_text_column(docs: DataFrame, text: str, name: str, kind: str,
                     prepare: Callable[[], Callable[[pa.Array], object]],
                     keep: list[str] | None = None) -> DataFrame:

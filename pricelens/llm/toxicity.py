@@ -176,8 +176,9 @@ def fit(texts: pa.Array, toxic: np.ndarray) -> Model:
     best = np.flatnonzero(lost == lost.min())
     cut = best[len(best) // 2]
     low, high = peak[order[cut]], peak[order[min(cut + 1, len(order) - 1)]]
-    spread = np.subtract(*np.percentile(peak[toxic], [50, 5])) + 1e-3
-    return Model(places, weights, float((low + high) / 2), float(3 / spread))
+    # nearer to the clean texts, as a changed insult loses part of its likeness
+    threshold = low + 0.3 * (high - low)
+    return Model(places, weights, float(threshold), float(4 / max(np.median(peak[toxic]) - threshold, 1e-3)))
 
 
 def _margins(letters: np.ndarray, owner: np.ndarray, strings: int, places: np.ndarray,
