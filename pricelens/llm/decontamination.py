@@ -2,10 +2,11 @@
 
 Benchmark items are cut into short overlapping passages, weighted by TF-IDF with
 document counts of the whole corpus. A randomised singular value decomposition,
-summed up from partial products of Spark tasks, gives a latent space of the
-passages. Passages of documents are folded into it, those near a benchmark
-passage become candidates, and the longest common subsequence of words, with a
-check for the item's answer, decides.
+summed up from partial products of Spark tasks, gives latent spaces of the
+passages. Each takes no more passages than it has dimensions, so none loses its
+place however large the benchmark is. Passages of documents are folded into the
+spaces, those near a benchmark passage become candidates, and the longest common
+subsequence of words, with a check for the item's answer, decides.
 
 The benchmark goes to the tasks in blocks of bounded size, the documents stay in
 place: nothing is joined or shuffled but counts.
@@ -19,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.text_columns import add_text_column, free_name
@@ -27,7 +28,7 @@ from pricelens.llm.words import Words, find_words, lower_case, rows_of, text_sli
 
 #: Words of a passage; the next one begins half-way.
 PASSAGE_WORDS = 12
-#: Dimensions of the latent space, at most.
+#: Dimensions of a latent space, and benchmark passages in it, at most.
 RANK = 512
 #: Least cosine between a document's and a benchmark's passage for a closer look.
 NEAR = 0.5
@@ -42,6 +43,15 @@ _SLOT_BITS = 20
 LEAK = "array<struct<item_id:{}, share:double>>"
 
 
+class Space(NamedTuple):
+    """Latent space of some benchmark passages: ``places`` has the row in ``axes`` of each word, or -1."""
+
+    places: np.ndarray
+    axes: np.ndarray
+    passages: np.ndarray
+    owner: np.ndarray
+
+
 class Index(NamedTuple):
     """A block of the benchmark, ready for search."""
 
@@ -51,9 +61,7 @@ class Index(NamedTuple):
     vocabulary: np.ndarray
     weights: np.ndarray
     rare: float
-    axes: np.ndarray
-    passages: np.ndarray
-    owner: np.ndarray
+    spaces: list[Space]
 
 
 def _all_words(column: pa.Array) -> list[np.ndarray]:
@@ -159,15 +167,21 @@ def build_index(docs: DataFrame, text: str, items: pa.Table) -> Index | None:
     weights = np.log((total + 1) / (counts + 0.5)).clip(0.05).astype(np.float32)
     start, owner = _starts(np.array([len(w) for w in words]))
     places = [np.searchsorted(vocabulary, words[i][s:s + PASSAGE_WORDS]) for s, i in zip(start, owner)]
-    table = pa.table({"words": pa.array(places, pa.list_(pa.int64()))})
-    rank = min(RANK, len(places), len(vocabulary))
-    axes = latent_axes(docs.sparkSession.createDataFrame(table).repartition(4), weights, rank)
-    row = np.repeat(np.arange(len(places)), [len(p) for p in places])
-    column = np.concatenate(places)
-    passages = _rows_times(weights[column], row, column, weights[:, None] * 0 + axes, len(places))
-    passages /= np.linalg.norm(passages, axis=1, keepdims=True) + 1e-9
-    return Index(items["id"].combine_chunks(), words, answers, vocabulary, weights,
-                 float(np.log(total + 1)), axes, passages, owner)
+    spaces = [_space(docs.sparkSession, places[i:i + RANK], owner[i:i + RANK], weights)
+              for i in range(0, len(places), RANK)]
+    return Index(items["id"].combine_chunks(), words, answers, vocabulary, weights, float(np.log(total + 1)), spaces)
+
+
+def _space(spark: SparkSession, passages: list[np.ndarray], owner: np.ndarray, weights: np.ndarray) -> Space:
+    """The latent space of passages, given as places of words in the vocabulary."""
+    used, column = np.unique(np.concatenate(passages), return_inverse=True)
+    first = np.concatenate([[0], np.cumsum([len(p) for p in passages])])
+    table = pa.table({"words": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(column))})
+    axes = latent_axes(spark.createDataFrame(table).repartition(4), weights[used], min(len(passages), len(used)))
+    folded = _rows_times(weights[used][column], rows_of(first), column, axes, len(passages))
+    places = np.full(len(weights), -1)
+    places[used] = np.arange(len(used))
+    return Space(places, axes, folded / (np.linalg.norm(folded, axis=1, keepdims=True) + 1e-9), owner)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -200,27 +214,28 @@ def _share(index: Index, item: int, text: np.ndarray, start: int) -> float:
 def _candidates(index: Index, words: Words, marks: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Document, first word and item of passages that are near each other."""
     place = _look_up(index.vocabulary, words.hashes, marks)
-    known = place >= 0
-    weight = np.where(known, index.weights[place], np.float32(index.rare)).astype(np.float64)
+    weight = np.where(place >= 0, index.weights[place], np.float32(index.rare)).astype(np.float64)
     energy = np.concatenate([[0], np.cumsum(weight ** 2)])
-    inside = np.concatenate([[0], np.cumsum(weight ** 2 * known)])
     start, text = _starts(np.diff(words.first))
     begin = words.first[text] + start
     end = np.minimum(begin + PASSAGE_WORDS, words.first[text + 1])
     norm = energy[end] - energy[begin]
-    # no cosine exceeds the share of the passage that the vocabulary covers
-    likely = np.flatnonzero(inside[end] - inside[begin] >= NEAR ** 2 * norm)
-    for part in np.array_split(likely, len(likely) // 4096 + 1):
-        if not len(part):
-            continue
-        size = end[part] - begin[part]
-        row = np.repeat(np.arange(len(part)), size)
-        at = begin[part][row] + np.arange(len(row)) - (np.cumsum(size) - size)[row]
-        row, at = row[known[at]], at[known[at]]
-        folded = _rows_times(weight[at].astype(np.float32), row, place[at], index.axes, len(part))
-        near = folded @ index.passages.T >= NEAR * np.sqrt(norm[part])[:, None]
-        for i, passage in zip(*np.nonzero(near)):
-            yield int(text[part[i]]), int(start[part[i]]), int(index.owner[passage])
+    for space in index.spaces:
+        own = np.where(place >= 0, space.places[place], -1)
+        inside = np.concatenate([[0], np.cumsum(weight ** 2 * (own >= 0))])
+        # no cosine exceeds the share of the passage that the space's words cover
+        likely = np.flatnonzero(inside[end] - inside[begin] >= NEAR ** 2 * norm)
+        for part in np.array_split(likely, len(likely) // 4096 + 1):
+            if not len(part):
+                continue
+            size = end[part] - begin[part]
+            row = np.repeat(np.arange(len(part)), size)
+            at = begin[part][row] + np.arange(len(row)) - (np.cumsum(size) - size)[row]
+            row, at = row[own[at] >= 0], at[own[at] >= 0]
+            folded = _rows_times(weight[at].astype(np.float32), row, own[at], space.axes, len(part))
+            near = folded @ space.passages.T >= NEAR * np.sqrt(norm[part])[:, None]
+            for i, passage in zip(*np.nonzero(near)):
+                yield int(text[part[i]]), int(start[part[i]]), int(space.owner[passage])
 
 
 def find_leaks(column: pa.Array, index: Index) -> list[dict[int, float]]:

@@ -91,6 +91,15 @@ def test_benchmark_leaks(spark, odd, empty):
     assert find_benchmark_leaks(odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_every_copy_of_a_large_benchmark_is_found(spark):
+    rng = random.Random(11)
+    items = [prose(rng, rng.randint(14, 59)) for _ in range(2000)]
+    docs = [(i, prose(rng, 40) + " " + items[i] + " " + prose(rng, 40)) for i in range(0, 2000, 10)]
+    found = find_benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert all(r.doc_id in [x.item_id for x in r.leaks] for r in found.collect())
+
+
 def test_common_subsequence():
     rng = np.random.default_rng(1)
     for _ in range(50):
