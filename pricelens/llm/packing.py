@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
 from pricelens.llm.ranks import number_rows
-from pricelens.llm.words import CHUNK, find_words, text_slices
+from pricelens.llm.words import CHUNK, Words, find_words, sequence_hashes, text_slices
 from pricelens.session import cut_lineage
 
 SEQUENCE_TOKENS = 4096
@@ -34,6 +34,20 @@ GOOD_ENOUGH = 1e-4
 _CACHE_BITS, _CACHE_TOKENS = 20, 8 << 20
 
 
+def whole_chunks(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """What white space separates in texts; a chunk hashed in several pieces is one again."""
+    chunks = find_words(data, bounds, CHUNK)
+    goes_on = np.append(False, chunks.starts[1:] == chunks.ends[:-1])[:len(chunks.starts)]
+    goes_on[chunks.first[:-1][np.diff(chunks.first) > 0]] = False
+    if not goes_on.any():
+        return chunks
+    at = np.flatnonzero(~goes_on)
+    edges = np.append(at, len(goes_on))
+    several = np.diff(edges) > 1
+    hashes = np.where(several, sequence_hashes(chunks.hashes, edges), chunks.hashes[at])
+    return Words(hashes, chunks.starts[at], chunks.ends[edges[1:] - 1], np.searchsorted(at, chunks.first))
+
+
 class ChunkTokenizer:
     """Tokenises whole columns; chunks between white space met before are looked up.
 
@@ -68,7 +82,7 @@ class ChunkTokenizer:
         """Tokens of all texts in a row, and where each text's begin."""
         if self.used > _CACHE_TOKENS:
             self._forget()
-        chunks = find_words(data, bounds, CHUNK)
+        chunks = whole_chunks(data, bounds)
         slot = (chunks.hashes >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
         first, size = self.first[slot], self.size[slot]
         new = np.flatnonzero(self.known[slot] != chunks.hashes)

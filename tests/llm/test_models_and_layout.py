@@ -11,7 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from pricelens.llm.languages import fit_languages, identify_languages
-from pricelens.llm.packing import best_pattern, cut_document, default_tokenizer, pack_documents, plan_patterns
+from pricelens.llm.packing import (
+    ChunkTokenizer, best_pattern, cut_document, default_tokenizer, pack_documents, plan_patterns)
 from pricelens.llm.sharding import difference, shard_by_bytes
 from pricelens.llm.toxicity import fit, fit_toxicity, score_toxicity, text_scorer
 from pricelens.llm.vector_search import largest_products
@@ -92,6 +93,19 @@ def test_packing_round_trip(spark, odd, empty):
     assert pack_documents(empty, default_tokenizer()).count() == 0
 
 
+def test_long_texts_without_white_space_are_tokenised_whole():
+    rng = random.Random(12)
+    texts = ["a b", "".join(rng.choice("abcdefgh") for _ in range(300_000)), "漢字かな" * 25_000, "c", "", "漢" * 90_000]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    bounds = np.cumsum([0, *[len(t.encode()) for t in texts]])
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        definition = file.read()
+    tokens, first = ChunkTokenizer(definition).encode(data, bounds)
+    for i, text in enumerate(texts):
+        expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+        assert tokens[first[i]:first[i + 1]].tolist() == expected
+
+
 def test_patterns_place_every_piece_with_little_padding():
     rng = np.random.default_rng(3)
     lengths = np.unique(rng.integers(1, 100, 30))
