@@ -58,6 +58,9 @@ class Best:
 
     def _add(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         rows = np.concatenate([self.found, np.column_stack([query, scores, ids])])
+        # an id counts once, however often its row is repeated
+        rows = rows[np.lexsort((-rows[:, 1], rows[:, 2], rows[:, 0]))]
+        rows = rows[np.append(True, (np.diff(rows[:, [0, 2]], axis=0) != 0).any(1))[:len(rows)]]
         rows = rows[np.lexsort((rows[:, 2], -rows[:, 1], rows[:, 0]))]
         place = np.arange(len(rows)) - np.searchsorted(rows[:, 0], rows[:, 0])
         self.found = rows[place < self.k]
@@ -68,9 +71,11 @@ class Best:
         """Take more vectors into account."""
         about = CELL * (self.vectors @ np.floor(vectors / CELL).T)
         about[self.ids[:, None] == ids] = -np.inf
-        # the k-th best lower bound is certain to be reached
-        if len(ids) > self.k:
-            sure = np.partition(about, len(ids) - self.k, axis=1)[:, len(ids) - self.k] + self.below
+        # the k-th best lower bound of different ids is certain to be reached
+        once = np.unique(ids, return_index=True)[1]
+        if len(once) > self.k:
+            bounds = about if len(once) == len(ids) else about[:, once]
+            sure = np.partition(bounds, len(once) - self.k, axis=1)[:, len(once) - self.k] + self.below
             least = np.maximum(self.least, sure)
         else:
             least = self.least
@@ -91,7 +96,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colu
     Returns ``query_id``, ``rank`` from 1, the id and ``score``. Components count
     as ``floor(256 * x)``. Null vectors and those with null or non-finite
     components take no part, nor do vectors of another length or without an id.
-    Equal scores go to the smaller id; repeated rows of one id are one vector.
+    Equal scores go to the smaller id; repeated rows of one id are one vector, and
+    of different vectors under one id the best counts.
 
     Queries pass over all vectors in blocks of bounded size, the vectors stay where
     they are, and only each task's best results move.
@@ -125,5 +131,5 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colu
         found = every.mapInArrow(search, "query_id long, id long, score long")
         results = found if results is None else results.unionByName(found)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return results.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+    return results.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("id").alias(id_column), "score")

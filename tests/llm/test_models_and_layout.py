@@ -132,3 +132,11 @@ def test_largest_products_are_exact(spark):
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
     assert sorted(map(tuple, got)) == sorted(expected)
     assert largest_products(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_repeated_vectors_leave_room_for_others(spark):
+    vectors = [[1.0, 0.0], *[[0.9 - i / 100, 0.1] for i in range(12)]]
+    rows = [*enumerate(vectors), *[(1, vectors[1])] * 9, *[(2, vectors[2])] * 9]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = largest_products(df, df.where("vec_id = 0")).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(i, i) for i in range(1, 6)]
