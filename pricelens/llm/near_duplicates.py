@@ -24,6 +24,8 @@ from pricelens.session import cut_lineage
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Texts further apart are not alike; a little more than needed, for rounding.
+FAR = 1 - SIMILARITY + 1e-9
 #: A pair at the least similarity shares one of the bands with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 
@@ -118,11 +120,37 @@ def shingle_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0)
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs (a, b, a_text, b_text) whose texts are similar enough."""
+def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b, a_text, b_text) in, the pairs and their distance out."""
     for batch in batches:
-        keep = shingle_similarity(batch.column(2), batch.column(3)) >= SIMILARITY
-        yield batch.select([0, 1]).filter(pa.array(keep))
+        distance = pa.array(1 - shingle_similarity(batch.column(2), batch.column(3)))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], distance], ["a", "b", "distance"])
+
+
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distance of each pair (a, b) of text keys."""
+    side = {c: texts.select(F.col("text_key").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab"}
+    return cut_lineage(pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_text", "b_text")
+                       .mapInArrow(_distances, "a long, b long, distance double"))
+
+
+def _open_pairs(members: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of a band that may be alike though nothing links them yet.
+
+    ``members`` has each text of a band with the band's centre, ``compared`` the
+    distances to it. These obey the triangle inequality: texts whose distances to
+    the centre differ by more than ``FAR`` are further apart than that.
+    """
+    placed = members.join(compared, (F.col("text_key") == F.col("a")) & (F.col("centre") == F.col("b"))) \
+        .join(groups, F.col("text_key") == F.col("node"), "left") \
+        .select("band", "text_key", "distance", F.coalesce("component", "text_key").alias("group"),
+                F.floor(F.col("distance") / (FAR * 1.000001)).alias("ring"))
+    outer = placed.where(F.col("distance") > FAR).select(
+        "band", F.col("text_key").alias("x"), F.col("distance").alias("x_distance"), F.col("group").alias("x_group"),
+        F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])).alias("ring"))
+    return outer.join(placed, ["band", "ring"]).where(
+        (F.col("group") != F.col("x_group")) & (F.abs(F.col("distance") - F.col("x_distance")) <= FAR)) \
+        .select(F.greatest("x", "text_key").alias("a"), F.least("x", "text_key").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,28 +164,35 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
     ``class_id`` is null if a class has no other. Repeated rows fall into one class.
 
     Copies are collapsed first, so a large group of them costs one row. Within a
-    band, each text is compared with the band's two outermost texts in a fixed
-    order, never with all others; classes join these links.
+    band, each text is compared with the band's centre, the text that shares most
+    bands with others: mostly what the others are copies of. After that, only texts
+    that are still apart, and may be alike by their distances to the centre, are
+    compared with each other. So every two texts that share a band and are alike end
+    in one class.
     """
-    spark = docs.sparkSession
     rows = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text}`"].cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     signed = cut_lineage(rows.mapInArrow(_signed, f"id {id_type}, text_key long, bands array<long>"))
-    texts = signed.groupBy("text_key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
+    texts = signed.where("id is not null").groupBy("text_key") \
+        .agg(F.min("id").alias("id"), F.first("bands").alias("bands"))
     banded = texts.select("text_key", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high")) \
-        .where("low < high")
-    pairs = cut_lineage(banded.join(ends, "band").select(
-        F.col("text_key").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-        .where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    members = cut_lineage(banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    central = members.groupBy("text_key").agg(F.sum("n").alias("near"))
+    centres = members.join(central, "text_key").groupBy("band") \
+        .agg(F.max(F.struct("near", "text_key"))["text_key"].alias("centre"))
+    members = cut_lineage(members.join(centres, "band").where("text_key != centre")
+                          .select("band", "text_key", "centre"))
+    pairs = members.select(F.col("text_key").alias("a"), F.col("centre").alias("b")).distinct()
 
     wanted = pairs.select(F.col("a").alias("text_key")).union(pairs.select("b")).distinct()
-    sources = cut_lineage(texts.select("text_key", "id").join(wanted, "text_key").where("id is not null")
-                          .join(rows, "id").select("text_key", "text"))
-    side = {c: sources.select(F.col("text_key").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab"}
-    links = pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_text", "b_text") \
-        .mapInArrow(_alike, "a long, b long")
+    sources = cut_lineage(texts.select("text_key", "id").join(wanted, "text_key").join(rows, "id")
+                          .select("text_key", "text"))
+    compared = _compare(pairs, sources)
+    links = compared.where(F.col("distance") <= FAR).select("a", "b")
     groups = connected_components(links)
+    more = _compare(_open_pairs(members, compared, groups), sources).where(F.col("distance") <= FAR).select("a", "b")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
     classed = signed.select("id", "text_key").join(groups, signed["text_key"] == groups["node"], "left") \
         .select("id", "text_key", F.coalesce("component", "text_key").alias("component"))
     lowest = classed.groupBy("component").agg(F.min("id").alias("class_id"))

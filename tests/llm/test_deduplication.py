@@ -42,6 +42,22 @@ def test_classes_match_all_pairs(spark, odd, empty):
     assert keep_one_of_each_class(odd).columns == odd.columns and near_duplicate_classes(empty).count() == 0
 
 
+def test_copies_that_are_only_like_their_original_join_it(spark):
+    rng = random.Random(13)
+    original = [f"{w}{i}" for i, w in enumerate(prose(rng, 200).replace(".", "").split())]
+    texts = [original]
+    for i in range(400):
+        copy = list(original)
+        for at in rng.sample(range(0, 200, 5), 1 + i % 4):
+            copy[at] = f"new{i}"
+        texts.append(copy)
+    # a chain, each text alike only to its neighbours
+    texts += [[f"link{j}" for j in range(i * 12, i * 12 + 200)] for i in range(12)]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    classes = [r.class_id for r in near_duplicate_classes(df).orderBy("doc_id").collect()]
+    assert classes == [0] * 401 + [401] * 12
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     keys = rng.integers(0, 2 ** 62, 300, dtype=np.uint64)
