@@ -9,6 +9,7 @@ result is the same as that of a full comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.session import cut_lineage
+
 #: Steps of a component that make one.
 SCALE = 256
 CELL = 8
@@ -99,8 +102,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colu
     Equal scores go to the smaller id; repeated rows of one id are one vector, and
     of different vectors under one id the best counts.
 
-    Queries pass over all vectors in blocks of bounded size, the vectors stay where
-    they are, and only each task's best results move.
+    Queries pass over all vectors in blocks of bounded size, one after another; the
+    vectors stay where they are, and only each task's best results move.
     """
     def rows(df: DataFrame) -> DataFrame:
         return df.select(df[f"`{id_column}`"].cast("long").alias("id"), df[f"`{vector}`"].alias("vector")) \
@@ -108,14 +111,13 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colu
 
     wanted, every = rows(queries), rows(vectors)
     blocks = max(1, -(-wanted.count() // QUERY_ROWS))
-    results = None
-    for block in range(blocks):
+
+    def search_block(block: int) -> DataFrame:
         part = wanted.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         ids = part["id"].to_numpy()
         own, whole = whole_vectors(part["vector"].combine_chunks()) if len(ids) else ({}, {})
 
-        def search(batches: Iterator[pa.RecordBatch], ids: np.ndarray = ids, own: dict = own,
-                   whole: dict = whole) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = {n: Best(ids[own[n]], whole[n], k) for n in own}
             for batch in batches:
                 for lo in range(0, batch.num_rows, VECTOR_ROWS):
@@ -128,8 +130,11 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colu
                     [pa.array(b.ids[b.found[:, 0]]), pa.array(b.found[:, 2]), pa.array(b.found[:, 1])],
                     ["query_id", "id", "score"])
 
-        found = every.mapInArrow(search, "query_id long, id long, score long")
-        results = found if results is None else results.unionByName(found)
+        # written at once, so that no block outlives its search
+        return cut_lineage(every.mapInArrow(search, "query_id long, id long, score long"))
+
+    results = reduce(DataFrame.unionByName, map(search_block, range(blocks)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return results.groupBy("query_id", "id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+    return results.groupBy("query_id", "id").agg(F.max("score").alias("score")) \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
         .select("query_id", "rank", F.col("id").alias(id_column), "score")

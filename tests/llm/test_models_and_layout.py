@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import weakref
 import zlib
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pricelens.llm.languages import fit_languages, identify_languages
+from pricelens.llm import vector_search
 from pricelens.llm.packing import (
     ChunkTokenizer, best_pattern, cut_document, default_tokenizer, pack_documents, plan_patterns)
 from pricelens.llm.sharding import difference, shard_by_bytes
@@ -140,3 +143,25 @@ def test_repeated_vectors_leave_room_for_others(spark):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
     got = largest_products(df, df.where("vec_id = 0")).collect()
     assert sorted((r["rank"], r.vec_id) for r in got) == [(i, i) for i in range(1, 6)]
+
+
+def test_one_block_of_queries_is_held_at_a_time(spark, monkeypatch):
+    earlier, held, read = [], [], vector_search.whole_vectors
+
+    class Watched:
+        def __call__(self, column):
+            gc.collect()
+            held.append(sum(block() is not None for block in earlier))
+            rows, vectors = read(column)
+            earlier.extend(weakref.ref(v) for v in vectors.values())
+            return rows, vectors
+
+        def __reduce__(self):   # tasks get the plain function
+            return getattr, (vector_search, "whole_vectors")
+
+    df = spark.createDataFrame([(i, [i / 50, 1 - i / 50]) for i in range(50)], "vec_id long, embedding array<double>")
+    expected = sorted(map(tuple, largest_products(df, df).collect()))
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 15)
+    monkeypatch.setattr(vector_search, "whole_vectors", Watched())
+    assert sorted(map(tuple, largest_products(df, df).collect())) == expected
+    assert held == [0] * 4
