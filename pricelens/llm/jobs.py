@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.centroid_clusters import cluster_vectors
 from pricelens.llm.decontamination import find_benchmark_leaks
+from pricelens.llm.exact_copies import mark_exact_copies
 from pricelens.llm.languages import fit_languages, identify_languages
 from pricelens.llm.license_scan import scan_licenses
 from pricelens.llm.line_dedup import remove_repeated_lines
 from pricelens.llm.near_duplicates import near_duplicate_classes
 from pricelens.llm.packing import default_tokenizer, pack_documents
+from pricelens.llm.periodic_runs import find_periodic_runs
 from pricelens.llm.secret_scan import scan_secrets
 from pricelens.llm.sharding import shard_by_bytes
 from pricelens.llm.toxicity import fit_toxicity, score_toxicity
@@ -91,3 +94,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = identify_languages(docs, fit_languages(docs.where(~_held_out())), keep=["doc_id"])
     return found.select("doc_id", _held_out().alias("held_out"), F.col("guess.language").alias("lang_pred"),
                         "guess.score")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all runs and of the text without repeats."""
+    runs = F.col("repetition.runs")
+    longest = F.element_at(F.array_sort(F.transform(runs, lambda r: F.struct(
+        (-r["length"]).alias("order"), r["start"].alias("start"), r["period"].alias("period")))), 1)
+    listed = F.array_join(F.transform(runs, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return find_periodic_runs(docs, keep=["doc_id"]) \
+        .withColumn("longest", F.when(F.size(runs) > 0, longest)) \
+        .select("doc_id", F.size(runs).cast("long").alias("n_runs"), "longest.start",
+                (-F.col("longest.order")).alias("length"), "longest.period",
+                F.floor(-1000 * F.col("longest.order") / F.col("longest.period")).alias("exponent_milli"),
+                F.sha2(F.when(F.size(runs) > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                F.sha2("repetition.collapsed", 256).alias("collapsed_sha256"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that are equal but for the case of A to Z, and the one that stays."""
+    return mark_exact_copies(_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forty clusters of the embeddings."""
+    return cluster_vectors(_table(spark, data_dir, "embeddings"))
