@@ -15,14 +15,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.randomness import uniform
 from ..operators import evaluation as E
 from ..operators import sampling as S
 from ..operators import training as TR
 from ..operators.features import SEASONAL_CATEGORICAL, SEASONAL_NUMERIC
+from ..operators.networks import WEIGHT, NetworkTrainer
 from ..operators.pricing import RECOMMEND_GRID, grid_values
-from ..operators.scoring import argmax_class
-from ..session import cut_lineage, fresh_path, job_path
+from ..session import cut_lineage, job_path
 from ..sources.model_store import load_model, save_new_model
 from ..sources.parquet_sink import write_table
 from .inputs import deal_rows, seasonal_rows, table, v1_rows
@@ -124,24 +123,12 @@ def evaluate_status_logit(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("SPLIT", "ROWS", "ACCURACY", "MACRO_F1", "LOG_LOSS", "PRIOR_LOG_LOSS")
 
 
-def _close_metrics(model: PipelineModel, parts: dict[str, DataFrame]) -> dict:
-    """Mean cross-entropy, accuracy (threshold 0.5) and 200-threshold ROC area per part."""
-    scored = None
-    for name, part in parts.items():
-        s = TR.score_deals(model, part).select(
-            F.lit("close_net").alias("MODEL"), F.lit(name).alias("SPLIT"),
-            F.col("IS_CLOSED").cast("int").alias("LABEL"), "P_CLOSED",
-            *[F.lit(None).cast("double").alias(n) for n in TR.STATUS_NAMES])
-        scored = s if scored is None else scored.unionByName(s)
-    scored = cut_lineage(scored)
-    out = {}
-    for r in E.log_loss(scored).collect():
-        out[f"{r['SPLIT']}_loss"] = r["LOG_LOSS"]
-    for r in E.accuracy_by_split(scored).collect():
-        out[f"{r['SPLIT']}_accuracy"] = r["ACCURACY"]
-    for r in E.roc_auc(scored).collect():
-        out[f"{r['SPLIT']}_auc"] = r["AUC"]
-    return out
+def _close_metrics(model: PipelineModel, rows: DataFrame) -> dict:
+    """Mean cross-entropy, accuracy (threshold 0.5) and 200-threshold ROC area per split."""
+    scored = TR.score_deals(model, rows).select(
+        F.lit("close_net").alias("MODEL"), "SPLIT", F.col("IS_CLOSED").cast("int").alias("LABEL"), "P_CLOSED")
+    return {f"{split}_{name}": value for split, figures in E.close_summary(scored).items()
+            for name, value in figures.items()}
 
 
 def train_close_network(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +142,10 @@ def train_close_network(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, val = _split(train, "IS_CLOSED", 0.2, VALIDATION_SEED)
     inputs = TR.NetworkInputs.fit(fit, BASE_NUMERIC, CATEGORY)
     stages = TR.design_stages(inputs.sql_columns())
-    trainer = TR.NetworkTrainer()
-    best = trainer.train(stages, fit.withColumn(TR.LABEL, F.col("IS_CLOSED").cast("double")), 2,
-                         lambda m: _close_metrics(m, {"train": fit, "val": val}), "val_auc", inputs.width())
+    both = fit.withColumn("SPLIT", F.lit("train")).unionByName(val.withColumn("SPLIT", F.lit("val")))
+    trainer = NetworkTrainer()
+    best = trainer.train(stages, fit.withColumn(TR.LABEL, F.col("IS_CLOSED")), 2, inputs.width(),
+                         lambda m: _close_metrics(m, both), "val_auc")
     log.info("close network saved at %s (best round %d)", _save(spark, best.model, "close_net"), best.round)
     write_table(recommend_with_model(spark, data_dir, best.model), job_path(spark, "close_net_recommendations", data_dir))
     history = [(h.round, h.metrics["train_loss"], h.metrics["val_loss"], h.metrics["train_accuracy"],
@@ -190,109 +178,59 @@ def _status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         *KEY, CATEGORY, *RISK_NUMERIC, "STATUS_CLASS")
 
 
-def balanced_resample(rows: DataFrame, label: str, seed: int = SEED) -> DataFrame:
-    """Repeat rows in proportion to balanced class weights (MLlib's network takes no row weights).
+def _with_class_weights(rows: DataFrame, weights: dict) -> DataFrame:
+    """Add the training label and the weight of each row's class."""
+    weight = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])[F.col("STATUS_CLASS")]
+    return rows.withColumns({TR.LABEL: F.col("STATUS_CLASS"), WEIGHT: weight})
 
-    A class of weight w gets w / (smallest weight) copies per row on average:
-    the whole part always, the fractional part by a seeded draw per row.
-    """
-    weights = {r[label]: r["WEIGHT"] for r in S.class_weights(rows, label).collect()}
-    low = min(weights.values())
-    factor = None
-    for cls, w in weights.items():
-        cond = F.col(label) == cls
-        factor = F.when(cond, F.lit(w / low)) if factor is None else factor.when(cond, F.lit(w / low))
-    draw = uniform(f"{seed}:resample", S.key_text())
-    copies = (F.floor(factor) + (draw < factor - F.floor(factor)).cast("int")).cast("int")
-    return rows.select("*", F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy")).drop("_copy")
-
-
-def undo_class_weights(scored: DataFrame, weights: dict) -> DataFrame:
-    """Probabilities of a model trained on class-weighted rows, mapped back to the data's class shares.
-
-    Training on rows repeated in proportion to ``w_c`` scales the odds of class
-    ``c`` by ``w_c``; dividing each probability by its class weight and
-    renormalising undoes that (a prior-shift correction), so the reported
-    probabilities are calibrated while the fit still gave minority classes the
-    balanced weight. PREDICTION follows the corrected probabilities.
-    """
-    parts = {n: F.col(n) / F.lit(weights[c]) for c, n in enumerate(TR.STATUS_NAMES)}
-    total = parts[TR.STATUS_NAMES[0]] + parts[TR.STATUS_NAMES[1]] + parts[TR.STATUS_NAMES[2]]
-    out = scored.withColumns({n: e / total for n, e in parts.items()})
-    return out.withColumn("PREDICTION", argmax_class([F.col(n) for n in TR.STATUS_NAMES], (0, 1, 2)))
 
+def _balanced_weights(rows: DataFrame) -> dict:
+    return {r["STATUS_CLASS"]: r["WEIGHT"] for r in S.class_weights(rows, "STATUS_CLASS").collect()}
 
-def _status_accuracy(model: PipelineModel, part: DataFrame, weights: dict) -> float:
-    """Accuracy of the predictions that the job returns."""
-    scored = undo_class_weights(TR.score_deals(model, part), weights)
+
+def _status_accuracy(model: PipelineModel, part: DataFrame) -> float:
+    scored = TR.score_deals(model, part)
     return scored.agg(F.avg((F.col("PREDICTION") == F.col("STATUS_CLASS")).cast("double"))).first()[0]
 
 
 def train_status_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-weighted three-class status network on the risk features; scored held-out deals.
 
-    The reported probabilities are corrected for the class weights (see ``undo_class_weights``).
+    Each row's loss counts with the balanced weight of its class, so the probabilities
+    are those of a market where every status is equally frequent.
     """
     rows = _status_rows(spark, data_dir)
     train, test = _split(rows, "STATUS_CLASS", 0.25, SEED)
     fit, val = _split(train, "STATUS_CLASS", 0.2, VALIDATION_SEED)
     inputs = TR.NetworkInputs.fit(fit, RISK_NUMERIC, CATEGORY)
-    stages = TR.design_stages(inputs.sql_columns())
-    weights = {r["STATUS_CLASS"]: r["WEIGHT"] for r in S.class_weights(fit, "STATUS_CLASS").collect()}
-    weighted = balanced_resample(fit, "STATUS_CLASS").withColumn(TR.LABEL, F.col("STATUS_CLASS").cast("double"))
-    trainer = TR.NetworkTrainer()
-    best = trainer.train(stages, weighted, 3, lambda m: {"val_accuracy": _status_accuracy(m, val, weights)},
-                         "val_accuracy", inputs.width())
+    best = NetworkTrainer().train(
+        TR.design_stages(inputs.sql_columns()), _with_class_weights(fit, _balanced_weights(train)), 3, inputs.width(),
+        lambda m: {"val_accuracy": _status_accuracy(m, val)}, "val_accuracy")
     log.info("status network saved at %s (best round %d)", _save(spark, best.model, "status_net"), best.round)
-    scored = undo_class_weights(TR.score_deals(best.model, test), weights).select(
-        *KEY, "STATUS_CLASS", *TR.STATUS_NAMES, "PREDICTION")
     path = job_path(spark, "status_net_test_scores", data_dir)
-    write_table(scored, path)
+    write_table(TR.score_deals(best.model, test).select(*KEY, "STATUS_CLASS", *TR.STATUS_NAMES, "PREDICTION"), path)
     return spark.read.parquet(path)
 
 
 GRADIENT_LOG_ROUNDS = 50
-BATCH_SIZE = 64
 
 
 def gradient_norm_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loss and global gradient norm per mini-batch of 64 training rows after each of 50 rounds.
+    """Loss and global gradient norm of every step that trains the status network, over 50 rounds.
 
-    Trains the class-weighted status network without early stopping; after
-    every round the training rows, cut into seeded mini-batches, are scored
-    batch by batch and the mean cross-entropy and the L2 norm of its gradient
-    over all weights are appended to a log. Each row also carries its round's
-    mean loss and mean and largest gradient norm.
+    The class-weighted network is trained without early stopping. One row per step:
+    its round, its number in the round, the rows of its batch, their weighted mean loss
+    before the step, and the norm of the gradient that moved the weights. Each row also
+    carries its round's mean loss and its mean and largest gradient norm.
     """
-    from pyspark.ml.functions import vector_to_array
-
-    from ..operators.gradients import batch_gradient_norms
-
     train, _ = _split(_status_rows(spark, data_dir), "STATUS_CLASS", 0.25, SEED)
     inputs = TR.NetworkInputs.fit(train, RISK_NUMERIC, CATEGORY)
-    stages = TR.design_stages(inputs.sql_columns())
-    layers = [inputs.width(), 64, 32, 3]
-    batched = S.assign_batches(train, BATCH_SIZE, SEED)
-    # Partitioned by batch once and stored: every round's per-batch pass then runs without a shuffle.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    batches = cut_lineage(PipelineModel(stages=stages).transform(batched).select(
-        "BATCH_ID", vector_to_array(TR.FEATURES).alias("x"), F.col("STATUS_CLASS").alias("y"))
-        .repartition(parts, "BATCH_ID"))
-    path = fresh_path(spark, "gradient_norm_log")
-
-    def log_round(r: int, model: PipelineModel) -> None:
-        weights = model.stages[-1].weights.toArray()
-        (batch_gradient_norms(batches, weights, layers).withColumn("ROUND", F.lit(r))
-         .write.mode("append").parquet(path))
-
-    weighted = balanced_resample(train, "STATUS_CLASS").withColumn(TR.LABEL, F.col("STATUS_CLASS").cast("double"))
-    TR.NetworkTrainer(max_rounds=GRADIENT_LOG_ROUNDS, patience=None).train(
-        stages, weighted, 3, lambda m: {}, None, inputs.width(), on_round=log_round)
-    logged = spark.read.parquet(path)
+    trainer = NetworkTrainer(max_rounds=GRADIENT_LOG_ROUNDS)
+    trainer.train(TR.design_stages(inputs.sql_columns()), _with_class_weights(train, _balanced_weights(train)), 3,
+                  inputs.width())
+    logged = spark.createDataFrame([(s.round, s.step, s.rows, s.loss, s.gradient_norm) for s in trainer.steps],
+                                   "ROUND int, STEP int, ROWS long, LOSS double, GRAD_NORM double")
     per_round = logged.groupBy("ROUND").agg(
         F.avg("LOSS").alias("ROUND_MEAN_LOSS"), F.avg("GRAD_NORM").alias("ROUND_MEAN_GRAD_NORM"),
         F.max("GRAD_NORM").alias("ROUND_MAX_GRAD_NORM"))
-    # One row per round (at most 50): broadcast beside the batch rows.
-    return logged.join(F.broadcast(per_round), "ROUND").select(
-        F.col("ROUND").cast("int"), "BATCH_ID", "ROWS", "LOSS", "GRAD_NORM", "ROUND_MEAN_LOSS",
-        "ROUND_MEAN_GRAD_NORM", "ROUND_MAX_GRAD_NORM")
+    return logged.join(F.broadcast(per_round), "ROUND")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
 
 import numpy as np
 import pytest
@@ -123,3 +124,17 @@ def test_recommendation_is_the_best_grid_point(spark, weight):
         assert got[r.ID].BEST_EXPECTED_REVENUE == pytest.approx(revenue[best], rel=1e-12)
     curve = with_base_scores(deals, scorer).select(F.size(revenue_curves(deals, scorer)).alias("n")).first().n
     assert curve == 41
+
+
+def test_close_summary_equals_the_reports(spark):
+    rng = random.Random(4)
+    # made-up scores, some exactly on a threshold or certain
+    scores = spark.createDataFrame(
+        [("close_net", rng.choice(["train", "val"]), rng.choice([0, 1, 1, None]),
+          rng.choice([rng.random(), rng.randint(0, 199) / 199, 0.0, 1.0, None])) for _ in range(900)],
+        "MODEL string, SPLIT string, LABEL int, P_CLOSED double").withColumns(
+            {n: F.lit(None).cast("double") for n in ("P_LOST", "P_PENDING", "P_WON")})
+    got = E.close_summary(scores)
+    for name, report in (("loss", E.log_loss), ("accuracy", E.accuracy_by_split), ("auc", E.roc_auc)):
+        for r in report(scores).collect():
+            assert got[r.SPLIT][name] == pytest.approx(r[{"loss": "LOG_LOSS", "accuracy": "ACCURACY", "auc": "AUC"}[name]])

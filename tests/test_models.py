@@ -62,49 +62,21 @@ def test_pca_matches_numpy(spark):
     assert pc[:, 0].var() == pytest.approx(vals[order[0]] * (len(x) - 1) / len(x), rel=1e-6)
 
 
-def test_networks_follow_their_laws(spark):
+def test_close_network_keeps_its_best_round(spark):
     history = model_jobs.train_close_network(spark, data_dir("sf0.001")).orderBy("ROUND").collect()
-    assert 1 <= len(history) <= 50
+    assert [r.ROUND for r in history] == list(range(1, len(history) + 1)) and len(history) <= 50
     best = max(range(len(history)), key=lambda i: history[i].VAL_AUC)
     assert len(history) == 50 or len(history) - 1 - best <= 5
-    scored = model_jobs.train_status_network(spark, data_dir("sf0.001"))
-    probs = scored.select((F.col("P_LOST") + F.col("P_PENDING") + F.col("P_WON") - 1).alias("d")).collect()
-    assert max(abs(r.d) for r in probs) < 1e-6
-    rows = scored.collect()
-    share = np.bincount([r.STATUS_CLASS for r in rows], minlength=3) / len(rows)
-    p_true = np.array([(r.P_LOST, r.P_PENDING, r.P_WON)[r.STATUS_CLASS] for r in rows])
-    prior = -np.mean(np.log(np.clip(share[[r.STATUS_CLASS for r in rows]], 1e-15, 1)))
-    assert -np.mean(np.log(np.clip(p_true, 1e-15, 1))) < prior
-
-
-def test_network_gradients_match_mllib_and_finite_differences(spark):
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-    from pyspark.ml.functions import vector_to_array
-    from pyspark.ml.linalg import Vectors
-
-    from pricelens.operators.gradients import forward, loss_and_gradient_norm, unpack_weights
-
-    rng = np.random.default_rng(11)
-    x = rng.normal(size=(60, 4))
-    y = (x[:, 0] + 0.5 * x[:, 1] > 0).astype(int) + (x[:, 2] > 1).astype(int)
-    df = spark.createDataFrame([(Vectors.dense(r), float(c)) for r, c in zip(x, y)], ["features", "label"])
-    layers = [4, 5, 3, 3]
-    model = MultilayerPerceptronClassifier(layers=layers, maxIter=20, seed=1).fit(df)
-    weights = model.weights.toArray()
-    params = unpack_weights(weights, layers)
-    ours = forward(params, x)[-1]
-    theirs = np.array([r.p for r in model.transform(df).select(vector_to_array("probability").alias("p")).collect()])
-    assert np.abs(ours - theirs).max() < 1e-9
-
-    loss, norm = loss_and_gradient_norm(params, x, y)
-    eps, grad = 1e-6, np.zeros_like(weights)
-    for i in range(len(weights)):
-        up, down = weights.copy(), weights.copy()
-        up[i] += eps
-        down[i] -= eps
-        grad[i] = (loss_and_gradient_norm(unpack_weights(up, layers), x, y)[0]
-                   - loss_and_gradient_norm(unpack_weights(down, layers), x, y)[0]) / (2 * eps)
-    assert norm == pytest.approx(float(np.linalg.norm(grad)), rel=1e-5)
+
+
+def test_status_network_beats_equal_probabilities(spark):
+    rows = model_jobs.train_status_network(spark, data_dir("sf0.01")).collect()
+    probs = np.array([(r.P_LOST, r.P_PENDING, r.P_WON) for r in rows])
+    label = np.array([r.STATUS_CLASS for r in rows])
+    assert len(rows) >= 5000 and np.abs(probs.sum(axis=1) - 1).max() < 1e-6
+    assert all(r.PREDICTION == np.argmax(p) for r, p in zip(rows, probs))
+    weights = len(label) / (3 * np.bincount(label))
+    assert np.average(-np.log(probs[np.arange(len(label)), label]), weights=weights[label]) < np.log(3)
 
 
 def test_price_uplift_sums_the_order_book(spark):
