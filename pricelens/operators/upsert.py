@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..sources.parquet_sink import finished_parts
 
 KEY = ("ORDERNUMBER", "ORDERLINENUMBER")
@@ -52,15 +53,23 @@ class VersionLog:
         return bool(self._generations())
 
     def merge(self, load: DataFrame) -> None:
-        """Append the load's versions that are newer than the stored ones."""
-        incoming = latest_versions(load).withColumn(RANGE, self._range())
+        """Append the load's versions that are newer than the stored ones.
+
+        The load is stored first; of the log, only its ranges of order numbers are read.
+        """
+        incoming = cut_lineage(latest_versions(load).withColumn(RANGE, self._range()))
         if self.exists():
-            stored = self._log().groupBy(RANGE, *KEY).agg(F.max(VERSION).alias("_stored"))
+            stored = self._stored_ranges(incoming).groupBy(RANGE, *KEY).agg(F.max(VERSION).alias("_stored"))
             incoming = (incoming.join(stored, [RANGE, *KEY], "left")
                         .where(F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored")))
                         .drop("_stored"))
         self._write(incoming, self._generations()[-1] if self.exists() else 0)
 
+    def _stored_ranges(self, load: DataFrame) -> DataFrame:
+        """The log's rows in the ranges of a load, which are few."""
+        ranges = [r[0] for r in load.select(RANGE).distinct().collect()]
+        return self._log().where(F.col(RANGE).isin(ranges))
+
     def compact(self) -> None:
         """Write the latest versions anew, one file per range, and go on from there.
 

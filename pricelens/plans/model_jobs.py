@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from ..operators import evaluation as E
 from ..operators import sampling as S
 from ..operators import training as TR
-from ..operators.features import SEASONAL_CATEGORICAL, SEASONAL_NUMERIC
+from ..operators.features import SEASONAL_CATEGORICAL, SEASONAL_NUMERIC, model_ready_v2
 from ..operators.networks import WEIGHT, NetworkTrainer
-from ..operators.pricing import RECOMMEND_GRID, grid_values
+from ..operators.pricing import RECOMMEND_GRID, grid_values, recommend_discount
+from ..operators.scoring import CLOSE_MODEL, LinearScorer, score_close
+from ..operators.tree_pricing import recommend_discount_of_trees
+from ..operators.upsert import latest_versions
 from ..session import cut_lineage, job_path
 from ..sources.model_store import load_model, save_new_model
 from ..sources.parquet_sink import write_table
-from .inputs import deal_rows, seasonal_rows, table, v1_rows
+from .inputs import cleaned_lines, deal_rows, seasonal_rows, table, v1_rows
 
 log = logging.getLogger(__name__)
 
@@ -212,6 +215,50 @@ def train_status_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _newest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal rows that are the newest version of their order line."""
+    return model_ready_v2(latest_versions(cleaned_lines(spark, data_dir)), buckets=False)
+
+
+def _close_test_losses(test: DataFrame, model: PipelineModel, deployed: LinearScorer) -> dict[str, float]:
+    """Log loss of the new and the deployed close model on the same rows."""
+    scores = [scored.select(F.lit("close_gbt").alias("MODEL"), F.lit(name).alias("SPLIT"),
+                            F.col("IS_CLOSED").alias("LABEL"), "P_CLOSED")
+              for name, scored in (("new", TR.score_deals(model, test)), ("deployed", score_close(test, deployed)))]
+    return {name: figures["loss"] for name, figures in E.close_summary(scores[0].unionByName(scores[1])).items()}
+
+
+def reprice_open_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the close model on settled deals and recommend a discount for every pending one.
+
+    The new model prices the deals only if its log loss on the held-out settled deals is
+    below that of the deployed model; without settled deals of both kinds the deployed
+    one stays. The new model is saved; both losses, and the recommendations, are written.
+    """
+    columns = [*KEY, CATEGORY, *BASE_NUMERIC, "IS_CLOSED", "STATUS_CLASS"]
+    deals = cut_lineage(_newest_deals(spark, data_dir).select(*columns))
+    deployed = LinearScorer.from_table(table(spark, data_dir, "score_weights"), CLOSE_MODEL)
+    train, test = _split(deals.where("STATUS_CLASS in (0, 2)"), "IS_CLOSED", 0.2, SEED)
+    losses, path, model, names = {}, None, None, []
+    if all(part.select("IS_CLOSED").distinct().count() == 2 for part in (train, test)):
+        model, names = TR.fit_gbt(train, list(BASE_NUMERIC), CATEGORY, "IS_CLOSED", seed=SEED)
+        path = _save(spark, model, "close_gbt")
+        losses = _close_test_losses(test, model, deployed)
+    kept = "new" if losses and losses["new"] < losses["deployed"] else "deployed"
+    place = job_path(spark, "repriced_open_deals", data_dir)
+    write_table(spark.createDataFrame(
+        [(name, losses.get(name), name == kept, path if name == "new" else None) for name in ("new", "deployed")],
+        "MODEL string, TEST_LOG_LOSS double, KEPT boolean, PATH string"), f"{place}/models")
+    log.info("test log loss %s; the %s model prices the open deals", losses, kept)
+
+    pending = deals.where("STATUS_CLASS = 1")
+    priced = recommend_discount_of_trees(pending, model, names, KEY) if kept == "new" \
+        else recommend_discount(pending, deployed)
+    write_table(priced.select(*KEY, F.lit(kept).alias("MODEL"), "BEST_DISCOUNT", "BEST_EXPECTED_REVENUE",
+                              "P_CLOSED_AT_BEST"), f"{place}/recommendations")
+    return spark.read.parquet(f"{place}/recommendations")
+
+
 GRADIENT_LOG_ROUNDS = 50
 
 

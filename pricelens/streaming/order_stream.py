@@ -1,8 +1,8 @@
 """Structured Streaming jobs over order lines as they land.
 
 * ``run_clean_stream`` cleans each row exactly as the batch job does and appends
-  those that no earlier batch has written. The written table itself is the
-  memory of what was seen, so loads may land in any order and after any delay.
+  those that no earlier batch had. The keys seen are state in the checkpoint, kept on
+  disk, so loads may land in any order and after any delay.
 * ``run_upsert_stream`` merges each micro-batch into an append-only version
   log (``operators.upsert``); a replayed batch appends nothing.
 * ``run_daily_bookings`` cleans in the same way and adds up each micro-batch's
@@ -50,16 +50,19 @@ def clean_stream(stream: DataFrame, gazetteer: DataFrame, dial_rules: DataFrame,
     return clean_order_lines(stream, gazetteer, dial_rules, area_codes, distinct=False)
 
 
-def write_new_rows(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write the rows of a batch that neither it nor an earlier batch has written to ``path`` yet."""
-    spark = batch.sparkSession
-    done = finished_parts(spark, path, "batch_id")
-    if batch_id in done:
-        return
-    rows = batch.dropDuplicates(KEY)
-    if done:
-        rows = rows.join(written_rows(spark, path).select(*KEY), KEY, "left_anti").select(*batch.columns)
-    rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+def without_repeats(cleaned: DataFrame) -> DataFrame:
+    """Rows of a stream that no earlier row equals. Their keys are kept as state in the checkpoint.
+
+    A batch looks up only its own keys, so its work doesn't grow with the rows already
+    written. The state has no time limit, since a load may land after any delay.
+    """
+    return cleaned.dropDuplicates(KEY)
+
+
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write the rows of a batch at ``path``, unless they are there already."""
+    if batch_id not in finished_parts(batch.sparkSession, path, "batch_id"):
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def written_rows(spark: SparkSession, path: str) -> DataFrame:
@@ -76,8 +79,8 @@ def _run(writer, checkpoint: str) -> None:
 
 def run_clean_stream(cleaned: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append cleaned rows to the table at ``out_path``, each once, until the source is drained."""
-    _run(cleaned.writeStream.foreachBatch(lambda batch, batch_id: write_new_rows(batch, batch_id, out_path)),
-         checkpoint)
+    _run(without_repeats(cleaned).writeStream.foreachBatch(
+        lambda batch, batch_id: write_batch(batch, batch_id, out_path)), checkpoint)
 
 
 def run_upsert_stream(cleaned: DataFrame, log_path: str, checkpoint: str) -> None:
@@ -100,7 +103,7 @@ def bookings_batch(out_dir: str, late_after_days: int = LATE_AFTER_DAYS):
     """foreachBatch handler writing one batch's new rows, then the daily totals of those on time."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_new_rows(batch, batch_id, f"{out_dir}/rows")
+        write_batch(batch, batch_id, f"{out_dir}/rows")
         if batch_id in finished_parts(spark, f"{out_dir}/totals", "batch_id"):
             return
         rows = with_discount_features(spark.read.parquet(f"{out_dir}/rows/batch_id={batch_id}"))
@@ -115,7 +118,7 @@ def bookings_batch(out_dir: str, late_after_days: int = LATE_AFTER_DAYS):
 
 def run_daily_bookings(cleaned: DataFrame, out_dir: str, checkpoint: str,
                        late_after_days: int = LATE_AFTER_DAYS) -> None:
-    _run(cleaned.writeStream.foreachBatch(bookings_batch(out_dir, late_after_days)), checkpoint)
+    _run(without_repeats(cleaned).writeStream.foreachBatch(bookings_batch(out_dir, late_after_days)), checkpoint)
 
 
 def daily_bookings(spark: SparkSession, out_dir: str) -> DataFrame:

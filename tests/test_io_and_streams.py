@@ -144,3 +144,29 @@ def test_stream_upsert_and_daily_bookings_restart(spark, landing):
     late = S.late_rows(spark, f"{work}/bookings")
     assert totals.agg(F.sum("LINES")).first()[0] + late.count() == cleaned.count()
     assert totals.select("DAY", "PRODUCTLINE").distinct().count() == totals.count()
+
+
+def test_merging_reads_only_the_ranges_of_the_load(spark):
+    cleaned = cleaned_lines(spark, data_dir("sf0.001")).persist()
+    log = VersionLog(spark, tempfile.mkdtemp(prefix="pricelens-log-e-") + "/log", range_width=50)
+    log.merge(cleaned)
+    load = cleaned.orderBy("ORDERNUMBER").limit(5).withColumn("ORDER_RANGE", log._range())
+    ranges = {r[0] for r in load.select("ORDER_RANGE").collect()}
+    plan = log._stored_ranges(load)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ORDER_RANGE" in plan or "PartitionFilters: [ORDER_RANGE" in plan
+    read = {int(f.split("ORDER_RANGE=")[1].split("/")[0]) for f in
+            {r[0] for r in log._stored_ranges(load).select(F.input_file_name()).collect()}}
+    assert read == ranges and len(ranges) < cleaned.select(log._range()).distinct().count()
+
+
+def test_a_batch_never_reads_what_was_written(spark, landing):
+    """Repeats are known from state alone: they stay out even if the next rows are written elsewhere."""
+    _, parts = landing
+    folder, work = tempfile.mkdtemp(prefix="pricelens-landing-"), tempfile.mkdtemp(prefix="pricelens-stream-test-")
+    for upto, table in ((1, "first"), (3, "second")):
+        _land(folder, parts, upto)
+        stream = S.clean_stream(S.order_line_stream(spark, folder), *_references(spark))
+        S.run_clean_stream(stream, f"{work}/{table}", f"{work}/checkpoint")
+    got = S.written_rows(spark, f"{work}/first").unionByName(S.written_rows(spark, f"{work}/second"))
+    expected = cleaned_lines(spark, data_dir("sf0.001"))
+    assert got.select(*CLEANED_COLUMNS).exceptAll(expected).count() == 0 and got.count() == expected.count()

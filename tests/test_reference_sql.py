@@ -10,9 +10,9 @@ import pytest
 from table_checks import assert_same_rows, data_dir, data_root, duck
 
 MODULES = ("cleaning_jobs", "feature_jobs", "encoding_jobs", "evaluation_jobs", "pricing_jobs", "sampling_jobs",
-           "io_jobs", "stream_jobs")
+           "io_jobs", "stream_jobs", "outcome_jobs")
 # Jobs whose inputs carry the dirty rows (nulls, repeats, junk) worth a second run.
-ODD_MODULES = ("cleaning_jobs", "feature_jobs", "evaluation_jobs", "stream_jobs")
+ODD_MODULES = ("cleaning_jobs", "feature_jobs", "evaluation_jobs", "stream_jobs", "outcome_jobs")
 
 
 def _jobs(modules):
@@ -20,7 +20,9 @@ def _jobs(modules):
     for m in modules:
         mod = importlib.import_module(f"pricelens.plans.{m}")
         for attr in dir(mod):
-            if attr.endswith("_SQL") and not attr.startswith("_") and hasattr(mod, attr[:-4].lower()):
+            job = getattr(mod, attr[:-4].lower(), None)
+            # a stage that the module only imports is not a job of its own
+            if attr.endswith("_SQL") and getattr(job, "__module__", None) == mod.__name__:
                 out.append((m, attr[:-4].lower()))
     return sorted(set(out))
 
