@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
+from pricelens.llm.skewed_joins import join_counted
 from pricelens.llm.words import find_words, lower_case, mix, sequence_hashes, shingles, text_slices
 from pricelens.session import cut_lineage
 
@@ -28,6 +29,8 @@ SIMILARITY = 0.8
 FAR = 1 - SIMILARITY + 1e-9
 #: A pair at the least similarity shares one of the bands with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
+#: Texts of a band that are compared with all others there in one round.
+ROUND_CENTRES = 16
 
 
 def _distinct(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,23 +137,67 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        .mapInArrow(_distances, "a long, b long, distance double"))
 
 
-def _open_pairs(members: DataFrame, compared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of a band that may be alike though nothing links them yet.
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text key, group and text in; text key, group and the text's distinct shingles out."""
+    for batch in batches:
+        for lo, hi, data, bounds in text_slices(batch.column(2)):
+            keys, row, _ = _distinct(*shingles(find_words(lower_case(data), bounds), SHINGLE_WORDS))
+            first = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=hi - lo))]).astype(np.int32)
+            found = pa.ListArray.from_arrays(pa.array(first), pa.array((keys & np.uint64((1 << 42) - 1)).astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([*(c.slice(lo, hi - lo) for c in batch.columns[:2]), found],
+                                             ["text_key", "group", "shingles"])
+
+
+def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of bands that hold several groups, with their group."""
+    placed = members.join(groups, F.col("text_key") == F.col("node"), "left") \
+        .select("band", "text_key", F.coalesce("component", "text_key").alias("group"))
+    several = placed.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")) \
+        .where("least < most").select("band")
+    return placed.join(several, "band")
 
-    ``members`` has each text of a band with the band's centre, ``compared`` the
-    distances to it. These obey the triangle inequality: texts whose distances to
-    the centre differ by more than ``FAR`` are further apart than that.
+
+def _undecided(members: DataFrame, sources: DataFrame) -> DataFrame:
+    """Those members that may still be like a text of another group.
+
+    A text shares with another group at most the shingles that occur outside its own.
+    If these are too few for the least similarity, no comparison is needed.
+    """
+    texts = members.select("text_key", "group").distinct()
+    shingled = cut_lineage(texts.join(sources, "text_key").select("text_key", "group", "text")
+                           .mapInArrow(_shingled, "text_key long, group long, shingles array<long>"))
+    rows = shingled.select("text_key", "group", F.explode("shingles").alias("shingle"))
+    abroad = cut_lineage(rows.groupBy("shingle").agg(
+        F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n"))
+        .where("least < most").select("shingle", "n"))
+    total = shingled.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
+    shared = join_counted(rows.select("text_key", "shingle"), abroad, "shingle", "n", total) \
+        .groupBy("text_key").agg(F.count("*").alias("shared"))
+    near = shared.join(shingled, "text_key").where(F.col("shared") >= (1 - FAR) * F.size("shingles")).select("text_key")
+    return members.join(near, "text_key").select("band", "text_key")
+
+
+def _link_rest(members: DataFrame, sources: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Groups after comparing what the first centres left apart.
+
+    In each round some texts of every band are compared with all others there that
+    are not in their group, and leave the band. It ends when no band holds two groups,
+    so every two texts of a band are compared or joined through others.
     """
-    placed = members.join(compared, (F.col("text_key") == F.col("a")) & (F.col("centre") == F.col("b"))) \
-        .join(groups, F.col("text_key") == F.col("node"), "left") \
-        .select("band", "text_key", "distance", F.coalesce("component", "text_key").alias("group"),
-                F.floor(F.col("distance") / (FAR * 1.000001)).alias("ring"))
-    outer = placed.where(F.col("distance") > FAR).select(
-        "band", F.col("text_key").alias("x"), F.col("distance").alias("x_distance"), F.col("group").alias("x_group"),
-        F.explode(F.array(*[F.col("ring") + i for i in (-1, 0, 1)])).alias("ring"))
-    return outer.join(placed, ["band", "ring"]).where(
-        (F.col("group") != F.col("x_group")) & (F.abs(F.col("distance") - F.col("x_distance")) <= FAR)) \
-        .select(F.greatest("x", "text_key").alias("a"), F.least("x", "text_key").alias("b")).distinct()
+    members = cut_lineage(_undecided(_grouped(members, groups), sources))
+    while True:
+        placed = cut_lineage(_grouped(members, groups))
+        if placed.isEmpty():
+            return groups
+        order = Window.partitionBy("band").orderBy(F.xxhash64("text_key"), "text_key")
+        centres = cut_lineage(placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= ROUND_CENTRES)
+                              .select("band", F.col("text_key").alias("centre"), F.col("group").alias("own")))
+        pairs = placed.join(centres, "band").where("group != own").select(
+            F.greatest("text_key", "centre").alias("a"), F.least("text_key", "centre").alias("b")).distinct()
+        links = links.unionByName(_compare(pairs, sources).where(F.col("distance") <= FAR).select("a", "b"))
+        groups = connected_components(links)
+        members = placed.join(centres.select("band", F.col("centre").alias("text_key")), ["band", "text_key"],
+                              "left_anti").select("band", "text_key")
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -165,10 +212,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
 
     Copies are collapsed first, so a large group of them costs one row. Within a
     band, each text is compared with the band's centre, the text that shares most
-    bands with others: mostly what the others are copies of. After that, only texts
-    that are still apart, and may be alike by their distances to the centre, are
-    compared with each other. So every two texts that share a band and are alike end
-    in one class.
+    bands with others: mostly what the others are copies of. Of the texts that are
+    still apart, most have too few shingles in common with any other group. The rest
+    are compared with further centres, round by round, until every two texts of a band
+    are compared or in one group. So all texts that share a band and are alike end in
+    one class, and no round compares more than a few centres with each text.
     """
     rows = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text}`"].cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -189,10 +237,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
                           .select("text_key", "text"))
     compared = _compare(pairs, sources)
     links = compared.where(F.col("distance") <= FAR).select("a", "b")
-    groups = connected_components(links)
-    more = _compare(_open_pairs(members, compared, groups), sources).where(F.col("distance") <= FAR).select("a", "b")
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    groups = _link_rest(members.select("band", "text_key"), sources, links, connected_components(links))
     classed = signed.select("id", "text_key").join(groups, signed["text_key"] == groups["node"], "left") \
         .select("id", "text_key", F.coalesce("component", "text_key").alias("component"))
     lowest = classed.groupBy("component").agg(F.min("id").alias("class_id"))

@@ -1,0 +1,20 @@
+"""Joins in which a few keys may hold a large part of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: A key with more than this share of the rows is hot; there can be at most 10,000 such keys.
+HOT_SHARE = 1e-4
+
+
+def join_counted(rows: DataFrame, keyed: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``keyed``, which has one row per key and the ``count`` of its rows.
+
+    ``total`` is the number of rows. The few hot keys are sent to where their rows are,
+    so no task gets all rows of one of them.
+    """
+    hot = F.broadcast(keyed.where(F.col(count) > HOT_SHARE * total))
+    rest = keyed.where(F.col(count) <= HOT_SHARE * total)
+    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(rest, key))

@@ -58,6 +58,19 @@ def test_copies_that_are_only_like_their_original_join_it(spark):
     assert classes == [0] * 401 + [401] * 12
 
 
+def test_texts_around_one_passage_stay_apart_unless_alike(spark):
+    rng = random.Random(14)
+    passage = prose(rng, 60)
+    # a passage of over half of each text brings them into common bands; some have a twin
+    texts = [prose(rng, 25) + " " + passage + " " + prose(rng, 25) for _ in range(150)]
+    twins = [t.replace("ka", "xo", 1) for t in texts[:20]]
+    # texts that differ little from two neighbours, whose own difference is too large
+    chain = [" ".join(f"w{j}" for j in range(i * 6, i * 6 + 100)) for i in range(30)]
+    df = spark.createDataFrame(list(enumerate(texts + twins + chain)), "doc_id long, text string")
+    classes = [r.class_id for r in near_duplicate_classes(df).orderBy("doc_id").collect()]
+    assert classes == [*range(150), *range(20), *[170] * 30]
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(2)
     keys = rng.integers(0, 2 ** 62, 300, dtype=np.uint64)
