@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
@@ -30,7 +30,10 @@ FAR = 1 - SIMILARITY + 1e-9
 #: A pair at the least similarity shares one of the bands with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 #: Texts of a band that are compared with all others there in one round.
-ROUND_CENTRES = 16
+ROUND_CENTRES = 64
+#: What is known of a text in a band: its distance to the band's first centre, and how many of its
+#: shingles other groups share or its own group alone has.
+MEMBER = ("band", "text_key", "distance", "shared", "own")
 
 
 def _distinct(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,12 +152,12 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The members of bands that hold several groups, with their group."""
+    """The members of bands that hold several groups, with their group and its size in the band."""
     placed = members.join(groups, F.col("text_key") == F.col("node"), "left") \
-        .select("band", "text_key", F.coalesce("component", "text_key").alias("group"))
-    several = placed.groupBy("band").agg(F.min("group").alias("least"), F.max("group").alias("most")) \
-        .where("least < most").select("band")
-    return placed.join(several, "band")
+        .select(*members.columns, F.coalesce("component", "text_key").alias("group"))
+    sizes = placed.groupBy("band", "group").agg(F.count("*").alias("size"))
+    several = sizes.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    return placed.join(sizes.join(several, "band"), ["band", "group"])
 
 
 def _undecided(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -173,31 +176,46 @@ def _undecided(members: DataFrame, sources: DataFrame) -> DataFrame:
     total = shingled.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
     shared = join_counted(rows.select("text_key", "shingle"), abroad, "shingle", "n", total) \
         .groupBy("text_key").agg(F.count("*").alias("shared"))
-    near = shared.join(shingled, "text_key").where(F.col("shared") >= (1 - FAR) * F.size("shingles")).select("text_key")
-    return members.join(near, "text_key").select("band", "text_key")
+    near = shared.join(shingled, "text_key").select("text_key", "shared", (F.size("shingles") - F.col("shared")).alias("own")) \
+        .where(F.col("shared") >= (1 - FAR) * (F.col("shared") + F.col("own")))
+    return members.join(near, "text_key").select(*MEMBER)
+
+
+def _may_be_alike() -> Column:
+    """Whether a member and a centre can reach the least similarity, by what is known of each alone.
+
+    They have at most the lesser ``shared`` in common and at least the shingles of
+    their ``own`` groups apart. Distances to the band's first centre obey the triangle
+    inequality.
+    """
+    common = F.least("shared", "centre.shared")
+    apart = F.col("shared") + F.col("own") + F.col("centre.shared") + F.col("centre.own") - common
+    return (F.abs(F.col("distance") - F.col("centre.distance")) <= FAR) & (common >= (1 - FAR) * apart)
 
 
 def _link_rest(members: DataFrame, sources: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
     """Groups after comparing what the first centres left apart.
 
-    In each round some texts of every band are compared with all others there that
-    are not in their group, and leave the band. It ends when no band holds two groups,
-    so every two texts of a band are compared or joined through others.
+    In each round some texts of every band, those of its smallest groups first, are
+    compared with all others there that are not in their group, and leave the band. It
+    ends when no band holds two groups, so every two texts of a band are compared or
+    joined through others.
     """
     members = cut_lineage(_undecided(_grouped(members, groups), sources))
     while True:
         placed = cut_lineage(_grouped(members, groups))
         if placed.isEmpty():
             return groups
-        order = Window.partitionBy("band").orderBy(F.xxhash64("text_key"), "text_key")
+        order = Window.partitionBy("band").orderBy("size", "group", "text_key")
         centres = cut_lineage(placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= ROUND_CENTRES)
-                              .select("band", F.col("text_key").alias("centre"), F.col("group").alias("own")))
-        pairs = placed.join(centres, "band").where("group != own").select(
-            F.greatest("text_key", "centre").alias("a"), F.least("text_key", "centre").alias("b")).distinct()
-        links = links.unionByName(_compare(pairs, sources).where(F.col("distance") <= FAR).select("a", "b"))
-        groups = connected_components(links)
-        members = placed.join(centres.select("band", F.col("centre").alias("text_key")), ["band", "text_key"],
-                              "left_anti").select("band", "text_key")
+                              .select("band", F.struct("group", *MEMBER[1:]).alias("centre")))
+        pairs = placed.join(centres, "band").where((F.col("group") != F.col("centre.group")) & _may_be_alike()).select(
+            F.greatest("text_key", "centre.text_key").alias("a"), F.least("text_key", "centre.text_key").alias("b")).distinct()
+        found = _compare(pairs, sources).where(F.col("distance") <= FAR).select("a", "b")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = connected_components(links)
+        members = placed.join(centres.select("band", "centre.text_key"), ["band", "text_key"], "left_anti").select(*MEMBER)
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -237,7 +255,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
                           .select("text_key", "text"))
     compared = _compare(pairs, sources)
     links = compared.where(F.col("distance") <= FAR).select("a", "b")
-    groups = _link_rest(members.select("band", "text_key"), sources, links, connected_components(links))
+    placed = members.join(compared.select(F.col("a").alias("text_key"), F.col("b").alias("centre"), "distance"),
+                          ["text_key", "centre"]).select("band", "text_key", "distance")
+    groups = _link_rest(placed, sources, links, connected_components(links))
     classed = signed.select("id", "text_key").join(groups, signed["text_key"] == groups["node"], "left") \
         .select("id", "text_key", F.coalesce("component", "text_key").alias("component"))
     lowest = classed.groupBy("component").agg(F.min("id").alias("class_id"))
