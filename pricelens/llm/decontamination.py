@@ -23,8 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.memory import releasing
 from pricelens.llm.text_columns import add_text_column, free_name
-from pricelens.llm.words import Words, find_words, lower_case, rows_of, text_slices
+from pricelens.llm.words import Words, find_words, lower_case, rows_of, shingles, text_slices
 
 #: Words of a passage; the next one begins half-way.
 PASSAGE_WORDS = 12
@@ -34,7 +35,7 @@ RANK = 512
 NEAR = 0.5
 #: Share of an item's words, in order, that a text must have: surely copied, or copied if the answer is there too.
 COPIED, REWORDED = 0.8, 0.6
-#: Shorter items occur by chance and are not looked for.
+#: Shorter items have too few words to be reworded; they are found word for word.
 ITEM_WORDS = 8
 #: Items looked for in one pass over the documents.
 BLOCK_ITEMS = 2000
@@ -55,7 +56,7 @@ class Space(NamedTuple):
 class Index(NamedTuple):
     """A block of the benchmark, ready for search."""
 
-    ids: pa.Array
+    rows: list[int]
     items: list[np.ndarray]
     answers: list[np.ndarray]
     vocabulary: np.ndarray
@@ -98,6 +99,7 @@ def _marks(vocabulary: np.ndarray) -> np.ndarray:
 
 def _document_counts(docs: DataFrame, text: str, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each word of the vocabulary occurs, and the number of documents."""
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, found, rows = _marks(vocabulary), np.zeros(len(vocabulary), np.int64), 0
         for batch in batches:
@@ -138,6 +140,7 @@ def latent_axes(passages: DataFrame, weights: np.ndarray, rank: int) -> np.ndarr
     """
     axes = np.linalg.qr(np.random.default_rng(5).standard_normal((len(weights), rank)))[0].astype(np.float32)
     for _ in range(3):
+        @releasing
         def multiply(batches: Iterator[pa.RecordBatch], q: np.ndarray = axes) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(q)
             for batch in batches:
@@ -161,7 +164,7 @@ def build_index(docs: DataFrame, text: str, items: pa.Table) -> Index | None:
     used = [i for i, w in enumerate(words) if len(w) >= ITEM_WORDS]
     if not used:
         return None
-    items, words, answers = items.take(used), [words[i] for i in used], [answers[i] for i in used]
+    words, answers = [words[i] for i in used], [answers[i] for i in used]
     vocabulary = np.unique(np.concatenate(words))
     counts, total = _document_counts(docs, text, vocabulary)
     weights = np.log((total + 1) / (counts + 0.5)).clip(0.05).astype(np.float32)
@@ -169,7 +172,7 @@ def build_index(docs: DataFrame, text: str, items: pa.Table) -> Index | None:
     places = [np.searchsorted(vocabulary, words[i][s:s + PASSAGE_WORDS]) for s, i in zip(start, owner)]
     spaces = [_space(docs.sparkSession, places[i:i + RANK], owner[i:i + RANK], weights)
               for i in range(0, len(places), RANK)]
-    return Index(items["id"].combine_chunks(), words, answers, vocabulary, weights, float(np.log(total + 1)), spaces)
+    return Index(used, words, answers, vocabulary, weights, float(np.log(total + 1)), spaces)
 
 
 def _space(spark: SparkSession, passages: list[np.ndarray], owner: np.ndarray, weights: np.ndarray) -> Space:
@@ -238,8 +241,12 @@ def _candidates(index: Index, words: Words, marks: np.ndarray) -> Iterator[tuple
                 yield int(text[part[i]]), int(start[part[i]]), int(space.owner[passage])
 
 
-def find_leaks(column: pa.Array, index: Index) -> list[dict[int, float]]:
-    """For each text, the items that it contains and the share of their words."""
+def find_leaks(column: pa.Array, index: Index | None, short: dict) -> list[dict[int, float]]:
+    """For each text, the rows of the items that it contains and the share of their words."""
+    if index is None:
+        out = [{} for _ in column]
+        add_short_leaks(column, short, out)
+        return out
     marks, out = _marks(index.vocabulary), []
     for lo, hi, data, bounds in text_slices(column):
         words = find_words(lower_case(data), bounds)
@@ -249,18 +256,44 @@ def find_leaks(column: pa.Array, index: Index) -> list[dict[int, float]]:
                 share = _share(index, item, words.hashes[words.first[text]:words.first[text + 1]], start)
                 if share > found[text].get(item, 0):
                     found[text][item] = share
-        out += found
+        out += [{index.rows[item]: share for item, share in x.items()} for x in found]
+    add_short_leaks(column, short, out)
     return out
 
 
+def short_items(column: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Items of fewer than ``ITEM_WORDS`` words, by their number: sorted hashes of their words, and their rows."""
+    found: dict[int, list[tuple[int, int]]] = {}
+    for lo, _, data, bounds in text_slices(column):
+        words = find_words(lower_case(data), bounds)
+        length = np.diff(words.first)
+        for n in range(1, ITEM_WORDS):
+            hashes, row = shingles(words, n)
+            found.setdefault(n, []).extend((int(h), int(r) + lo) for h, r in zip(hashes, row) if length[r] == n)
+    return {n: (np.array([h for h, _ in sorted(pairs)], np.uint64), np.array([r for _, r in sorted(pairs)]))
+            for n, pairs in found.items() if pairs}
+
+
+def add_short_leaks(column: pa.Array, short: dict[int, tuple[np.ndarray, np.ndarray]], found: list[dict]) -> None:
+    """Add to the leaks of each text the short items that it contains word for word."""
+    for lo, _, data, bounds in text_slices(column) if short else ():
+        words = find_words(lower_case(data), bounds)
+        for n, (known, item) in short.items():
+            hashes, row = shingles(words, n)
+            first, end = (np.searchsorted(known, hashes, side) for side in ("left", "right"))
+            for i in np.flatnonzero(end > first):
+                found[lo + row[i]].update(dict.fromkeys(item[first[i]:end[i]].tolist(), 1.0))
+
+
 def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                          keep: list[str] | None = None, item_id: str = "item_id") -> DataFrame:
     """Add ``leaks``: the benchmark items found in each text, with the share of their words.
 
     ``benchmark`` has an id, ``text`` and, if known, ``answer``; without it, the last
     five words stand for the answer of a reworded item. Whole texts are searched.
-    Null and empty texts have no leaks; nor have items of under ``ITEM_WORDS``
-    words or without text. Items with equal text are all reported. Returns all
+    Items of under ``ITEM_WORDS`` words are found word for word only. Null and empty
+    texts have no leaks, nor have items without words. Items with equal text are all
+    reported. Returns all
     columns of ``docs``, or those named in ``keep``; a column called ``leaks`` is
     replaced.
     """
@@ -272,12 +305,14 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "tex
     keep = [c for c in (docs.columns if keep is None else keep) if c != "leaks"]
     out, found = docs, []
     for block in range(blocks):
-        index = build_index(docs, text, items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow())
-        if index:
+        own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
+        ids, index = own["id"].combine_chunks(), build_index(docs, text, own)
+        short = short_items(own["text"].combine_chunks())
+        if index or short:
             found.append(free_name(docs, f"_leaks{block}"))
             last = [*dict.fromkeys([*keep, text, *found[:-1]])]
-            out = add_text_column(out, text, found[-1], kind, lambda index=index: lambda column: [
-                [{"item_id": index.ids[i].as_py(), "share": s} for i, s in sorted(x.items())]
-                for x in find_leaks(column, index)], last)
+            out = add_text_column(out, text, found[-1], kind, lambda ids=ids, index=index, short=short: lambda column: [
+                [{"item_id": ids[i].as_py(), "share": s} for i, s in sorted(x.items())]
+                for x in find_leaks(column, index, short)], last)
     leaks = F.concat(*found) if found else F.array().cast(kind)
     return out.select(*[F.col(f"`{c}`") for c in keep], leaks.alias("leaks"))

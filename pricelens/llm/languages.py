@@ -121,30 +121,33 @@ def language_guesser(model: tuple[Machines, list[Machines]]) -> Callable[[pa.Arr
     return guess
 
 
-def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang") -> tuple[Machines, list[Machines]]:
+def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang") -> tuple[Machines, list[Machines]] | None:
     """Learn from texts with a known language: an even sample of at most
-    ``SAMPLE_PER_LANGUAGE`` texts each, none over ``SAMPLE_TEXT_CHARS`` long."""
+    ``SAMPLE_PER_LANGUAGE`` texts each, none over ``SAMPLE_TEXT_CHARS`` long. None if there is no such text."""
     rows = labelled.select(labelled[f"`{text}`"].cast("string").alias("text"), labelled[f"`{language}`"].alias("lang")) \
         .where((F.length("text") <= SAMPLE_TEXT_CHARS) & F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     sample = even_sample(rows, "lang", SAMPLE_PER_LANGUAGE).toArrow().combine_chunks() \
         .sort_by([("text", "ascending"), ("lang", "ascending")])
     if not sample.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     return fit(pa.concat_arrays(sample["text"].chunks), np.array(sample["lang"].to_pylist(), object))
 
 
-def identify_languages(docs: DataFrame, model: tuple[Machines, list[Machines]], text: str = "text",
+def identify_languages(docs: DataFrame, model: tuple[Machines, list[Machines]] | None, text: str = "text",
                        keep: list[str] | None = None) -> DataFrame:
     """Add ``guess``: the ``language`` of each whole text and a ``score`` from 0 to 1.
 
-    A text that is null or has no letter is ``und`` with score 0. Returns all
+    A text that is null or has no letter is ``und`` with score 0; so are all texts
+    without a model. Returns all
     columns of ``docs``, or those named in ``keep``; one called ``guess`` is replaced.
     """
     keep = [c for c in (docs.columns if keep is None else keep) if c != "guess"]
+    unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
+    if model is None:
+        return docs.select(*[F.col(f"`{c}`") for c in keep], unknown.alias("guess"))
     letters = free_name(docs, "_letters")
     marked = docs.withColumn(letters, F.coalesce(docs[f"`{text}`"].cast("string").rlike(r"\p{L}"), F.lit(False)))
     out = add_text_column(marked, text, "guess", "struct<language:string,score:double>",
                           lambda: language_guesser(model), [*keep, letters])
-    unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"))
     return out.select(*[F.col(f"`{c}`") for c in keep],
                       F.when(F.col(letters), F.col("guess")).otherwise(unknown).alias("guess"))

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from pricelens.llm.id_filters import with_possible_match
+from pricelens.llm.memory import releasing
 from pricelens.llm.text_columns import free_name
 from pricelens.llm.words import find_words, lower_case, mix, rows_of, sequence_hashes, text_slices
 from pricelens.session import cut_lineage
@@ -132,6 +134,7 @@ def _runs(found: list[list[tuple[int, int]]]) -> pa.Array:
     return pa.array([[{"first": a, "end": b} for a, b in runs] for runs in found], _RUNS)
 
 
+@releasing
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Id, text and its hash in; id, hash, lines, their words, and runs that repeat within the text out."""
     for batch in batches:
@@ -153,6 +156,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _runs(own)], ["id", "hash", "lines", "sizes", "own"])
 
 
+@releasing
 def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Id, lines and their words in; id and each different fingerprint out."""
     for batch in batches:
@@ -166,6 +170,7 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array(prints[order].view(np.int64))], ["id", "print"])
 
 
+@releasing
 def _grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Id, hash, lines, their words and the lines of an earlier text in; id, hash and repeated runs out."""
     for batch in batches:
@@ -175,6 +180,7 @@ def _grown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _runs(found)], ["id", "hash", "runs"])
 
 
+@releasing
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove runs of lines; the last two columns are the text and its runs."""
     for batch in batches:
@@ -233,8 +239,13 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str
     runs = shared.unionByName(lines.select("id", "hash", F.col("own").alias("runs"))).where("size(runs) > 0") \
         .groupBy(F.col("id").alias(names[0]), F.col("hash").alias(names[1])) \
         .agg(F.flatten(F.collect_list("runs")).alias(names[2]))
-    joined = rows.join(runs, F.col(f"`{id_column}`").eqNullSafe(F.col(names[0])) & (
-        F.xxhash64(f"`{text}`") == F.col(names[1])), "left") \
-        .select(*[f"`{c}`" for c in others], f"`{text}`", names[2])
+    runs = cut_lineage(runs)
+    # most texts have no run; they stay where they are
+    own_hash, touched = F.xxhash64(f"`{text}`"), free_name(docs, "_touched")
+    marked = with_possible_match(rows, [own_hash], runs.select(names[1]), touched)
+    columns = [*[f"`{c}`" for c in others], f"`{text}`", names[2]]
+    joined = marked.where(touched).join(runs, F.col(f"`{id_column}`").eqNullSafe(F.col(names[0])) & (
+        own_hash == F.col(names[1])), "left").select(*columns) \
+        .unionByName(marked.where(~F.col(touched)).withColumn(names[2], F.lit(None).cast(RUNS)).select(*columns))
     return joined.mapInArrow(_cut, rows.schema.add("removed_words", IntegerType())).select(
         *[F.col(f"`{c}`") for c in docs.columns if c != "removed_words"], "removed_words")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
+from pricelens.llm.memory import releasing
 from pricelens.llm.skewed_joins import join_counted
 from pricelens.llm.words import find_words, lower_case, mix, sequence_hashes, shingles, text_slices
 from pricelens.session import cut_lineage
@@ -87,6 +88,7 @@ def _text_keys(data: np.ndarray, bounds: np.ndarray, words) -> np.ndarray:
     return keys.view(np.int64)
 
 
+@releasing
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Id and text in, id, text key and band keys out."""
     for batch in batches:
@@ -126,6 +128,7 @@ def shingle_similarity(a: pa.Array, b: pa.Array) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0)
 
 
+@releasing
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b, a_text, b_text) in, the pairs and their distance out."""
     for batch in batches:
@@ -140,6 +143,7 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        .mapInArrow(_distances, "a long, b long, distance double"))
 
 
+@releasing
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text key, group and text in; text key, group and the text's distinct shingles out."""
     for batch in batches:

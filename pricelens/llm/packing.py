@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
 
+from pricelens.llm.memory import releasing
 from pricelens.llm.ranks import number_rows
 from pricelens.llm.words import CHUNK, Words, find_words, sequence_hashes, text_slices
 from pricelens.session import cut_lineage
@@ -111,6 +112,7 @@ def cut_document(tokens: int) -> list[int]:
 
 def tokenised_pieces(docs: DataFrame, id_column: str, text: str, definition: str) -> DataFrame:
     """The pieces of each document: id, start, length, CRC-32 of the token ids, tokens of the document."""
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
@@ -230,6 +232,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_i
     lengths = np.array([n for n, _ in histogram], np.int64)
     places = _places(lengths, plan_patterns(lengths, np.array([n for _, n in histogram], np.int64)))
 
+    @releasing
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # runs are in order of length, then rank; a rank never reaches the factor
         factor = np.int64(1) << 48

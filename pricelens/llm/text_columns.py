@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from pricelens.llm.memory import releasing
+
 
 def free_name(docs: DataFrame, name: str) -> str:
     """``name``, or one like it that no column of ``docs`` has."""
@@ -31,6 +33,7 @@ def add_text_column(docs: DataFrame, text: str, name: str, kind: str,
     new = StructType.fromDDL(f"`{name}` {kind}").fields[0]
     arrow_type, at = to_arrow_type(new.dataType), sent.index(text)
 
+    @releasing
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:

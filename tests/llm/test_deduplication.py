@@ -120,6 +120,17 @@ def test_benchmark_leaks(spark, odd, empty):
     assert find_benchmark_leaks(odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_short_items_are_found_word_for_word(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 40) + " Who wrote the Large Red-Book? " + prose(rng, 40), "the large book", "Book", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(5, "who wrote the large red book"), (6, "Book."), (7, "large book the"), (8, prose(rng, 20))]
+    for chosen in (items, items[:3]):   # with and without an item that is long enough to be reworded
+        benchmark = spark.createDataFrame(chosen, "item_id long, text string")
+        got = {r.doc_id: sorted(x.item_id for x in r.leaks) for r in find_benchmark_leaks(df, benchmark).collect()}
+        assert got == {0: [5, 6], 1: [6], 2: [6], 3: []}
+
+
 def test_every_copy_of_a_large_benchmark_is_found(spark):
     rng = random.Random(11)
     items = [prose(rng, rng.randint(14, 59)) for _ in range(2000)]

@@ -57,8 +57,9 @@ def test_languages_within_families(spark, odd, empty):
     assert sum(r.guess.language == r.lang for r in got) >= 0.95 * len(got)
     unknown = {r.doc_id for r in identify_languages(odd, model).where("guess.language = 'und'").collect()}
     assert unknown == {0, 1, 2, 3, 10} and identify_languages(empty, model).count() == 0
-    with pytest.raises(ValueError):
-        fit_languages(empty)
+    assert fit_languages(empty) is None
+    nothing = identify_languages(odd, None)
+    assert nothing.where("guess.language = 'und' and guess.score = 0").count() == odd.count()
 
 
 def test_shards_are_even_and_keep_copies_together(spark, odd, empty):
