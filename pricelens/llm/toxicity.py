@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.linear_svm import fit_linear_svm
+from pricelens.llm.memory import release_memory
 from pricelens.llm.samples import even_sample
 from pricelens.llm.text_columns import add_text_column
 from pricelens.llm.words import CHUNK, find_words, lower_case, mix, rows_of, text_slices
@@ -42,6 +43,8 @@ ROUNDS = 5
 FALSE_ALARM = 5
 
 _GAPS = [g for n in (3, 4, 5) for g in product((1, 2), repeat=n) if sum(g) <= n + 1]
+#: Strings scored at once.
+BLOCK_STRINGS = 1 << 15
 _LETTER = np.array([c >= 128 or chr(c).isalpha() for c in range(256)])
 
 
@@ -189,10 +192,17 @@ def _margins(letters: np.ndarray, owner: np.ndarray, strings: int, places: np.nd
 
 
 def _scored(letters: np.ndarray, owner: np.ndarray, strings: int, table: np.ndarray) -> np.ndarray:
-    total = np.zeros(strings)
-    for place, string, weight in _subsequences(letters, owner):
-        total += np.bincount(string, table[place], strings) * weight
-    return (total / _norms(letters, owner, strings)).astype(np.float32)
+    """The margin of each string, some strings at a time, so that memory doesn't grow with their number."""
+    out = [np.zeros(0, np.float32)]
+    for first in range(0, strings, BLOCK_STRINGS):
+        count = min(BLOCK_STRINGS, strings - first)
+        own = slice(*np.searchsorted(owner, [first, first + count]))
+        part, string = letters[own], owner[own] - first
+        total = np.zeros(count)
+        for place, at, weight in _subsequences(part, string):
+            total += np.bincount(at, table[place], count) * weight
+        out.append((total / _norms(part, string, count)).astype(np.float32))
+    return np.concatenate(out)
 
 
 def text_scorer(model: Model) -> Callable[[pa.Array], np.ndarray]:
@@ -240,7 +250,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     rows = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text}`"].cast("string").alias("text"))
     found = rows.where(F.length("text") <= SAMPLE_TEXT_CHARS).join(F.broadcast(sample), "id") \
         .select("text", "label").toArrow().combine_chunks().sort_by([("text", "ascending"), ("label", "ascending")])
-    return fit(pa.concat_arrays([pa.array([], pa.string()), *found["text"].chunks]), found["label"].to_numpy() == 1)
+    texts, toxic = pa.concat_arrays([pa.array([], pa.string()), *found["text"].chunks]), found["label"].to_numpy() == 1
+    del found
+    try:
+        return fit(texts, toxic)
+    finally:
+        release_memory()
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from tokenizers import Tokenizer
 
 from pricelens.llm.languages import fit_languages, identify_languages
