@@ -7,13 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import load_profiles as L
 from ..operators import profiling as P
 from ..operators.features import model_ready_v1, model_ready_v2
 from ..operators.profiling import NUMERIC_DEAL_FEATURES, TEXT_COLUMNS
+from ..operators.request_checks import validate_requests
 from ..session import cut_lineage, job_path
 from ..sources.parquet_sink import write_table
 from .inputs import (CLEANED_ORDER_LINES_SQL, DEAL_ROWS_SQL, SEASONAL_ROWS_SQL, V1_ROWS_SQL, cleaned_lines,
-                     deal_rows, seasonal_rows, v1_rows, with_stage)
+                     deal_rows, seasonal_rows, table, v1_rows, with_stage)
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +114,27 @@ def closed_rate_by_discount_band(spark: SparkSession, data_dir: str) -> DataFram
     return P.closed_rate_by_discount_band(deal_rows(spark, data_dir))
 
 
+def merge_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every numeric deal feature per load month and over all loads.
+
+    The loads' summaries are stored; the overall profile is read from them alone.
+    """
+    path = job_path(spark, "load_profiles", data_dir)
+    rows = deal_rows(spark, data_dir).withColumn(L.LOAD, L.load_month())
+    L.store_loads(L.summarize_loads(rows, NUMERIC_DEAL_FEATURES), path)
+    return L.profile(spark.read.parquet(path))
+
+
+def validate_deal_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every pricing request; those that can't be priced go to a quarantine table."""
+    deals = cut_lineage(deal_rows(spark, data_dir))
+    place = job_path(spark, "validated_requests", data_dir)
+    write_table(validate_requests(table(spark, data_dir, "deal_requests"), deals, P.quantile_range(deals)), f"{place}/all")
+    checked = spark.read.parquet(f"{place}/all")
+    write_table(checked.where("VERDICT = 'incomplete'"), f"{place}/quarantine")
+    return checked.select("REQUEST_ID", "VERDICT", "PROBLEMS")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 # ---------------------------------------------------------------------------
@@ -194,3 +217,25 @@ SELECT PRODUCTLINE, 5 * floor(DISCOUNT_PCT_CLIPPED / 5) AS BAND_LO, count(*) AS
        avg(DEAL_SIZE) AS MEAN_DEAL_SIZE
 FROM deal_rows GROUP BY PRODUCTLINE, 5 * floor(DISCOUNT_PCT_CLIPPED / 5)
 """)
+
+VALIDATE_DEAL_REQUESTS_SQL = f"""
+WITH deal_rows AS ({DEAL_ROWS_SQL}),
+bounds AS ({" UNION ALL ".join(f"""
+  SELECT '{c}' AS c, quantile_cont({c}, 0.01) - 1e-6 AS lo, quantile_cont({c}, 0.99) + 1e-6 AS hi FROM deal_rows"""
+                               for c in ("QUANTITYORDERED", "MSRP", "PRICEEACH", "DISCOUNT_PCT_CLIPPED"))}),
+r AS (SELECT DISTINCT ON (REQUEST_ID) * FROM deal_requests),
+p AS (
+  SELECT REQUEST_ID,
+    concat_ws(',', {", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END"
+                              for c in ("QUANTITYORDERED", "MSRP", "PRICEEACH", "MONTH_ID", "YEAR_ID"))}) AS gaps,
+    concat_ws(',',
+      CASE WHEN PRODUCTLINE IS NULL OR PRODUCTLINE NOT IN (SELECT PRODUCTLINE FROM deal_rows) THEN 'PRODUCTLINE' END,
+      {", ".join(f"CASE WHEN {c} < (SELECT lo FROM bounds WHERE c = '{c}') OR {c} > (SELECT hi FROM bounds WHERE c = '{c}')"
+                 f" THEN '{c}' END" for c in ("QUANTITYORDERED", "MSRP", "PRICEEACH", "DISCOUNT_PCT_CLIPPED"))},
+      CASE WHEN MONTH_ID NOT IN (SELECT MONTH_ID FROM deal_rows) THEN 'MONTH_ID' END,
+      CASE WHEN YEAR_ID < (SELECT min(YEAR_ID) FROM deal_rows) THEN 'YEAR_ID' END) AS oddities
+  FROM r)
+SELECT REQUEST_ID, CASE WHEN gaps <> '' THEN 'incomplete' WHEN oddities <> '' THEN 'unusual' ELSE 'ok' END AS VERDICT,
+       CASE WHEN gaps <> '' THEN gaps ELSE oddities END AS PROBLEMS
+FROM p
+"""
