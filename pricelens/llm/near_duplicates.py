@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
 from pricelens.llm.memory import releasing
-from pricelens.llm.skewed_joins import join_counted
 from pricelens.llm.words import find_words, lower_case, mix, sequence_hashes, shingles, text_slices
 from pricelens.session import cut_lineage
 
@@ -31,10 +30,9 @@ FAR = 1 - SIMILARITY + 1e-9
 #: A pair at the least similarity shares one of the bands with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 #: Texts of a band that are compared with all others there in one round.
-ROUND_CENTRES = 64
-#: What is known of a text in a band: its distance to the band's first centre, and how many of its
-#: shingles other groups share or its own group alone has.
-MEMBER = ("band", "text_key", "distance", "shared", "own")
+ROUND_CENTRES = 256
+#: Places at which the shingles of a text are counted, even or odd. Longer texts only rule out less.
+PARITY_BITS = 1024
 
 
 def _distinct(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,16 +141,30 @@ def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                        .mapInArrow(_distances, "a long, b long, distance double"))
 
 
+def parities(keys: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """For each row, whether an even or odd number of its distinct shingles falls on each of ``PARITY_BITS`` places.
+
+    Shingles that two texts share cancel out, so their parities differ in at most as
+    many places as there are shingles that only one of them has.
+    """
+    place = mix(keys & np.uint64((1 << 42) - 1)) % np.uint64(PARITY_BITS)
+    out = np.zeros(rows * PARITY_BITS // 64, np.uint64)
+    np.bitwise_xor.at(out, row * (PARITY_BITS // 64) + (place >> np.uint64(6)).astype(np.int64),
+                      np.uint64(1) << (place & np.uint64(63)))
+    return out
+
+
 @releasing
-def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text key, group and text in; text key, group and the text's distinct shingles out."""
+def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text key and text in; text key, number of distinct shingles and their parities out."""
     for batch in batches:
-        for lo, hi, data, bounds in text_slices(batch.column(2)):
+        for lo, hi, data, bounds in text_slices(batch.column(1)):
             keys, row, _ = _distinct(*shingles(find_words(lower_case(data), bounds), SHINGLE_WORDS))
-            first = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=hi - lo))]).astype(np.int32)
-            found = pa.ListArray.from_arrays(pa.array(first), pa.array((keys & np.uint64((1 << 42) - 1)).astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([*(c.slice(lo, hi - lo) for c in batch.columns[:2]), found],
-                                             ["text_key", "group", "shingles"])
+            first = np.arange(hi - lo + 1, dtype=np.int32) * (PARITY_BITS // 64)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(lo, hi - lo), pa.array(np.bincount(row, minlength=hi - lo)),
+                pa.ListArray.from_arrays(pa.array(first), pa.array(parities(keys, row, hi - lo).view(np.int64)))],
+                ["text_key", "shingles", "parities"])
 
 
 def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -164,37 +176,16 @@ def _grouped(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(sizes.join(several, "band"), ["band", "group"])
 
 
-def _undecided(members: DataFrame, sources: DataFrame) -> DataFrame:
-    """Those members that may still be like a text of another group.
-
-    A text shares with another group at most the shingles that occur outside its own.
-    If these are too few for the least similarity, no comparison is needed.
-    """
-    texts = members.select("text_key", "group").distinct()
-    shingled = cut_lineage(texts.join(sources, "text_key").select("text_key", "group", "text")
-                           .mapInArrow(_shingled, "text_key long, group long, shingles array<long>"))
-    rows = shingled.select("text_key", "group", F.explode("shingles").alias("shingle"))
-    abroad = cut_lineage(rows.groupBy("shingle").agg(
-        F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("n"))
-        .where("least < most").select("shingle", "n"))
-    total = shingled.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
-    shared = join_counted(rows.select("text_key", "shingle"), abroad, "shingle", "n", total) \
-        .groupBy("text_key").agg(F.count("*").alias("shared"))
-    near = shared.join(shingled, "text_key").select("text_key", "shared", (F.size("shingles") - F.col("shared")).alias("own")) \
-        .where(F.col("shared") >= (1 - FAR) * (F.col("shared") + F.col("own")))
-    return members.join(near, "text_key").select(*MEMBER)
-
-
 def _may_be_alike() -> Column:
     """Whether a member and a centre can reach the least similarity, by what is known of each alone.
 
-    They have at most the lesser ``shared`` in common and at least the shingles of
-    their ``own`` groups apart. Distances to the band's first centre obey the triangle
-    inequality.
+    Both bounds are exact: distances to the band's first centre obey the triangle
+    inequality, and parities never differ in more places than the texts in shingles.
     """
-    common = F.least("shared", "centre.shared")
-    apart = F.col("shared") + F.col("own") + F.col("centre.shared") + F.col("centre.own") - common
-    return (F.abs(F.col("distance") - F.col("centre.distance")) <= FAR) & (common >= (1 - FAR) * apart)
+    apart = sum((F.bit_count(F.col("parities")[i].bitwiseXOR(F.col("centre.parities")[i]))
+                 for i in range(PARITY_BITS // 64)), F.lit(0))
+    most = FAR / (2 - FAR) * (F.col("shingles") + F.col("centre.shingles"))
+    return (F.abs(F.col("distance") - F.col("centre.distance")) <= FAR) & (apart <= most)
 
 
 def _link_rest(members: DataFrame, sources: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -205,21 +196,25 @@ def _link_rest(members: DataFrame, sources: DataFrame, links: DataFrame, groups:
     ends when no band holds two groups, so every two texts of a band are compared or
     joined through others.
     """
-    members = cut_lineage(_undecided(_grouped(members, groups), sources))
-    while True:
-        placed = cut_lineage(_grouped(members, groups))
-        if placed.isEmpty():
-            return groups
+    placed = cut_lineage(_grouped(members, groups))
+    sketches = cut_lineage(placed.select("text_key").distinct().join(sources, "text_key").select("text_key", "text")
+                           .mapInArrow(_sketched, "text_key long, shingles long, parities array<long>"))
+    while not placed.isEmpty():
         order = Window.partitionBy("band").orderBy("size", "group", "text_key")
-        centres = cut_lineage(placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= ROUND_CENTRES)
-                              .select("band", F.struct("group", *MEMBER[1:]).alias("centre")))
-        pairs = placed.join(centres, "band").where((F.col("group") != F.col("centre.group")) & _may_be_alike()).select(
-            F.greatest("text_key", "centre.text_key").alias("a"), F.least("text_key", "centre.text_key").alias("b")).distinct()
+        first = placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= ROUND_CENTRES)
+        centres = cut_lineage(first.join(sketches, "text_key").select(
+            "band", F.struct("group", "text_key", "distance", "shingles", "parities").alias("centre")))
+        pairs = placed.join(sketches, "text_key").join(centres, "band") \
+            .where((F.col("group") != F.col("centre.group")) & _may_be_alike()).select(
+                F.greatest("text_key", "centre.text_key").alias("a"), F.least("text_key", "centre.text_key").alias("b")).distinct()
         found = _compare(pairs, sources).where(F.col("distance") <= FAR).select("a", "b")
         if not found.isEmpty():
             links = links.unionByName(found)
             groups = connected_components(links)
-        members = placed.join(centres.select("band", "centre.text_key"), ["band", "text_key"], "left_anti").select(*MEMBER)
+        members = placed.join(centres.select("band", "centre.text_key"), ["band", "text_key"], "left_anti") \
+            .select("band", "text_key", "distance")
+        placed = cut_lineage(_grouped(members, groups))
+    return groups
 
 
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -234,11 +229,11 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text: str
 
     Copies are collapsed first, so a large group of them costs one row. Within a
     band, each text is compared with the band's centre, the text that shares most
-    bands with others: mostly what the others are copies of. Of the texts that are
-    still apart, most have too few shingles in common with any other group. The rest
-    are compared with further centres, round by round, until every two texts of a band
-    are compared or in one group. So all texts that share a band and are alike end in
-    one class, and no round compares more than a few centres with each text.
+    bands with others: mostly what the others are copies of. The texts that are still
+    apart meet further centres, round by round, until every two texts of a band are
+    compared or in one group. A short sketch of each text rules out most of these pairs
+    exactly, so that few texts are fetched and compared. So all texts that share a band
+    and are alike end in one class.
     """
     rows = docs.select(docs[f"`{id_column}`"].alias("id"), docs[f"`{text}`"].cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()

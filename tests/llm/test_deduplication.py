@@ -10,7 +10,7 @@ import numpy as np
 from pricelens.llm.components import connected_components
 from pricelens.llm.decontamination import common_subsequence, find_benchmark_leaks
 from pricelens.llm.line_dedup import remove_repeated_lines
-from pricelens.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes, signatures
+from pricelens.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes, parities, signatures
 
 
 def prose(rng, words):
@@ -149,3 +149,16 @@ def test_common_subsequence():
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
         assert common_subsequence(a, b) == table[-1, -1]
+
+
+def test_parities_never_differ_more_than_the_texts():
+    """The sketch may let a pair through, but never rules out one that is alike."""
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 40, 900, 5000):
+        shared = rng.integers(0, 1 << 42, size, np.uint64)
+        sets = [np.unique(np.concatenate([shared, rng.integers(0, 1 << 42, n, np.uint64)])) for n in (size // 9, 3)]
+        row = np.repeat([0, 1], [len(s) for s in sets])
+        a, b = parities(np.concatenate(sets), row, 2).reshape(2, -1)
+        apart = len(np.setxor1d(*sets))
+        differ = int(np.bitwise_count(a ^ b).sum())
+        assert differ <= apart and (apart > 100 or differ >= 0.8 * apart)
