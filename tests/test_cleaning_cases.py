@@ -101,3 +101,12 @@ def test_cleaning_plan_stays_on_the_jvm(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
+
+
+def test_deal_rows_clean_only_what_they_read(spark):
+    """Phones and places are not looked up for jobs that do not read them."""
+    from table_checks import data_dir
+    from pricelens.plans.inputs import deal_rows
+
+    plan = deal_rows(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan") == 1

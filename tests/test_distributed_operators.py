@@ -111,3 +111,21 @@ def test_ranks_hold_on_many_rows_with_more_columns(spark, reuse):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_split_computes_its_rows_once(spark):
+    """The rows of a split may come from a long plan, so it runs once; the counts per label stay exact."""
+    from pricelens.operators.sampling import stratified_split
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+
+    rows = spark.range(3000).selectExpr("id", "int(id % 3) AS label")
+    split = stratified_split(rows.mapInArrow(counted, rows.schema), "label", 0.2, 7, ["id"])
+    got = {(r.label, r.SPLIT): r["count"] for r in split.groupBy("label", "SPLIT").count().collect()}
+    assert got == {(k, part): n for k in (0, 1, 2) for part, n in (("test", 200), ("train", 800))}
+    assert seen.value == 3000
