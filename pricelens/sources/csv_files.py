@@ -48,16 +48,24 @@ def write_csv(df: DataFrame, path: str, encoding: str = UTF_8) -> None:
 _EMPTY = "\x00"
 
 
+def _spans_lines(spark: SparkSession, path: str | list[str]) -> bool:
+    """Whether a quoted field holds a line break: the line where it starts has an odd number of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_text(spark: SparkSession, path: str | list[str], columns: list[str], encoding: str = UTF_8,
                   check_header: bool = True) -> DataFrame:
     """Read a headered CSV with every column as text (declared, never inferred).
 
     A quoted empty field is an empty text and an unquoted one is null. Without
     ``check_header``, ``columns`` count by position whatever the header says.
+    Large files are divided among tasks, unless a field holds a line break.
     """
+    whole_files = encoding not in (LATIN_1, UTF_8) or _spans_lines(spark, path)
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     return (spark.read.schema(schema).options(**_CSV_OPTIONS).option("encoding", encoding)
-            .option("nullValue", "").option("emptyValue", _EMPTY).option("enforceSchema", str(not check_header).lower())
+            .option("multiLine", str(whole_files).lower()).option("nullValue", "").option("emptyValue", _EMPTY).option("enforceSchema", str(not check_header).lower())
             .csv(path)).select(*[F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in columns])
 
 

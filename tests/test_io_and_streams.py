@@ -170,3 +170,21 @@ def test_a_batch_never_reads_what_was_written(spark, landing):
     got = S.written_rows(spark, f"{work}/first").unionByName(S.written_rows(spark, f"{work}/second"))
     expected = cleaned_lines(spark, data_dir("sf0.001"))
     assert got.select(*CLEANED_COLUMNS).exceptAll(expected).count() == 0 and got.count() == expected.count()
+
+
+def test_large_csv_files_are_divided_unless_a_field_has_a_line_break(spark, tmp_path):
+    """The texts are made up; both ways of reading give back what was written."""
+    from pricelens.sources.csv_files import read_typed_csv, write_csv
+
+    plain = [(i, f'caf\u00e9 "{i}", x') for i in range(3000)]
+    for name, rows, divided in (("plain", plain, True), ("lf", [*plain, (3000, "two\nlines")], False),
+                                ("cr", [*plain, (3000, "two\rlines")], False)):
+        df = spark.createDataFrame(rows, "id long, text string")
+        write_csv(df.coalesce(1), str(tmp_path / name), "ISO-8859-1")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        try:
+            back = read_typed_csv(spark, str(tmp_path / name), df.schema, "ISO-8859-1")
+            assert sorted(map(tuple, back.collect())) == rows
+            assert (back.rdd.getNumPartitions() > 1) == divided
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
