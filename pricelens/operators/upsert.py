@@ -21,8 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-from ..sources.parquet_sink import finished_parts
+from ..session import fresh_path
+from ..sources.parquet_sink import finished_parts, write_table
 
 KEY = ("ORDERNUMBER", "ORDERLINENUMBER")
 VERSION = "LOADED_AT"
@@ -55,10 +55,14 @@ class VersionLog:
     def merge(self, load: DataFrame) -> None:
         """Append the load's versions that are newer than the stored ones.
 
-        The load is stored first; of the log, only its ranges of order numbers are read.
+        The first load is written as it comes. A later one is stored beside the log first,
+        since it is read twice; of the log, only its ranges of order numbers are read.
         """
-        incoming = cut_lineage(latest_versions(load).withColumn(RANGE, self._range()))
+        incoming = latest_versions(load).withColumn(RANGE, self._range())
         if self.exists():
+            path = fresh_path(self.spark, "loads", "load")
+            write_table(incoming, path)
+            incoming = self.spark.read.schema(incoming.schema).parquet(path)
             stored = self._stored_ranges(incoming).groupBy(RANGE, *KEY).agg(F.max(VERSION).alias("_stored"))
             incoming = (incoming.join(stored, [RANGE, *KEY], "left")
                         .where(F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored")))

@@ -188,3 +188,21 @@ def test_large_csv_files_are_divided_unless_a_field_has_a_line_break(spark, tmp_
             assert (back.rdd.getNumPartitions() > 1) == divided
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_first_load_is_written_only_once(spark, tmp_path, monkeypatch):
+    """Only a load that is compared with earlier ones is stored beside the log."""
+    from pricelens.operators import upsert
+
+    stored = []
+    monkeypatch.setattr(upsert, "fresh_path", lambda *parts: stored.append(str(tmp_path / f"load{len(stored)}")) or stored[-1])
+    log = upsert.VersionLog(spark, str(tmp_path / "log"))
+    load = spark.sql("SELECT id AS ORDERNUMBER, 1 AS ORDERLINENUMBER, timestamp'2024-01-01' AS LOADED_AT, 'a' AS STATUS "
+                     "FROM range(5)")
+    log.merge(load)
+    assert not stored
+    log.merge(load.where("ORDERNUMBER > 2").selectExpr("ORDERNUMBER", "ORDERLINENUMBER",
+                                                       "LOADED_AT + INTERVAL 1 DAY AS LOADED_AT", "'b' AS STATUS"))
+    assert len(stored) == 1
+    assert sorted((r.ORDERNUMBER, r.STATUS) for r in log.current().collect()) == [
+        (0, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "b")]
