@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators import sampling as S
+from pricelens.operators.profiling import histograms
 from pricelens.operators.quantiles import approx_quantiles, exact_quantiles
 
 PROBS = (0.0, 0.01, 0.25, 0.33, 0.5, 0.66, 0.99, 1.0)
@@ -129,3 +130,12 @@ def test_split_computes_its_rows_once(spark):
     got = {(r.label, r.SPLIT): r["count"] for r in split.groupBy("label", "SPLIT").count().collect()}
     assert got == {(k, part): n for k in (0, 1, 2) for part, n in (("test", 200), ("train", 800))}
     assert seen.value == 3000
+
+
+def test_histogram_of_many_bins_counts_the_edges_at_or_below_each_value(spark):
+    # made-up values; every fourth lies on an edge of a bin
+    values = [i * 0.25 for i in range(12_001)] + [3000.0, 17.3]
+    bins = 3000
+    got = {r.BIN: r.COUNT for r in histograms(spark.createDataFrame([(v,) for v in values], "x double"), ["x"], bins).collect()}
+    edges = np.array([i * (3000.0 / bins) for i in range(1, bins)])
+    assert [got[i] for i in range(bins)] == np.bincount(np.searchsorted(edges, values, side="right"), minlength=bins).tolist()
