@@ -7,7 +7,6 @@ once for every discount, and the result is the same.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -20,8 +19,7 @@ from .training import score_deals
 
 def split_thresholds(model: PipelineModel, feature: int) -> list[float]:
     """The values at which the trees split on one feature, given by its place in the features."""
-    found = re.findall(rf"If \(feature {feature} <= (\S+)\)", model.stages[-1].toDebugString)
-    return sorted({float(value) for value in found})
+    return model.stages[-1].thresholds(feature)
 
 
 def discount_intervals(thresholds: Sequence[float], grid=RECOMMEND_GRID) -> list[list[float]]:

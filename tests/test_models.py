@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir
 from pricelens.operators import training as TR
+from pricelens.operators.boosted_trees import TreeBooster
 from pricelens.plans import encoding_jobs, model_jobs
 from pricelens.plans.inputs import seasonal_rows, v1_rows
 
@@ -114,3 +115,30 @@ def test_discount_elasticity_matches_finite_differences(spark):
             close_probability_at(scorer, F.lit(r.DISCOUNT_MEDIAN))).first()
         assert mid == pytest.approx(r.P_CLOSED, rel=1e-12)
         assert r.SLOPE_PER_POINT == pytest.approx((up - down) / (2 * h), rel=1e-5, abs=1e-12)
+
+
+def test_boosted_trees_equal_mllibs(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    # made-up deals whose features have few values, so that both trainers choose among the same cuts
+    n = 3000
+    deals = spark.range(n, numPartitions=3).select(
+        F.lit("Planes").alias("LINE"), *[F.floor(F.pmod(F.xxhash64("id", F.lit(i)), F.lit(20 + i))).cast("double").alias(f"X{i}")
+                                         for i in range(3)], F.rand(7).alias("_noise")) \
+        .withColumn("CLOSED", (F.col("X0") + F.col("X1") * F.col("_noise") > 20).cast("int")).persist()
+    model, _ = TR.fit_gbt(deals, ["X0", "X1", "X2"], "LINE", "CLOSED", trees=12)
+    ours = np.array([r.P_CLOSED for r in TR.score_deals(model, deals).orderBy("X0", "X1", "X2", "_noise").collect()])
+    assembled = VectorAssembler(inputCols=["X0", "X1", "X2"], outputCol="features").transform(deals)
+    theirs = GBTClassifier(labelCol="CLOSED", maxIter=12, maxDepth=3, stepSize=0.1).fit(assembled).transform(assembled)
+    theirs = np.array([r.p for r in theirs.orderBy("X0", "X1", "X2", "_noise").select(
+        vector_to_array("probability")[1].alias("p")).collect()])
+    assert len(ours) == n and np.abs(ours - theirs).max() < 1e-6
+    deals.unpersist()
+
+
+def test_boosting_stores_a_byte_for_each_feature_of_a_row(spark):
+    rows = spark.range(500, numPartitions=2).select(F.array(F.col("id").cast("double"), F.lit(1.0)).alias("x"), F.lit(1.0).alias("y"))
+    sizes = TreeBooster._in_bins(rows, [[99.0, 199.0], [0.5]]).selectExpr("sum(length(x))", "sum(length(y))").first()
+    assert tuple(sizes) == (1000, 500)
