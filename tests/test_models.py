@@ -142,3 +142,13 @@ def test_boosting_stores_a_byte_for_each_feature_of_a_row(spark):
     rows = spark.range(500, numPartitions=2).select(F.array(F.col("id").cast("double"), F.lit(1.0)).alias("x"), F.lit(1.0).alias("y"))
     sizes = TreeBooster._in_bins(rows, [[99.0, 199.0], [0.5]]).selectExpr("sum(length(x))", "sum(length(y))").first()
     assert tuple(sizes) == (1000, 500)
+
+
+def test_logistic_loss_adds_up_all_parts(spark):
+    from pricelens.operators.logistic import summed_loss
+
+    # made-up rows, one with a gap
+    rows = spark.createDataFrame([([1.0, 2.0], 0), ([0.5, -1.0], 2), ([float("nan"), 1.0], 1)], "x array<double>, y int")
+    loss, gradient, curvature = summed_loss(rows.repartition(3), np.zeros((3, 3)))
+    assert loss == pytest.approx(2 * np.log(3)) and np.allclose(curvature, curvature.T)
+    assert gradient == pytest.approx([1 / 3 * 1.5 - 1, 1 / 3 - 2, -1 / 3, 0.5, 1 / 3, 2 / 3, 0, 4 / 3, -1 / 3])
