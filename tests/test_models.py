@@ -152,3 +152,13 @@ def test_logistic_loss_adds_up_all_parts(spark):
     loss, gradient, curvature = summed_loss(rows.repartition(3), np.zeros((3, 3)))
     assert loss == pytest.approx(2 * np.log(3)) and np.allclose(curvature, curvature.T)
     assert gradient == pytest.approx([1 / 3 * 1.5 - 1, 1 / 3 - 2, -1 / 3, 0.5, 1 / 3, 2 / 3, 0, 4 / 3, -1 / 3])
+
+
+def test_logistic_optimum_takes_few_passes(spark, monkeypatch):
+    from pricelens.operators import logistic
+
+    passes = []
+    count = logistic.summed_loss
+    monkeypatch.setattr(logistic, "summed_loss", lambda *a: passes.append(1) or count(*a))
+    model_jobs.train_status_logit(spark, data_dir("sf0.001"))
+    assert 2 <= len(passes) <= 12
