@@ -231,7 +231,10 @@ def train_status_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _newest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal rows that are the newest version of their order line."""
-    return model_ready_v2(latest_versions(cleaned_lines(spark, data_dir)), buckets=False)
+    # a version is kept as a whole, so only what deal rows need is cleaned and compared
+    lines = cleaned_lines(spark, data_dir).select(*KEY, "ORDERDATE", "YEAR_ID", "MONTH_ID", "QTR_ID", CATEGORY,
+                                                  "QUANTITYORDERED", "MSRP", "PRICEEACH", "STATUS")
+    return model_ready_v2(latest_versions(lines), buckets=False)
 
 
 def _close_test_losses(test: DataFrame, model: PipelineModel, deployed: LinearScorer) -> dict[str, float]:

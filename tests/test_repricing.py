@@ -83,3 +83,8 @@ def test_bucketed_tables_join_without_a_shuffle(spark, tmp_path):
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.MODEL, r.ORDERLINENUMBER, r.OUTCOME, r.SIZE) for r in joined.collect()) == [
         ("close_gbt", 1, 1, 6.0), ("close_gbt", 2, None, None), ("other", 1, None, 6.0)]
+
+
+def test_newest_deals_clean_only_what_they_read(spark):
+    plan = model_jobs._newest_deals(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "PHONE" not in plan.split("Relation")[0] and "LATITUDE" not in plan
