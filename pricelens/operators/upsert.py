@@ -55,11 +55,15 @@ class VersionLog:
     def merge(self, load: DataFrame) -> None:
         """Append the load's versions that are newer than the stored ones.
 
-        The first load is written as it comes. A later one is stored beside the log first,
+        The first load is written as it comes: its rows are brought together by range once,
+        both to compare and to write them. A later one is stored beside the log first,
         since it is read twice; of the log, only its ranges of order numbers are read.
         """
-        incoming = latest_versions(load).withColumn(RANGE, self._range())
-        if self.exists():
+        incoming = load.withColumn(RANGE, self._range())
+        if not self.exists():
+            self._append(latest_versions(incoming.repartition(RANGE), (RANGE, *KEY)), 0)
+        else:
+            incoming = latest_versions(incoming)
             path = fresh_path(self.spark, "loads", "load")
             write_table(incoming, path)
             incoming = self.spark.read.schema(incoming.schema).parquet(path)
@@ -67,7 +71,7 @@ class VersionLog:
             incoming = (incoming.join(stored, [RANGE, *KEY], "left")
                         .where(F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored")))
                         .drop("_stored"))
-        self._write(incoming, self._generations()[-1] if self.exists() else 0)
+            self._write(incoming, self._generations()[-1])
 
     def _stored_ranges(self, load: DataFrame) -> DataFrame:
         """The log's rows in the ranges of a load, which are few."""
@@ -84,7 +88,11 @@ class VersionLog:
 
     def _write(self, rows: DataFrame, generation: int) -> None:
         """Append rows to a generation, each range's in one file."""
-        rows.repartition(RANGE).write.mode("append").partitionBy(RANGE).parquet(f"{self.path}/generation={generation}")
+        self._append(rows.repartition(RANGE), generation)
+
+    def _append(self, rows: DataFrame, generation: int) -> None:
+        """Append rows that are partitioned by range."""
+        rows.write.mode("append").partitionBy(RANGE).parquet(f"{self.path}/generation={generation}")
 
     def _generations(self) -> list[int]:
         """Complete generations, oldest first."""
@@ -94,8 +102,16 @@ class VersionLog:
         return self.spark.read.parquet(f"{self.path}/generation={self._generations()[-1]}")
 
     def current(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current table: the latest stored version of every key."""
+        """The current table: the latest stored version of every key.
+
+        Only the keys with several versions are sought and stored, so the log's rows need
+        no shuffle while those are few, or none.
+        """
         log = self._log().drop(RANGE)
-        if columns:
-            log = log.select(*columns)
-        return latest_versions(log)
+        newest = log.groupBy(*KEY).agg(F.max(VERSION).alias("_newest"), F.count(F.lit(1)).alias("_versions"))
+        path = fresh_path(self.spark, "loads", "replaced")
+        write_table(newest.where("_versions > 1").drop("_versions"), path)
+        replaced = self.spark.read.schema(newest.drop("_versions").schema).parquet(path)
+        if not replaced.isEmpty():
+            log = log.join(replaced, list(KEY), "left").where(F.col("_newest").isNull() | (F.col(VERSION) == F.col("_newest")))
+        return log.select(*(columns or [c for c in log.columns if c != "_newest"]))

@@ -206,3 +206,14 @@ def test_first_load_is_written_only_once(spark, tmp_path, monkeypatch):
     assert len(stored) == 1
     assert sorted((r.ORDERNUMBER, r.STATUS) for r in log.current().collect()) == [
         (0, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "b")]
+
+
+def test_current_table_of_a_first_load_needs_no_shuffle(spark, tmp_path):
+    lines = spark.createDataFrame([(1, 1, 5), (1, 1, 7), (2, 1, 5)], "ORDERNUMBER long, ORDERLINENUMBER int, LOADED_AT int")
+    log = VersionLog(spark, str(tmp_path / "log"))
+    log.merge(lines)
+    current = log.current()
+    assert "Exchange" not in current._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, current.collect())) == [(1, 1, 7), (2, 1, 5)]
+    log.merge(lines.limit(1).replace(5, 9, "LOADED_AT"))
+    assert sorted(tuple(r) for r in log.current(["ORDERNUMBER", "LOADED_AT"]).collect()) == [(1, 9), (2, 5)]
