@@ -162,3 +162,16 @@ def test_logistic_optimum_takes_few_passes(spark, monkeypatch):
     monkeypatch.setattr(logistic, "summed_loss", lambda *a: passes.append(1) or count(*a))
     model_jobs.train_status_logit(spark, data_dir("sf0.001"))
     assert 2 <= len(passes) <= 12
+
+
+def test_saved_status_model_scores_like_the_fitted_one(spark, tmp_path):
+    from pricelens.operators.logistic import fit_logistic
+
+    rows = seasonal_rows(spark, data_dir("sf0.001")).persist()
+    model, _ = fit_logistic(rows, ["MSRP", "PRICEEACH"], ["PRODUCTLINE"], "STATUS_CLASS")
+    model.write().save(str(tmp_path / "logit"))
+    scored = model_jobs.score_table(rows, str(tmp_path / "logit"), str(tmp_path / "scores"))
+    columns = [*model_jobs.KEY, *TR.STATUS_NAMES, "PREDICTION"]
+    assert scored.count() == rows.count()
+    assert scored.select(*columns).exceptAll(TR.score_deals(model, rows).select(*columns)).isEmpty()
+    rows.unpersist()
