@@ -6,7 +6,7 @@
 * ``run_upsert_stream`` merges each micro-batch into an append-only version
   log (``operators.upsert``); a replayed batch appends nothing.
 * ``run_daily_bookings`` cleans in the same way and adds up each micro-batch's
-  on-time rows per day; late rows stay in the written rows, beside the totals.
+  on-time rows per day; late rows stay whole in the written rows, beside the totals.
 
 Every batch writes below its own batch id, and one that is complete is skipped
 when it is replayed. All queries keep their source offsets in a checkpoint folder
@@ -28,7 +28,9 @@ from ..sources.tables import ORDER_LINES
 KEY = ["ORDERNUMBER", "ORDERLINENUMBER", "LOADED_AT"]
 # A row is late when it lands more than this many days after its order date.
 LATE_AFTER_DAYS = 35
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
+# What daily totals are made of.
+BOOKED_COLUMNS = ("ORDERDATE", "PRODUCTLINE", "QUANTITYORDERED", "SALES", "STATUS")
 
 
 # Landing tables of order-line loads inside a folder: single files or folders of part files.
@@ -94,9 +96,15 @@ def run_upsert_stream(cleaned: DataFrame, log_path: str, checkpoint: str) -> Non
 def loads_late(late_after_days: int = LATE_AFTER_DAYS) -> Column:
     """Whether a row landed more than so many days after its order date, read as UTC."""
     c = F.col("ORDERDATE")
-    ordered = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                               F.second(c).cast("decimal(16,6)"), F.lit("UTC"))
-    return F.unix_micros("LOADED_AT") - F.unix_micros(ordered) > F.lit(late_after_days * MICROS_PER_DAY)
+    seconds = F.unix_date(F.to_date(c)).cast("bigint") * SECONDS_PER_DAY + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return F.unix_micros("LOADED_AT") - seconds * 1_000_000 > F.lit(late_after_days * SECONDS_PER_DAY * 1_000_000)
+
+
+def without_unused_values(cleaned: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Rows that are not late keep only the values that the totals are made of; the others become null."""
+    late = F.col("ORDERDATE").isNotNull() & loads_late(late_after_days)
+    return cleaned.withColumn("_late", late).select(
+        *[F.col(c) if c in (*KEY, *BOOKED_COLUMNS) else F.when(F.col("_late"), F.col(c)).alias(c) for c in cleaned.columns])
 
 
 def bookings_batch(out_dir: str, late_after_days: int = LATE_AFTER_DAYS):
@@ -118,7 +126,9 @@ def bookings_batch(out_dir: str, late_after_days: int = LATE_AFTER_DAYS):
 
 def run_daily_bookings(cleaned: DataFrame, out_dir: str, checkpoint: str,
                        late_after_days: int = LATE_AFTER_DAYS) -> None:
-    _run(without_repeats(cleaned).writeStream.foreachBatch(bookings_batch(out_dir, late_after_days)), checkpoint)
+    """Write the daily totals of the rows on time, and the late rows, until the source is drained."""
+    needed = without_unused_values(cleaned, late_after_days)
+    _run(without_repeats(needed).writeStream.foreachBatch(bookings_batch(out_dir, late_after_days)), checkpoint)
 
 
 def daily_bookings(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -137,5 +147,5 @@ def final_daily_bookings(spark: SparkSession, out_dir: str, late_after_days: int
 
 
 def late_rows(spark: SparkSession, out_dir: str, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Rows set aside as late, over all batches."""
+    """Rows set aside as late, over all batches. ``late_after_days`` is that of ``run_daily_bookings``."""
     return written_rows(spark, f"{out_dir}/rows").where(F.col("ORDERDATE").isNotNull() & loads_late(late_after_days))

@@ -103,6 +103,15 @@ def test_cleaning_plan_stays_on_the_jvm(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_cleaning_computes_each_step_of_a_phone_once(spark):
+    from table_checks import data_dir
+    from pricelens.plans.inputs import cleaned_lines
+
+    plan = cleaned_lines(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("trim(PHONE#") == 1 and plan.count("regexp_replace(") == 1
+    assert plan.count("length(coalesce(") == 0
+
+
 def test_deal_rows_clean_only_what_they_read(spark):
     """Phones and places are not looked up for jobs that do not read them."""
     from table_checks import data_dir

@@ -146,6 +146,19 @@ def test_stream_upsert_and_daily_bookings_restart(spark, landing):
     assert totals.select("DAY", "PRODUCTLINE").distinct().count() == totals.count()
 
 
+def test_bookings_keep_only_late_rows_whole(spark, landing):
+    folder, parts = landing
+    _land(folder, parts, 3)
+    work = tempfile.mkdtemp(prefix="pricelens-stream-test-")
+    S.run_daily_bookings(S.clean_stream(S.order_line_stream(spark, folder), *_references(spark)), f"{work}/out", f"{work}/checkpoint")
+    late = S.late_rows(spark, f"{work}/out").select(*CLEANED_COLUMNS)
+    cleaned = cleaned_lines(spark, data_dir("sf0.001"))
+    expected = cleaned.where("ORDERDATE + INTERVAL 35 DAY < CAST(LOADED_AT AS TIMESTAMP_NTZ)")
+    assert late.count() and late.exceptAll(expected).count() == 0 and expected.exceptAll(late).count() == 0
+    rows = S.written_rows(spark, f"{work}/out/rows")
+    assert rows.count() == cleaned.count() and rows.where("CUSTOMERNAME IS NOT NULL").count() == late.count()
+
+
 def test_merging_reads_only_the_ranges_of_the_load(spark):
     cleaned = cleaned_lines(spark, data_dir("sf0.001")).persist()
     log = VersionLog(spark, tempfile.mkdtemp(prefix="pricelens-log-e-") + "/log", range_width=50)
