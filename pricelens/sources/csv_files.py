@@ -18,8 +18,6 @@ from pyspark.sql import types as T
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
-# Numeric text that means "missing" in the sales export.
-NUMERIC_NULL_TOKENS = ("NaN", "nan", "NA")
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 ISO_LOCAL = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -74,11 +72,9 @@ def _typed(col: str, dtype: T.DataType, keep_empty: bool = False) -> F.Column:
     if isinstance(dtype, T.StringType):
         return text if keep_empty else F.when(text != "", text)
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.IntegerType, T.LongType)):
-        missing = text.isNull() | (text == "") | text.isin(*NUMERIC_NULL_TOKENS)
+        # text that is no number, such as the tokens for "missing", gives null
         value = text.try_cast(dtype)
-        if isinstance(dtype, (T.DoubleType, T.FloatType)):
-            value = F.when(F.isnan(value), F.lit(None).cast(dtype)).otherwise(value)
-        return F.when(missing, F.lit(None).cast(dtype)).otherwise(value)
+        return F.nanvl(value, F.lit(None).cast(dtype)) if isinstance(dtype, (T.DoubleType, T.FloatType)) else value
     if isinstance(dtype, T.TimestampType):
         return F.when(text != "", F.to_timestamp(text, ISO_INSTANT))
     if isinstance(dtype, T.TimestampNTZType):

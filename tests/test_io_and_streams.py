@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from table_checks import data_dir
 from pricelens.operators.cleaning import CLEANED_COLUMNS
@@ -230,3 +231,11 @@ def test_current_table_of_a_first_load_needs_no_shuffle(spark, tmp_path):
     assert sorted(map(tuple, current.collect())) == [(1, 1, 7), (2, 1, 5)]
     log.merge(lines.limit(1).replace(5, 9, "LOADED_AT"))
     assert sorted(tuple(r) for r in log.current(["ORDERNUMBER", "LOADED_AT"]).collect()) == [(1, 9), (2, 5)]
+
+
+def test_typed_csv_reads_each_number_once(spark, tmp_path):
+    """Repeated casts make generated code too long for the JVM to compile."""
+    (tmp_path / "numbers.csv").write_text("A\n1.5\nNaN\nNA\nnan\n\"\"\nx\nInfinity\n")
+    rows = read_typed_csv(spark, str(tmp_path / "numbers.csv"), StructType([StructField("A", DoubleType())]))
+    assert [r.A for r in rows.collect()] == [1.5, None, None, None, None, None, float("inf")]
+    assert rows._jdf.queryExecution().optimizedPlan().toString().lower().count(" as double)") == 1
