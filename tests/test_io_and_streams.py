@@ -67,7 +67,7 @@ def _references(spark):
 def test_stream_cleaning_restarts_without_loss_or_repeats(spark, landing):
     folder, parts = landing
     work = tempfile.mkdtemp(prefix="pricelens-stream-test-")
-    expected = cleaned_lines(spark, data_dir("sf0.001"))
+    expected = cleaned_lines(spark, data_dir("sf0.001")).persist()
     for upto in (1, 2, 3, 3):   # stop after each load; the last run replays nothing
         _land(folder, parts, upto)
         stream = S.clean_stream(S.order_line_stream(spark, folder, files_per_batch=1), *_references(spark))
@@ -85,7 +85,7 @@ def test_stream_takes_loads_out_of_order_and_from_a_folder_of_part_files(spark,
         pq.write_table(part, os.path.join(folder, "order_lines.parquet", f"part-{i}.parquet"))
         stream = S.clean_stream(S.order_line_stream(spark, folder), *_references(spark))
         S.run_clean_stream(stream, f"{work}/table", f"{work}/checkpoint")
-    expected = cleaned_lines(spark, data_dir("sf0.001"))
+    expected = cleaned_lines(spark, data_dir("sf0.001")).persist()
     got = S.written_rows(spark, f"{work}/table").select(*CLEANED_COLUMNS)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
